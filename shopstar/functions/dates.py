@@ -69,8 +69,9 @@ def parse_birth_date(c: Column | str) -> Column:
 
 # Extra forms tried by the free-form fallback, in order, after the accepted
 # forms of parse_transaction_date: full month names with the day first, a
-# month name with a dot or without a comma, a weekday prefix, two-digit years
-# and dotted day-first dates.
+# month name with a dot or without a comma, year first with a month name,
+# dotted dates, two-digit years and month-only dates (first of the month).
+# A leading weekday name is removed before these are tried.
 FREE_FORM_PATTERNS = [
     "d MMMM yyyy",
     "d MMMM, yyyy",
@@ -78,9 +79,6 @@ FREE_FORM_PATTERNS = [
     "MMM d yyyy",
     "MMM. d, yyyy",
     "d MMM, yyyy",
-    "EEEE, MMMM d, yyyy",
-    "EEE, MMM d, yyyy",
-    "EEE, d MMM yyyy",
     "yyyy MMMM d",
     "d.M.yyyy",
     "yyyy.M.d",
@@ -91,6 +89,7 @@ FREE_FORM_PATTERNS = [
 ]
 
 _ORDINAL = r"(?i)([0-9])(st|nd|rd|th)\b"
+_WEEKDAY = r"(?i)^(mon|tue|wed|thu|fri|sat|sun)[a-z]*\.?,?\s+"
 
 
 def parse_free_form_date(c: Column | str) -> Column:
@@ -101,7 +100,8 @@ def parse_free_form_date(c: Column | str) -> Column:
     finally a leading ISO date embedded in longer text.
     """
     s = strip(col_of(c))
-    tidy = F.initcap(F.regexp_replace(F.regexp_replace(s, _ORDINAL, "$1"), r"\s+", " "))
+    tidy = F.regexp_replace(F.regexp_replace(s, _WEEKDAY, ""), _ORDINAL, "$1")
+    tidy = F.initcap(F.regexp_replace(tidy, r"\s+", " "))
     tries = [parse_transaction_date(s)]
     tries += [F.try_to_date(tidy, p) for p in FREE_FORM_PATTERNS]
     tries.append(

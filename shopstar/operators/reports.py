@@ -264,9 +264,9 @@ def ordered_reports(star: dict[str, DataFrame]) -> DataFrame:
         order = [F.col(measure).desc_nulls_first(), *[F.col(k).asc_nulls_first() for k in keys]]
         df = built[name]
         sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = number_rows(sorted_df, "_pos").select(
+        numbered = number_rows(sorted_df, "position").select(
             F.lit(name).alias("report"),
-            F.col("_pos").cast("int").alias("position"),
+            F.col("position").cast("int").alias("position"),
             F.col(measure).cast(REVENUE_TYPE).alias("measure"),
         )
         out = numbered if out is None else out.unionByName(numbered)

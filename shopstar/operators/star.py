@@ -234,41 +234,22 @@ def with_row_ids(staged: DataFrame, column: str, start_after: int) -> DataFrame:
     order are the same in both passes and on task retry.
     """
     pid = F.spark_partition_id()
-    positioned = staged.withColumn("_pid", pid).withColumn(
-        "_pos", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * F.lit(1 << 33))
+    positioned = staged.withColumn("__rid_pid", pid).withColumn(
+        "__rid_pos",
+        F.monotonically_increasing_id() - (F.col("__rid_pid").cast("long") * F.lit(1 << 33)),
     )
-    counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = positioned.groupBy("__rid_pid").agg(F.count(F.lit(1)).alias("__rid_n"))
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    return (
-        positioned.join(F.broadcast(offsets), "_pid")
-        .withColumn(column, F.lit(start_after) + F.col("_off") + F.col("_pos") + F.lit(1))
-        .drop("_pid", "_pos", "_off")
+        "__rid_pid",
+        F.coalesce(
+            F.sum("__rid_n").over(
+                Window.orderBy("__rid_pid").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0).cast("long"),
+        ).alias("__rid_off"),
     )
-
-
-def missing_references(
-    lines: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_time: DataFrame
-) -> DataFrame:
-    """One row per cart line and missing star reference.
-
-    `missing` is 'user', 'product' or 'date'; an empty cart gives one row
-    with a null line_no and 'line'. Lines whose references all resolve are
-    absent.
-    """
-    df = flag_membership(lines, dim_users.select("user_id"), "user_id", "_u")
-    df = flag_membership(df, dim_products.select("product_id"), "product_id", "_p")
-    dates = dim_time.select("date").distinct().withColumn("_d", F.lit(True))
-    df = df.join(F.broadcast(dates), "date", "left").withColumn("_d", F.coalesce(F.col("_d"), F.lit(False)))
-    empty = F.col("line_no").isNull()
-    missing = F.array_compact(
-        F.array(
-            F.when(empty, F.lit("line")),
-            F.when(~empty & ~F.col("_u"), F.lit("user")),
-            F.when(~empty & ~F.col("_p"), F.lit("product")),
-            F.when(~empty & ~F.col("_d"), F.lit("date")),
-        )
+    return (
+        positioned.join(F.broadcast(offsets), "__rid_pid")
+        .withColumn(column, F.lit(start_after) + F.col("__rid_off") + F.col("__rid_pos") + F.lit(1))
+        .drop("__rid_pid", "__rid_pos", "__rid_off")
     )
-    return df.select("cart_seq", "line_no", F.explode(missing).alias("missing"))

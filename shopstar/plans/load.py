@@ -1,18 +1,19 @@
 """Loading cleaned users, products and carts into the star.
 
-A load runs in two phases. The staging phase computes the four deltas
-(new dimension rows, new dates with their ids, new sales) and the rejects,
-and writes them under `<warehouse>/_staging/<run>`; nothing in the star is
-touched. Only when every delta is staged and validated does the append
-phase add them to the star, dimensions before the fact. With
-`on_violation="fail"` any reject aborts the load before the append phase,
-so the warehouse stays exactly as it was. With `"quarantine"` rejected
-lines and dimension rows go to reject tables and the rest loads.
+A load runs in two phases. The staging phase computes the four deltas (new
+dimension rows, new dates with their ids, new sales with their ids) and the
+rejects, and writes them, already in their tables' layout, under
+`<warehouse>/_staging/<run>`; nothing in the star is touched. Only when
+every delta is staged and validated does the commit phase move the staged
+files into the tables, dimensions before the fact. With
+`on_violation="fail"` any reject aborts the load before the commit phase,
+so the warehouse stays exactly as it was. With `"quarantine"` rejected lines
+and dimension rows go to reject tables and the rest loads.
 
 Writes are insert-only: a stored key always wins, so a second load of the
 same input inserts nothing, and stored ids never change. Without a
-multi-table transaction, a crash between appends can leave dimensions ahead
-of the fact; rerunning the load completes it, because every append only adds
+multi-table transaction, a crash between commits can leave dimensions ahead
+of the fact; rerunning the load completes it, because every delta only holds
 keys that are still missing. One writer at a time is assumed.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.operators import star as ops
-from shopstar.plans.warehouse import Warehouse
+from shopstar.plans.warehouse import TABLE_SCHEMAS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,8 @@ LOAD_AUDIT_METRICS = [
     "dates_inserted", "sales_inserted",
 ]
 
+GRAIN = ["user_id", "product_id", "time_id"]
+
 
 class StarLoadViolation(RuntimeError):
     """Raised by a load with on_violation='fail' when any row would be rejected."""
@@ -49,26 +52,26 @@ class StarLoadViolation(RuntimeError):
 
 @dataclass
 class LoadReport:
-    """What one load staged, validated and appended."""
+    """What one load staged, validated and committed."""
 
     staging: str
     counts: dict[str, int] = field(default_factory=dict)
     violations: int = 0
-    appended: list[str] = field(default_factory=list)
+    committed: list[str] = field(default_factory=list)
 
     def audit_rows(self) -> list[tuple[str, int]]:
         return [(m, int(self.counts.get(m, 0))) for m in LOAD_AUDIT_METRICS]
 
 
-def _write_observed(df: DataFrame, path: str, name: str, *metrics) -> dict:
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(path)
-    return obs.get
+def _as_table(df: DataFrame, name: str) -> DataFrame:
+    schema = TABLE_SCHEMAS[name]
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _stage_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def _write_observed(df: DataFrame, path: str, *metrics) -> dict:
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(path)
+    return {k: int(v or 0) for k, v in obs.get.items()}
 
 
 def _anti_null_safe(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,8 +89,9 @@ def load_star(
     clean_products: DataFrame,
     clean_carts: DataFrame,
     on_violation: str = "quarantine",
-    stage_inputs: bool = True,
+    stage_inputs: bool | tuple[str, ...] = True,
     stop_after: str | None = None,
+    dimensions: bool = True,
 ) -> LoadReport:
     """Load one batch of clean data into the warehouse's star.
 
@@ -95,8 +99,11 @@ def load_star(
     first, which cuts their lineage so that the several passes of the load
     read files instead of recomputing the cleaning; pass False when the
     inputs already are plain scans of written data. `stop_after="dimensions"`
-    ends the append phase after the dimensions, as a crash before the fact
-    would.
+    ends the commit phase after the dimensions, as a crash before the fact
+    would. `stage_inputs` may also name the inputs to stage, for example
+    `("carts",)` when users and products are already written.
+    `dimensions=False` skips the user and product deltas, for batches loaded
+    after the dimensions.
     """
     if on_violation not in ON_VIOLATION:
         raise ValueError(f"on_violation must be one of {ON_VIOLATION}")
@@ -104,33 +111,61 @@ def load_star(
     report = LoadReport(staging=stage)
     counts = report.counts
 
-    if stage_inputs:
-        clean_users = _stage_input(spark, clean_users, f"{stage}/input_users")
-        clean_products = _stage_input(spark, clean_products, f"{stage}/input_products")
-        clean_carts = _stage_input(spark, clean_carts, f"{stage}/input_carts")
+    if stage_inputs is True:
+        stage_inputs = ("users", "products", "carts")
+    staged_inputs = set(stage_inputs or ())
+    if "users" in staged_inputs:
+        clean_users.write.parquet(f"{stage}/input_users")
+        clean_users = spark.read.parquet(f"{stage}/input_users")
+    if "products" in staged_inputs:
+        clean_products.write.parquet(f"{stage}/input_products")
+        clean_products = spark.read.parquet(f"{stage}/input_products")
+    if "carts" in staged_inputs:
+        carts_obs = _write_observed(
+            clean_carts, f"{stage}/input_carts", F.sum(F.size("products")).alias("lines")
+        )
+        clean_carts = spark.read.parquet(f"{stage}/input_carts")
+        counts["carts_clean"], counts["lines_offered"] = carts_obs["rows"], carts_obs["lines"]
+    else:
+        row = clean_carts.agg(F.count(F.lit(1)), F.sum(F.size("products"))).first()
+        counts["carts_clean"], counts["lines_offered"] = int(row[0]), int(row[1] or 0)
 
     stored = warehouse.star()
 
     # Dimension deltas and the rows that do not fit the warehouse.
-    users_delta = ops.user_dimension_rows(clean_users).join(
+    if not dimensions:
+        clean_users_for_dims = clean_users.limit(0)
+        clean_products_for_dims = clean_products.limit(0)
+    else:
+        clean_users_for_dims, clean_products_for_dims = clean_users, clean_products
+    users_delta = ops.user_dimension_rows(clean_users_for_dims).join(
         stored["dim_users"].select("user_id"), "user_id", "left_anti"
     )
-    products_delta = ops.product_dimension_rows(clean_products).join(
+    products_delta = ops.product_dimension_rows(clean_products_for_dims).join(
         stored["dim_products"].select("product_id"), "product_id", "left_anti"
     )
     new_dates = ops.observed_dates(clean_carts).join(stored["dim_time"].select("date"), "date", "left_anti")
     time_delta = ops.time_rows(new_dates, warehouse.max_id("dim_time", "time_id"))
+    dim_rejects = _anti_null_safe(
+        ops.dimension_rejects(clean_users_for_dims, clean_products_for_dims),
+        warehouse.read("rejected_dimension_rows"),
+        ["entity", "source_seq"],
+    )
 
-    counts["users_inserted"] = _write_observed(users_delta, f"{stage}/dim_users", "stage_users")["rows"]
-    counts["products_inserted"] = _write_observed(products_delta, f"{stage}/dim_products", "stage_products")["rows"]
-    counts["dates_inserted"] = _write_observed(time_delta, f"{stage}/dim_time", "stage_time")["rows"]
-    dim_rejects = _write_observed(
-        ops.dimension_rejects(clean_users, clean_products), f"{stage}/rejected_dimension_rows", "stage_dim_rejects"
+    paths = {t: f"{stage}/{t}" for t in ("dim_users", "dim_products", "dim_time", "fact_sales",
+                                         "rejected_lines", "rejected_dimension_rows", "tagged_lines")}
+    counts["users_inserted"] = _write_observed(_as_table(users_delta, "dim_users"), paths["dim_users"])["rows"]
+    counts["products_inserted"] = _write_observed(
+        _as_table(products_delta, "dim_products"), paths["dim_products"]
+    )["rows"]
+    counts["dates_inserted"] = _write_observed(_as_table(time_delta, "dim_time"), paths["dim_time"])["rows"]
+    dim_reject_rows = _write_observed(
+        _as_table(dim_rejects, "rejected_dimension_rows"), paths["rejected_dimension_rows"]
     )["rows"]
 
-    staged_users = spark.read.parquet(f"{stage}/dim_users")
-    staged_products = spark.read.parquet(f"{stage}/dim_products")
-    staged_time = spark.read.parquet(f"{stage}/dim_time")
+    staged_users = spark.read.parquet(paths["dim_users"])
+    staged_products = spark.read.parquet(paths["dim_products"])
+    staged_time = spark.read.parquet(paths["dim_time"])
 
     # Candidate sales. Keys are checked against the stored dimension plus
     # this batch's delta; the date map is bounded by the calendar.
@@ -138,26 +173,30 @@ def load_star(
     product_keys = stored["dim_products"].select("product_id").unionByName(staged_products.select("product_id"))
     time_map = stored["dim_time"].select("time_id", "date").unionByName(staged_time.select("time_id", "date"))
 
-    lines = ops.cart_sale_lines(clean_carts)
-    tagged = ops.tag_sale_lines(
-        lines, user_keys, product_keys
-    )
-    rejects = _write_observed(
-        ops.rejected_lines(tagged), f"{stage}/rejected_lines", "stage_line_rejects",
+    # Every line's outcome is staged once; rejects and sales both read it.
+    tagged_obs = _write_observed(
+        ops.tag_sale_lines(ops.cart_sale_lines(clean_carts), user_keys, product_keys),
+        paths["tagged_lines"],
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason") == "no_lines").alias("empty"),
+        F.count_if(F.col("reason").isNotNull()).alias("refused"),
+    )
+    counts["empty_carts"] = tagged_obs["empty"]
+    counts["lines_rejected"] = tagged_obs["refused"] - tagged_obs["empty"]
+    tagged = spark.read.parquet(paths["tagged_lines"])
+    line_rejects = _anti_null_safe(
+        ops.rejected_lines(tagged), warehouse.read("rejected_lines"), ["cart_seq", "line_no"]
     )
-    counts["empty_carts"] = rejects["empty"]
-    counts["lines_rejected"] = rejects["rows"] - rejects["empty"]
-
-    grain = ["user_id", "product_id", "time_id"]
-    accepted = tagged.filter(F.col("reason").isNull()).join(F.broadcast(time_map), "date")
-    firsts = ops.keep_first_sales(
-        accepted.withColumn("user_id", F.col("user_id").cast("int")).withColumn(
-            "product_id", F.col("product_id").cast("int")
-        ),
-        grain,
+    rejects = _write_observed(_as_table(line_rejects, "rejected_lines"), paths["rejected_lines"])
+
+    accepted = (
+        tagged.filter(F.col("reason").isNull())
+        .join(F.broadcast(time_map), "date")
+        .withColumn("user_id", F.col("user_id").cast("int"))
+        .withColumn("product_id", F.col("product_id").cast("int"))
     )
-    stored_fact = stored["fact_sales"].select(*grain)
+    firsts = ops.keep_first_sales(accepted, GRAIN)
+    stored_fact = stored["fact_sales"].select(*GRAIN)
     if warehouse.exists("fact_sales"):
         # Only stored sales on this batch's dates can conflict; the range
         # filter reaches the Parquet reader and skips row groups by their
@@ -168,58 +207,44 @@ def load_star(
         )
         if bounds[0] is not None:
             stored_fact = stored_fact.filter(F.col("time_id").between(bounds[0], bounds[1]))
-    new_sales = firsts.join(stored_fact, grain, "left_anti")
-    sales = _write_observed(
-        new_sales.sortWithinPartitions("time_id", "user_id"), f"{stage}/fact_sales", "stage_fact",
-        F.count_if(F.col("price_defaulted")).alias("defaulted"),
+    new_sales = firsts.join(stored_fact, GRAIN, "left_anti")
+    # Ids are given while the delta is written: each task numbers its rows
+    # after the stored maximum, so ids are unique, exceed every stored id
+    # and are fixed once written.
+    base = warehouse.max_id("fact_sales", "sale_id")
+    with_ids = new_sales.withColumn("sale_id", F.lit(base + 1) + F.monotonically_increasing_id())
+    sales_obs = Observation()
+    observed_sales = with_ids.observe(
+        sales_obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("price_defaulted")).alias("defaulted")
     )
-    counts["sales_inserted"] = sales["rows"]
-    counts["lines_price_defaulted"] = sales["defaulted"]
-
-    counts["carts_clean"] = clean_carts.count()
-    counts["lines_offered"] = int(
-        clean_carts.agg(F.sum(F.size("products"))).first()[0] or 0
+    _as_table(observed_sales.sortWithinPartitions("time_id", "user_id"), "fact_sales").write.parquet(
+        paths["fact_sales"]
     )
+    counts["sales_inserted"] = int(sales_obs.get["rows"] or 0)
+    counts["lines_price_defaulted"] = int(sales_obs.get["defaulted"] or 0)
+    counts["lines_duplicate_grain"] = tagged_obs["accepted"] - counts["sales_inserted"]
     counts["carts_without_user"] = clean_carts.join(
         clean_users.select(F.col("id").alias("userId")).distinct(), "userId", "left_anti"
     ).count()
-    counts["lines_duplicate_grain"] = (
-        counts["lines_offered"] - counts["lines_rejected"] - counts["sales_inserted"]
-    )
 
-    report.violations = int(dim_rejects + rejects["rows"])
+    report.violations = int(dim_reject_rows + tagged_obs["refused"])
     if on_violation == "fail" and report.violations:
         raise StarLoadViolation(report.violations, stage)
 
-    # Append phase: dimensions first, then the fact.
-    warehouse.append("dim_users", staged_users)
-    warehouse.append("dim_products", staged_products)
-    warehouse.append("dim_time", staged_time)
-    report.appended += ["dim_users", "dim_products", "dim_time"]
+    # Commit phase: dimensions first, then the fact.
+    for name in ("dim_users", "dim_products", "dim_time"):
+        warehouse.commit_staged(name, paths[name])
+        report.committed.append(name)
     if stop_after == "dimensions":
         return report
-
-    staged_fact = spark.read.parquet(f"{stage}/fact_sales")
-    warehouse.append(
-        "fact_sales", ops.with_row_ids(staged_fact, "sale_id", warehouse.max_id("fact_sales", "sale_id"))
-    )
-    report.appended.append("fact_sales")
-
-    staged_rejects = spark.read.parquet(f"{stage}/rejected_lines")
-    warehouse.append(
-        "rejected_lines",
-        _anti_null_safe(staged_rejects, warehouse.read("rejected_lines"), ["cart_seq", "line_no"]),
-    )
-    staged_dim_rejects = spark.read.parquet(f"{stage}/rejected_dimension_rows")
-    warehouse.append(
-        "rejected_dimension_rows",
-        _anti_null_safe(staged_dim_rejects, warehouse.read("rejected_dimension_rows"), ["entity", "source_seq"]),
-    )
+    for name in ("fact_sales", "rejected_lines", "rejected_dimension_rows"):
+        warehouse.commit_staged(name, paths[name])
+        report.committed.append(name)
     audit = spark.createDataFrame(report.audit_rows(), "metric string, value bigint").withColumn(
         "staging", F.lit(stage)
     )
     audit.coalesce(1).write.mode("append").parquet(warehouse.table_path("load_audit"))
-    report.appended += ["rejected_lines", "rejected_dimension_rows", "load_audit"]
+    report.committed.append("load_audit")
     return report
 
 

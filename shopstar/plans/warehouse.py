@@ -80,6 +80,52 @@ class Warehouse:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         df.write.mode("append").parquet(self.table_path(name))
 
+    def commit_staged(self, name: str, staged_path: str) -> int:
+        """Append a staged dataset to a table by moving its data files in.
+
+        The staged files already have the table's columns; moving them is a
+        metadata operation, so committing costs no second write of the data.
+        Part file names carry their write job's unique id, so they never
+        collide with stored files. Returns the number of files moved.
+        """
+        fs, src = _fs(self.spark, staged_path)
+        _, dst = _fs(self.spark, self.table_path(name))
+        if not fs.exists(src):
+            return 0
+        fs.mkdirs(dst)
+        moved = 0
+        for status in fs.listStatus(src):
+            file_name = status.getPath().getName()
+            if file_name.startswith("_") or file_name.startswith("."):
+                continue
+            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, file_name)
+            if not fs.rename(status.getPath(), target):
+                raise RuntimeError(f"could not move {status.getPath()} into {dst}")
+            moved += 1
+        return moved
+
+    def insert_if_absent(self, name: str, batch: DataFrame, keys: list[str], order: str | None = None) -> int:
+        """Append the batch rows whose key the table lacks; return how many.
+
+        Within the batch the row with the lowest `order` wins per key (the
+        batch's order column must be unique); stored rows never change, so
+        running the same insert twice adds nothing. The delta is staged and
+        then committed by moving its files into the table.
+        """
+        from shopstar.operators.quality import keep_first
+
+        if order is not None:
+            batch = keep_first(batch, keys, order)
+        delta = batch.join(self.read(name).select(*keys), keys, "left_anti")
+        schema = TABLE_SCHEMAS.get(name)
+        if schema is not None:
+            delta = delta.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        staged = f"{self.new_staging_dir()}/{name}"
+        delta.write.parquet(staged)
+        inserted = self.spark.read.parquet(staged).count()
+        self.commit_staged(name, staged)
+        return inserted
+
     def new_staging_dir(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
 

@@ -17,11 +17,14 @@ from shopstar.functions.money import to_money
 from shopstar.operators import carts as cart_ops
 from shopstar.operators import cleanse, quality, reports
 from shopstar.operators import star as star_ops
-from shopstar.plans import cleaning
+from shopstar.plans import cleaning, jobs
+from shopstar.plans.incremental import load_carts_incrementally
 from shopstar.plans.load import StarLoadViolation, fact_with_dates, load_star
 from shopstar.plans.warehouse import Warehouse
 from shopstar.session import ensure_utc
+from shopstar.sources.collections import collection_path
 from shopstar.sources.collections import collection_scan as scan_collection
+from shopstar.streaming import carts as cart_stream
 from shopstar.sources.collections import raw_carts, raw_products, raw_users
 
 
@@ -399,3 +402,95 @@ def view_scan(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = loaded_star(spark, folder)
     wh.publish()
     return wh.view("vw_top_selling_months")
+
+
+# --------------------------------------------------------------------------
+# Whole jobs, audits and checks
+
+
+def _end_to_end(spark: SparkSession, folder: str):
+    ensure_utc(spark)
+    return jobs.end_to_end(
+        spark, raw_users(spark, folder), raw_products(spark, folder), raw_carts(spark, folder), Warehouse.fresh(spark)
+    )
+
+
+def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    return _end_to_end(spark, folder).summary
+
+
+def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    run = _end_to_end(spark, folder)
+    return spark.read.parquet(run.cleaning.audit_path)
+
+
+def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.report_reconciliation(spark, _end_to_end(spark, folder))
+
+
+def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, grain and reference violations after a load and a second identical load."""
+    ensure_utc(spark)
+    wh = Warehouse.fresh(spark)
+    users = cleaning.clean_users(raw_users(spark, folder))
+    products = cleaning.clean_products(raw_products(spark, folder))
+    carts = cleaning.clean_carts(raw_carts(spark, folder), raw_products(spark, folder))
+    load_star(spark, wh, users, products, carts)
+    load_star(spark, wh, users, products, carts)
+    return jobs.star_integrity_check(wh)
+
+
+def ignored_user_changes(spark: SparkSession, folder: str) -> DataFrame:
+    wh, report = loaded_star(spark, folder)
+    return jobs.ignored_user_changes(_staged_clean(spark, report, "users"), wh.read("dim_users"))
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    wh = Warehouse.fresh(spark)
+    jobs.resume_interrupted_load(
+        spark,
+        wh,
+        cleaning.clean_users(raw_users(spark, folder)),
+        cleaning.clean_products(raw_products(spark, folder)),
+        cleaning.clean_carts(raw_carts(spark, folder), raw_products(spark, folder)),
+    )
+    return fact_with_dates(wh)
+
+
+def incremental_cart_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse.fresh(spark)
+    load_carts_incrementally(
+        spark, wh, raw_users(spark, folder), raw_products(spark, folder), raw_carts(spark, folder)
+    )
+    return fact_with_dates(wh)
+
+
+def _streamed_star(spark: SparkSession, folder: str) -> Warehouse:
+    """Load dimensions, then stream every raw cart into the star."""
+    ensure_utc(spark)
+    wh = Warehouse.fresh(spark)
+    dims = wh.new_staging_dir()
+    cleaning.clean_users(raw_users(spark, folder)).write.parquet(f"{dims}/users")
+    cleaning.clean_products(raw_products(spark, folder)).write.parquet(f"{dims}/products")
+    users, products = spark.read.parquet(f"{dims}/users"), spark.read.parquet(f"{dims}/products")
+    no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts(spark, folder), None, False).schema)
+    load_star(spark, wh, users, products, no_carts, stage_inputs=False)
+    query = cart_stream.start_cart_load(
+        spark, wh, collection_path(folder, "raw_carts"), raw_products(spark, folder), users, products,
+        checkpoint=f"{wh.path}/_checkpoints/cart_load",
+    )
+    query.awaitTermination()
+    return wh
+
+
+def streaming_cart_load(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_with_dates(_streamed_star(spark, folder))
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _streamed_star(spark, folder)
+    output = f"{wh.path}/daily_revenue"
+    query = cart_stream.start_daily_revenue(spark, wh, output, checkpoint=f"{wh.path}/_checkpoints/daily_revenue")
+    query.awaitTermination()
+    return cart_stream.latest_daily_revenue(spark, wh, output)
