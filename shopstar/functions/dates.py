@@ -102,7 +102,7 @@ def parse_free_form_date(c: Column | str) -> Column:
     s = strip(col_of(c))
     tidy = F.regexp_replace(F.regexp_replace(s, _WEEKDAY, ""), _ORDINAL, "$1")
     tidy = F.initcap(F.regexp_replace(tidy, r"\s+", " "))
-    tries = [parse_transaction_date(s)]
+    tries = [parse_transaction_date(s), parse_transaction_date(tidy)]
     tries += [F.try_to_date(tidy, p) for p in FREE_FORM_PATTERNS]
     tries.append(
         F.try_to_date(F.regexp_extract(s, r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\b", 1), "yyyy-M-d")
