@@ -24,7 +24,12 @@ NAME_PATTERN = r"^(?:[A-Za-z\x{c0}-\x{ff}]|" + WHITE_SPACE + r")+\z"
 # A well-formed e-mail address after lower-casing.
 EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"
 
-_EDGES = "^" + WHITE_SPACE + "+|" + WHITE_SPACE + r"+\z"
+# The same white space as a plain character set, for trimming.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: Column | str) -> Column:
@@ -33,7 +38,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs, newlines, NBSP included)."""
-    return F.regexp_replace(col_of(c), _EDGES, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def capitalize(c: Column | str) -> Column:

@@ -92,8 +92,11 @@ def distinct_user_projection(clean_users: DataFrame) -> DataFrame:
 
 
 def user_dimension_rows(clean_users: DataFrame) -> DataFrame:
-    """Per id, the lowest-`_seq` conforming clean user, as dimension columns."""
-    first = keep_first(conforming_users(clean_users), ["id"])
+    """Per id, the lowest-`_seq` conforming clean user, as dimension columns.
+
+    Rows without an id cannot be keyed and never enter the dimension.
+    """
+    first = keep_first(conforming_users(clean_users).filter(F.col("id").isNotNull()), ["id"])
     return first.select(
         F.col("id").cast("int").alias("user_id"),
         F.col("firstName").alias("first_name"),
@@ -104,8 +107,11 @@ def user_dimension_rows(clean_users: DataFrame) -> DataFrame:
 
 
 def product_dimension_rows(clean_products: DataFrame) -> DataFrame:
-    """Per id, the lowest-`_seq` conforming clean product, as dimension columns."""
-    first = keep_first(conforming_products(clean_products), ["id"])
+    """Per id, the lowest-`_seq` conforming clean product, as dimension columns.
+
+    Rows without an id cannot be keyed and never enter the dimension.
+    """
+    first = keep_first(conforming_products(clean_products).filter(F.col("id").isNotNull()), ["id"])
     return first.select(
         F.col("id").cast("int").alias("product_id"),
         "title",
@@ -253,3 +259,28 @@ def with_row_ids(staged: DataFrame, column: str, start_after: int) -> DataFrame:
         .withColumn(column, F.lit(start_after) + F.col("__rid_off") + F.col("__rid_pos") + F.lit(1))
         .drop("__rid_pid", "__rid_pos", "__rid_off")
     )
+
+
+def missing_references(
+    lines: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_time: DataFrame
+) -> DataFrame:
+    """One row per cart line and missing star reference.
+
+    `missing` is 'user', 'product' or 'date'; an empty cart gives one row
+    with a null line_no and 'line'. Lines whose references all resolve are
+    absent.
+    """
+    df = flag_membership(lines, dim_users.select("user_id"), "user_id", "_u")
+    df = flag_membership(df, dim_products.select("product_id"), "product_id", "_p")
+    dates = dim_time.select("date").distinct().withColumn("_d", F.lit(True))
+    df = df.join(F.broadcast(dates), "date", "left").withColumn("_d", F.coalesce(F.col("_d"), F.lit(False)))
+    empty = F.col("line_no").isNull()
+    missing = F.array_compact(
+        F.array(
+            F.when(empty, F.lit("line")),
+            F.when(~empty & ~F.col("_u"), F.lit("user")),
+            F.when(~empty & ~F.col("_p"), F.lit("product")),
+            F.when(~empty & ~F.col("_d"), F.lit("date")),
+        )
+    )
+    return df.select("cart_seq", "line_no", F.explode(missing).alias("missing"))

@@ -21,7 +21,7 @@ from shopstar.plans import cleaning, jobs
 from shopstar.plans.incremental import load_carts_incrementally
 from shopstar.plans.load import StarLoadViolation, fact_with_dates, load_star
 from shopstar.plans.warehouse import Warehouse
-from shopstar.session import ensure_utc
+from shopstar.session import ensure_utc, new_run_dir
 from shopstar.sources.collections import collection_path
 from shopstar.sources.collections import collection_scan as scan_collection
 from shopstar.streaming import carts as cart_stream
@@ -36,10 +36,30 @@ def _users(spark: SparkSession, folder: str) -> DataFrame:
     return raw_users(spark, folder)
 
 
-def loaded_star(
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Sizes and modification times of the landed collections' files."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for name in ("raw_users", "raw_products", "raw_carts"):
+        path = jvm.org.apache.hadoop.fs.Path(collection_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            marks.append((name, None))
+            continue
+        for status in fs.listStatus(path):
+            marks.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(marks)
+
+
+# Stars loaded in this session, by input folder, options and input files.
+_LOADED: dict[tuple, tuple] = {}
+
+
+def fresh_star(
     spark: SparkSession, folder: str, enforce_minimum: bool = True, on_violation: str = "quarantine"
 ):
-    """Clean the collections and load them into a fresh warehouse.
+    """Clean the collections and load them into a new, empty warehouse.
 
     Returns (warehouse, load report).
     """
@@ -56,6 +76,25 @@ def loaded_star(
     return wh, report
 
 
+def loaded_star(
+    spark: SparkSession, folder: str, enforce_minimum: bool = True, on_violation: str = "quarantine"
+):
+    """The star loaded from the collections into an empty warehouse.
+
+    Reports are views over a loaded warehouse, so a session loads the star
+    once per input and reuses it: the load is keyed by the folder, the load
+    options and the size and modification time of every input file, and any
+    change to the inputs loads a new star. Returns (warehouse, load report).
+    """
+    key = (spark.sparkContext.applicationId, folder, enforce_minimum, on_violation, _fingerprint(spark, folder))
+    hit = _LOADED.get(key)
+    if hit is not None and hit[0].exists("fact_sales"):
+        return hit
+    loaded = fresh_star(spark, folder, enforce_minimum, on_violation)
+    _LOADED[key] = loaded
+    return loaded
+
+
 def _staged_clean(spark: SparkSession, report, entity: str) -> DataFrame:
     return spark.read.parquet(f"{report.staging}/input_{entity}")
 
@@ -270,7 +309,7 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_star_query(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _ = loaded_star(spark, folder)
+    wh, _ = fresh_star(spark, folder)
     return fact_with_dates(wh)
 
 
@@ -282,7 +321,7 @@ def load_star_without_minimum(spark: SparkSession, folder: str) -> DataFrame:
 def load_star_fail(spark: SparkSession, folder: str) -> DataFrame:
     """Try a load that aborts on any violation; report whether it loaded."""
     try:
-        _, report = loaded_star(spark, folder, on_violation="fail")
+        _, report = fresh_star(spark, folder, on_violation="fail")
         row = (True, report.violations)
     except StarLoadViolation as err:
         row = (False, err.violations)
@@ -420,8 +459,12 @@ def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    run = _end_to_end(spark, folder)
-    return spark.read.parquet(run.cleaning.audit_path)
+    ensure_utc(spark)
+    run = cleaning.run_cleaning(
+        spark, raw_users(spark, folder), raw_products(spark, folder), raw_carts(spark, folder),
+        new_run_dir(spark, "cleaning"),
+    )
+    return spark.read.parquet(run.audit_path)
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,14 +146,14 @@ conforming_users AS (
 dim_users AS (
   SELECT CAST(id AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, CAST(age AS INTEGER) AS age,
     gender, city, state, country
-  FROM conforming_users WHERE _seq IN (SELECT min(_seq) FROM conforming_users GROUP BY id)
+  FROM conforming_users WHERE _seq IN (SELECT min(_seq) FROM conforming_users WHERE id IS NOT NULL GROUP BY id)
 ),
 conforming_products AS (
   SELECT * FROM clean_products WHERE {_fits('title', 50)} AND {_fits('brand', 20)} AND {_money('price')} IS NOT NULL
 ),
 dim_products AS (
   SELECT CAST(id AS INTEGER) AS product_id, title, {_money('price')} AS price, rating, brand
-  FROM conforming_products WHERE _seq IN (SELECT min(_seq) FROM conforming_products GROUP BY id)
+  FROM conforming_products WHERE _seq IN (SELECT min(_seq) FROM conforming_products WHERE id IS NOT NULL GROUP BY id)
 ),
 dim_time AS (
   SELECT CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS time_id, date,
@@ -169,8 +169,8 @@ tagged_lines AS (
   SELECT cart_seq, CAST(line_no AS INTEGER) AS line_no, cart_id, user_id, date, l.id AS product_id,
     l.price AS price, l.quantity AS quantity,
     CASE
-      WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_users) THEN 'unknown_user'
-      WHEN l.id NOT IN (SELECT product_id FROM dim_products) THEN 'unknown_product'
+      WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_users WHERE user_id IS NOT NULL) THEN 'unknown_user'
+      WHEN l.id IS NULL OR l.id NOT IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL) THEN 'unknown_product'
       WHEN l.quantity IS NULL THEN 'null_quantity'
       WHEN l.price IS NOT NULL AND {_money('l.price')} IS NULL THEN 'price_out_of_range'
     END AS reason
@@ -266,7 +266,7 @@ EXPLODE_CART_LINES_SQL = _with(
     "UNION ALL SELECT _seq, id, userId, NULL, NULL, NULL, NULL FROM raw_carts WHERE products IS NULL OR len(products) = 0"
 )
 BELOW_MINIMUM_CARTS_SQL = _with("SELECT _seq, id FROM short_carts")
-ENFORCE_MINIMUM_QUANTITY_SQL = _with("SELECT _seq, id FROM raw_carts WHERE _seq NOT IN (SELECT _seq FROM short_carts)")
+ENFORCE_MINIMUM_QUANTITY_SQL = _with("SELECT _seq, id FROM raw_carts WHERE _seq NOT IN (SELECT _seq FROM short_carts WHERE _seq IS NOT NULL)")
 CLEAN_CARTS_SQL = _with("SELECT * FROM clean_carts")
 CALENDAR_PARTS_SQL = _with(
     "SELECT _seq, transaction_date, CAST(year(transaction_date) AS INTEGER) AS year, "
@@ -312,11 +312,11 @@ DEDUPE_SALES_GRAIN_SQL = _with(
 )
 REFERENTIAL_CHECK_SQL = _with(
     "SELECT cart_seq, CAST(line_no AS INTEGER) AS line_no, 'user' AS missing FROM cart_lines "
-    "WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_users) "
+    "WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_users WHERE user_id IS NOT NULL) "
     "UNION ALL SELECT cart_seq, CAST(line_no AS INTEGER), 'product' FROM cart_lines "
-    "WHERE l.id IS NULL OR l.id NOT IN (SELECT product_id FROM dim_products) "
+    "WHERE l.id IS NULL OR l.id NOT IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL) "
     "UNION ALL SELECT cart_seq, CAST(line_no AS INTEGER), 'date' FROM cart_lines "
-    "WHERE date NOT IN (SELECT date FROM dim_time) "
+    "WHERE date IS NULL OR date NOT IN (SELECT date FROM dim_time WHERE date IS NOT NULL) "
     "UNION ALL SELECT _seq, NULL, 'line' FROM clean_carts WHERE len(products) = 0"
 )
 
