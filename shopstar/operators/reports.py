@@ -248,7 +248,9 @@ def number_rows(sorted_df: DataFrame, column: str) -> DataFrame:
     with per-partition counts and offsets.
     """
     from shopstar.operators.star import with_row_ids
+    from shopstar.session import shared_dir
 
+    shared_dir(sorted_df.sparkSession)
     return with_row_ids(sorted_df.checkpoint(eager=True), column, 0)
 
 
