@@ -135,3 +135,17 @@ def test_integrity_and_reconciliation(spark):
     checks = jobs.report_reconciliation(spark, run).collect()
     assert all(c.passed for c in checks), checks
     assert all(r.violations == 0 for r in jobs.star_integrity_check(run.warehouse).collect())
+
+
+def test_ignored_user_changes_lists_differing_rows(spark):
+    from golden import USERS
+
+    # A second delivery of user 2 under a new e-mail, with a new city: a
+    # separate identity with the same id, which the insert-only dimension ignores.
+    moved = USERS[1][:6] + ("moved2@example.test",) + USERS[1][7:15] + (("Santos", "SP", "Brazil"),) + USERS[1][16:24] + (4,)
+    raw_u, raw_p, raw_c = frames(spark, users=USERS + [moved])
+    wh = Warehouse.fresh(spark, "golden-changes")
+    users = cleaning.clean_users(raw_u)
+    load_star(spark, wh, users, cleaning.clean_products(raw_p), cleaning.clean_carts(raw_c, raw_p))
+    got = rows(jobs.ignored_user_changes(users, wh.read("dim_users")))
+    assert got == [(2, 4, "city")]
