@@ -22,7 +22,8 @@ USER_TEXT_WIDTHS = [
     ("state", "state", 20),
     ("country", "country", 20),
 ]
-PRODUCT_TEXT_WIDTHS = [("title", "title", 50), ("brand", "brand", 20)]
+# Checked in this order; the first failing column is reported.
+PRODUCT_TEXT_WIDTHS = [("brand", "brand", 20), ("title", "title", 50)]
 
 USER_DIMENSION_COLUMNS = [
     ("user_id", "id"), ("first_name", "firstName"), ("last_name", "lastName"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.dates import parse_transaction_date
 from shopstar.operators import cleanse, quality
 from shopstar.operators.carts import below_minimum_carts
+from shopstar.session import run_concurrently
 
 USER_STEPS = [
     "extracted", "required", "dedupe", "first_name", "last_name", "maiden_name",
@@ -203,16 +204,18 @@ def run_cleaning(
 
     Each clean dataset is written in one pass; the per-step counts are
     gathered by `observe` during that same pass, so the audit costs no
-    extra scan.
+    extra scan. The three datasets are written as concurrent jobs.
     """
     out_dir = out_dir.rstrip("/")
     paths = {e: f"{out_dir}/clean_{e}" for e in ("carts", "products", "users")}
-    audit = []
-    audit += _write_with_audit(
-        tag_carts(raw_carts, raw_products, enforce_minimum), "carts", CLEAN_CART_COLUMNS, paths["carts"]
+    carts_audit, products_audit, users_audit = run_concurrently(
+        lambda: _write_with_audit(
+            tag_carts(raw_carts, raw_products, enforce_minimum), "carts", CLEAN_CART_COLUMNS, paths["carts"]
+        ),
+        lambda: _write_with_audit(tag_products(raw_products), "products", CLEAN_PRODUCT_COLUMNS, paths["products"]),
+        lambda: _write_with_audit(tag_users(raw_users), "users", CLEAN_USER_COLUMNS, paths["users"]),
     )
-    audit += _write_with_audit(tag_products(raw_products), "products", CLEAN_PRODUCT_COLUMNS, paths["products"])
-    audit += _write_with_audit(tag_users(raw_users), "users", CLEAN_USER_COLUMNS, paths["users"])
+    audit = carts_audit + products_audit + users_audit
     audit_path = f"{out_dir}/cleaning_audit"
     spark.createDataFrame(audit, AUDIT_SCHEMA).coalesce(1).write.parquet(audit_path)
     return CleaningRun(paths["users"], paths["products"], paths["carts"], audit_path, audit)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shopstar.operators import star as ops
 from shopstar.plans.warehouse import TABLE_SCHEMAS, Warehouse
+from shopstar.session import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,13 @@ def _write_observed(df: DataFrame, path: str, *metrics) -> dict:
     return {k: int(v or 0) for k, v in obs.get.items()}
 
 
+def _stage(spark: SparkSession, df: DataFrame, path: str, *metrics) -> tuple[DataFrame, dict]:
+    """Write `df` to `path`, return it read back under its own schema (no
+    schema inference) and the observed metrics."""
+    observed = _write_observed(df, path, *metrics)
+    return spark.read.schema(df.schema).parquet(path), observed
+
+
 def _anti_null_safe(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     cond = None
     for k in keys:
@@ -114,21 +122,26 @@ def load_star(
     if stage_inputs is True:
         stage_inputs = ("users", "products", "carts")
     staged_inputs = set(stage_inputs or ())
-    if "users" in staged_inputs:
-        clean_users.write.parquet(f"{stage}/input_users")
-        clean_users = spark.read.parquet(f"{stage}/input_users")
-    if "products" in staged_inputs:
-        clean_products.write.parquet(f"{stage}/input_products")
-        clean_products = spark.read.parquet(f"{stage}/input_products")
-    if "carts" in staged_inputs:
-        carts_obs = _write_observed(
-            clean_carts, f"{stage}/input_carts", F.sum(F.size("products")).alias("lines")
-        )
-        clean_carts = spark.read.parquet(f"{stage}/input_carts")
-        counts["carts_clean"], counts["lines_offered"] = carts_obs["rows"], carts_obs["lines"]
-    else:
+
+    def stage_users():
+        return _stage(spark, clean_users, f"{stage}/input_users")[0] if "users" in staged_inputs else clean_users
+
+    def stage_products():
+        if "products" in staged_inputs:
+            return _stage(spark, clean_products, f"{stage}/input_products")[0]
+        return clean_products
+
+    def stage_carts():
+        if "carts" in staged_inputs:
+            df, obs = _stage(spark, clean_carts, f"{stage}/input_carts", F.sum(F.size("products")).alias("lines"))
+            return df, obs["rows"], obs["lines"]
         row = clean_carts.agg(F.count(F.lit(1)), F.sum(F.size("products"))).first()
-        counts["carts_clean"], counts["lines_offered"] = int(row[0]), int(row[1] or 0)
+        return clean_carts, int(row[0]), int(row[1] or 0)
+
+    clean_users, clean_products, (clean_carts, carts_rows, lines) = run_concurrently(
+        stage_users, stage_products, stage_carts
+    )
+    counts["carts_clean"], counts["lines_offered"] = carts_rows, lines
 
     stored = warehouse.star()
 
@@ -154,18 +167,29 @@ def load_star(
 
     paths = {t: f"{stage}/{t}" for t in ("dim_users", "dim_products", "dim_time", "fact_sales",
                                          "rejected_lines", "rejected_dimension_rows", "tagged_lines")}
-    counts["users_inserted"] = _write_observed(_as_table(users_delta, "dim_users"), paths["dim_users"])["rows"]
-    counts["products_inserted"] = _write_observed(
-        _as_table(products_delta, "dim_products"), paths["dim_products"]
-    )["rows"]
-    counts["dates_inserted"] = _write_observed(_as_table(time_delta, "dim_time"), paths["dim_time"])["rows"]
-    dim_reject_rows = _write_observed(
-        _as_table(dim_rejects, "rejected_dimension_rows"), paths["rejected_dimension_rows"]
-    )["rows"]
-
-    staged_users = spark.read.parquet(paths["dim_users"])
-    staged_products = spark.read.parquet(paths["dim_products"])
-    staged_time = spark.read.parquet(paths["dim_time"])
+
+    def write_table(df: DataFrame, name: str):
+        return lambda: _write_observed(_as_table(df, name), paths[name])["rows"]
+
+    (
+        counts["users_inserted"],
+        counts["products_inserted"],
+        counts["dates_inserted"],
+        dim_reject_rows,
+        counts["carts_without_user"],
+    ) = run_concurrently(
+        write_table(users_delta, "dim_users"),
+        write_table(products_delta, "dim_products"),
+        write_table(time_delta, "dim_time"),
+        write_table(dim_rejects, "rejected_dimension_rows"),
+        lambda: clean_carts.join(
+            clean_users.select(F.col("id").alias("userId")).distinct(), "userId", "left_anti"
+        ).count(),
+    )
+
+    staged_users = spark.read.schema(TABLE_SCHEMAS["dim_users"]).parquet(paths["dim_users"])
+    staged_products = spark.read.schema(TABLE_SCHEMAS["dim_products"]).parquet(paths["dim_products"])
+    staged_time = spark.read.schema(TABLE_SCHEMAS["dim_time"]).parquet(paths["dim_time"])
 
     # Candidate sales. Keys are checked against the stored dimension plus
     # this batch's delta; the date map is bounded by the calendar.
@@ -174,7 +198,8 @@ def load_star(
     time_map = stored["dim_time"].select("time_id", "date").unionByName(staged_time.select("time_id", "date"))
 
     # Every line's outcome is staged once; rejects and sales both read it.
-    tagged_obs = _write_observed(
+    tagged, tagged_obs = _stage(
+        spark,
         ops.tag_sale_lines(ops.cart_sale_lines(clean_carts), user_keys, product_keys),
         paths["tagged_lines"],
         F.count_if(F.col("reason").isNull()).alias("accepted"),
@@ -183,11 +208,9 @@ def load_star(
     )
     counts["empty_carts"] = tagged_obs["empty"]
     counts["lines_rejected"] = tagged_obs["refused"] - tagged_obs["empty"]
-    tagged = spark.read.parquet(paths["tagged_lines"])
     line_rejects = _anti_null_safe(
         ops.rejected_lines(tagged), warehouse.read("rejected_lines"), ["cart_seq", "line_no"]
     )
-    rejects = _write_observed(_as_table(line_rejects, "rejected_lines"), paths["rejected_lines"])
 
     accepted = (
         tagged.filter(F.col("reason").isNull())
@@ -202,7 +225,7 @@ def load_star(
         # filter reaches the Parquet reader and skips row groups by their
         # time_id statistics.
         bounds = (
-            ops.observed_dates(clean_carts).join(F.broadcast(time_map), "date")
+            tagged.select("date").distinct().join(F.broadcast(time_map), "date")
             .agg(F.min("time_id"), F.max("time_id")).first()
         )
         if bounds[0] is not None:
@@ -213,19 +236,21 @@ def load_star(
     # and are fixed once written.
     base = warehouse.max_id("fact_sales", "sale_id")
     with_ids = new_sales.withColumn("sale_id", F.lit(base + 1) + F.monotonically_increasing_id())
-    sales_obs = Observation()
-    observed_sales = with_ids.observe(
-        sales_obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("price_defaulted")).alias("defaulted")
-    )
-    _as_table(observed_sales.sortWithinPartitions("time_id", "user_id"), "fact_sales").write.parquet(
-        paths["fact_sales"]
+
+    def write_sales():
+        obs = Observation()
+        observed = with_ids.observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("price_defaulted")).alias("defaulted")
+        )
+        _as_table(observed.sortWithinPartitions("time_id", "user_id"), "fact_sales").write.parquet(
+            paths["fact_sales"]
+        )
+        return int(obs.get["rows"] or 0), int(obs.get["defaulted"] or 0)
+
+    (counts["sales_inserted"], counts["lines_price_defaulted"]), _ = run_concurrently(
+        write_sales, write_table(line_rejects, "rejected_lines")
     )
-    counts["sales_inserted"] = int(sales_obs.get["rows"] or 0)
-    counts["lines_price_defaulted"] = int(sales_obs.get["defaulted"] or 0)
     counts["lines_duplicate_grain"] = tagged_obs["accepted"] - counts["sales_inserted"]
-    counts["carts_without_user"] = clean_carts.join(
-        clean_users.select(F.col("id").alias("userId")).distinct(), "userId", "left_anti"
-    ).count()
 
     report.violations = int(dim_reject_rows + tagged_obs["refused"])
     if on_violation == "fail" and report.violations:

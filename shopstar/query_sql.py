@@ -294,7 +294,7 @@ CONFORM_TYPES_SQL = _with(
     + " END AS column_name, 'too_long' AS reason FROM clean_users WHERE NOT ("
     + " AND ".join(_fits(c, 20) for c in ["firstName", "lastName", "gender", "city", "state", "country"])
     + ") UNION ALL SELECT 'products', _seq, id, CASE "
-    + f"WHEN NOT {_fits('title', 50)} THEN 'title' WHEN NOT {_fits('brand', 20)} THEN 'brand' ELSE 'price' END, "
+    + f"WHEN NOT {_fits('brand', 20)} THEN 'brand' WHEN NOT {_fits('title', 50)} THEN 'title' ELSE 'price' END, "
     + f"CASE WHEN {_fits('title', 50)} AND {_fits('brand', 20)} THEN 'out_of_range' ELSE 'too_long' END "
     + f"FROM clean_products WHERE NOT ({_fits('title', 50)} AND {_fits('brand', 20)} AND {_money('price')} IS NOT NULL)"
 )

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +64,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/shopstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions as concurrent jobs; return their results.
+
+    Each action is submitted from its own thread, so Spark schedules the
+    jobs side by side and small jobs share the cores instead of queueing.
+    The first failure is raised after all actions end.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
