@@ -109,11 +109,14 @@ class Warehouse:
 
         Within the batch the row with the lowest `order` wins per key (the
         batch's order column must be unique); stored rows never change, so
-        running the same insert twice adds nothing. The delta is staged and
+        running the same insert twice adds nothing. Rows with a null key
+        part cannot be keyed and are never appended. The delta is staged and
         then committed by moving its files into the table.
         """
         from shopstar.operators.quality import keep_first
 
+        for k in keys:
+            batch = batch.filter(F.col(k).isNotNull())
         if order is not None:
             batch = keep_first(batch, keys, order)
         delta = batch.join(self.read(name).select(*keys), keys, "left_anti")
