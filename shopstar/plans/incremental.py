@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shopstar.plans import cleaning
 from shopstar.plans.load import load_star
 from shopstar.plans.warehouse import Warehouse
-from shopstar.session import ensure_utc
+from shopstar.session import ensure_utc, run_concurrently
 
 BATCH_LOG = "cart_batches"
 BATCH_LOG_SCHEMA = T.StructType(
@@ -61,7 +61,8 @@ def load_carts_incrementally(
 ) -> list:
     """Load pending arrival days in ascending order; return the days committed.
 
-    Dimensions are loaded first (insert-only, so a restart adds nothing).
+    Dimensions are loaded first, with the first pass (insert-only, so a
+    restart adds nothing).
     Each pass takes up to `days_per_pass` pending days (all when None);
     `max_passes` stops early, as an interrupted run would.
     """
@@ -69,15 +70,18 @@ def load_carts_incrementally(
     dims_dir = warehouse.new_staging_dir()
     clean_users = cleaning.clean_users(raw_users)
     clean_products = cleaning.clean_products(raw_products)
-    clean_users.write.parquet(f"{dims_dir}/users")
-    clean_products.write.parquet(f"{dims_dir}/products")
-    clean_users = spark.read.parquet(f"{dims_dir}/users")
-    clean_products = spark.read.parquet(f"{dims_dir}/products")
-    no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts, None, False).schema)
-    load_star(spark, warehouse, clean_users, clean_products, no_carts, stage_inputs=False)
-
+    run_concurrently(
+        lambda: clean_users.write.parquet(f"{dims_dir}/users"),
+        lambda: clean_products.write.parquet(f"{dims_dir}/products"),
+    )
+    clean_users = spark.read.schema(clean_users.schema).parquet(f"{dims_dir}/users")
+    clean_products = spark.read.schema(clean_products.schema).parquet(f"{dims_dir}/products")
     days = pending_days(raw_carts, warehouse)
-    size = days_per_pass or max(len(days), 1)
+    if not days:
+        no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts, None, False).schema)
+        load_star(spark, warehouse, clean_users, clean_products, no_carts, stage_inputs=False)
+        return []
+    size = days_per_pass or len(days)
     done: list = []
     for number, start in enumerate(range(0, len(days), size)):
         if max_passes is not None and number >= max_passes:
@@ -85,6 +89,8 @@ def load_carts_incrementally(
         chunk = days[start:start + size]
         chunk_df = spark.createDataFrame([(d,) for d in chunk], "day date")
         batch = raw_carts.join(F.broadcast(chunk_df), arrival_day() == chunk_df["day"], "left_semi")
+        # The first pass also loads the dimensions; a load commits them
+        # before its sales, so they are in place before any cart batch.
         report = load_star(
             spark,
             warehouse,
@@ -92,7 +98,7 @@ def load_carts_incrementally(
             clean_products,
             cleaning.clean_carts(batch, raw_products),
             stage_inputs=("carts",),
-            dimensions=False,
+            dimensions=number == 0,
         )
         log_rows = spark.createDataFrame([(d,) for d in chunk], "day date").select(
             "day", F.lit(report.staging).alias("staging"), F.current_timestamp().alias("committed_at")

@@ -21,7 +21,7 @@ from shopstar.plans import cleaning, jobs
 from shopstar.plans.incremental import load_carts_incrementally
 from shopstar.plans.load import StarLoadViolation, fact_with_dates, load_star
 from shopstar.plans.warehouse import Warehouse
-from shopstar.session import ensure_utc, new_run_dir
+from shopstar.session import ensure_utc, new_run_dir, run_concurrently
 from shopstar.sources.collections import collection_path
 from shopstar.sources.collections import collection_scan as scan_collection
 from shopstar.streaming import carts as cart_stream
@@ -514,9 +514,13 @@ def _streamed_star(spark: SparkSession, folder: str) -> Warehouse:
     ensure_utc(spark)
     wh = Warehouse.fresh(spark)
     dims = wh.new_staging_dir()
-    cleaning.clean_users(raw_users(spark, folder)).write.parquet(f"{dims}/users")
-    cleaning.clean_products(raw_products(spark, folder)).write.parquet(f"{dims}/products")
-    users, products = spark.read.parquet(f"{dims}/users"), spark.read.parquet(f"{dims}/products")
+    users = cleaning.clean_users(raw_users(spark, folder))
+    products = cleaning.clean_products(raw_products(spark, folder))
+    run_concurrently(
+        lambda: users.write.parquet(f"{dims}/users"), lambda: products.write.parquet(f"{dims}/products")
+    )
+    users = spark.read.schema(users.schema).parquet(f"{dims}/users")
+    products = spark.read.schema(products.schema).parquet(f"{dims}/products")
     no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts(spark, folder), None, False).schema)
     load_star(spark, wh, users, products, no_carts, stage_inputs=False)
     query = cart_stream.start_cart_load(
