@@ -129,3 +129,28 @@ def test_scans_prune_columns(spark, small):
     df = q.users_ranges(spark, small)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<age:bigint,height:double,weight:double,_seq:bigint>" in text
+
+
+def test_streaming_restart_from_checkpoint(spark, small, reference_fact):
+    from shopstar.streaming import carts as cart_stream
+
+    wh = Warehouse.fresh(spark)
+    users, products, _ = clean_inputs(spark, small)
+    no_carts = cleaning.clean_carts(raw_carts(spark, small), None, False).limit(0)
+    load_star(spark, wh, users, products, no_carts)
+    carts = raw_carts(spark, small)
+    middle = carts.approxQuantile("_seq", [0.5], 0.0)[0]
+    source = f"{wh.path}/_landing/carts"
+    checkpoint = f"{wh.path}/_checkpoints/carts"
+    carts.filter(F.col("_seq") <= middle).coalesce(1).write.parquet(source)
+    products_raw = raw_products(spark, small)
+    cart_stream.start_cart_load(spark, wh, source, products_raw, users, products, checkpoint).awaitTermination()
+    half = wh.read("fact_sales").count()
+    assert 0 < half < len(reference_fact)
+    # The second half arrives in the same folder; the restarted stream
+    # resumes from its checkpoint and loads only the new file.
+    carts.filter(F.col("_seq") > middle).coalesce(1).write.mode("append").parquet(source)
+    cart_stream.start_cart_load(spark, wh, source, products_raw, users, products, checkpoint).awaitTermination()
+    assert bag(fact_with_dates(wh)) == reference_fact
+    batches = spark.read.parquet(wh.table_path(cart_stream.STREAM_LOG)).count()
+    assert batches == 2
