@@ -194,3 +194,26 @@ def resume_interrupted_load(
     first = load_star(spark, warehouse, clean_users, clean_products, clean_carts, stop_after="dimensions")
     second = load_star(spark, warehouse, clean_users, clean_products, clean_carts)
     return first, second
+
+
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """Quarantined rows per kind and reason, for data-quality monitoring.
+
+    kind is 'line' for refused cart lines (reason 'no_lines' marks an empty
+    cart) and 'users' or 'products' for dimension rows that do not fit,
+    with the offending column in the reason.
+    """
+    lines = warehouse.read("rejected_lines").groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("line").alias("kind"), "reason", "rows"
+    )
+    dims = (
+        warehouse.read("rejected_dimension_rows")
+        .groupBy("entity", "column_name", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(
+            F.col("entity").alias("kind"),
+            F.concat_ws(":", "reason", "column_name").alias("reason"),
+            "rows",
+        )
+    )
+    return lines.unionByName(dims).select("kind", "reason", F.col("rows").cast("bigint").alias("rows"))

@@ -541,3 +541,8 @@ def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     query = cart_stream.start_daily_revenue(spark, wh, output, checkpoint=f"{wh.path}/_checkpoints/daily_revenue")
     query.awaitTermination()
     return cart_stream.latest_daily_revenue(spark, wh, output)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = loaded_star(spark, folder)
+    return jobs.quarantine_summary(wh)

@@ -286,7 +286,7 @@ DISTINCT_PROJECTION_SQL = _with(
     "SELECT DISTINCT id AS user_id, firstName AS first_name, lastName AS last_name, age, gender, city, state, country "
     "FROM clean_users"
 )
-CONFORM_TYPES_SQL = _with(
+_CONFORM_SELECT = (
     "SELECT 'users' AS entity, _seq AS source_seq, id, CASE "
     + " ".join(f"WHEN NOT {_fits(src, 20)} THEN '{out}'" for out, src in [
         ("first_name", "firstName"), ("last_name", "lastName"), ("gender", "gender"),
@@ -298,6 +298,7 @@ CONFORM_TYPES_SQL = _with(
     + f"CASE WHEN {_fits('title', 50)} AND {_fits('brand', 20)} THEN 'out_of_range' ELSE 'too_long' END "
     + f"FROM clean_products WHERE NOT ({_fits('title', 50)} AND {_fits('brand', 20)} AND {_money('price')} IS NOT NULL)"
 )
+CONFORM_TYPES_SQL = _with(_CONFORM_SELECT)
 
 DIM_USERS_SQL = _with("SELECT * FROM dim_users")
 DIM_PRODUCTS_SQL = _with("SELECT * FROM dim_products")
@@ -386,3 +387,9 @@ CLEANING_AUDIT_SQL = _with(
     "JOIN (SELECT 'users' AS entity, count(*) AS total FROM raw_users UNION ALL SELECT 'products', count(*) FROM raw_products "
     "UNION ALL SELECT 'carts', count(*) FROM raw_carts) t ON t.entity = s.entity)"
 )
+QUARANTINE_SUMMARY_SQL = _with(
+    "SELECT 'line' AS kind, reason, CAST(count(*) AS BIGINT) AS rows FROM rejected_lines GROUP BY reason "
+    "UNION ALL SELECT entity, reason || ':' || column_name, CAST(count(*) AS BIGINT) FROM ("
+    + _CONFORM_SELECT
+    + ") GROUP BY entity, reason, column_name"
+)
