@@ -240,14 +240,17 @@ def load_star(
     def write_sales():
         obs = Observation()
         observed = with_ids.observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("price_defaulted")).alias("defaulted")
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("price_defaulted")).alias("defaulted"),
+            F.max("sale_id").alias("max_id"),
         )
         _as_table(observed.sortWithinPartitions("time_id", "user_id"), "fact_sales").write.parquet(
             paths["fact_sales"]
         )
-        return int(obs.get["rows"] or 0), int(obs.get["defaulted"] or 0)
+        return int(obs.get["rows"] or 0), int(obs.get["defaulted"] or 0), obs.get["max_id"]
 
-    (counts["sales_inserted"], counts["lines_price_defaulted"]), _ = run_concurrently(
+    (counts["sales_inserted"], counts["lines_price_defaulted"], max_sale_id), _ = run_concurrently(
         write_sales, write_table(line_rejects, "rejected_lines")
     )
     counts["lines_duplicate_grain"] = tagged_obs["accepted"] - counts["sales_inserted"]
@@ -262,6 +265,10 @@ def load_star(
         report.committed.append(name)
     if stop_after == "dimensions":
         return report
+    if max_sale_id is not None:
+        # Recorded before the commit: a crash in between leaves a gap in the
+        # ids, never a repeat.
+        warehouse.record_id_mark("fact_sales", "sale_id", max_sale_id)
     for name in ("fact_sales", "rejected_lines", "rejected_dimension_rows"):
         warehouse.commit_staged(name, paths[name])
         report.committed.append(name)

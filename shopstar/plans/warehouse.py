@@ -33,6 +33,10 @@ SIDE_TABLES: dict[str, StructType] = {
     "rejected_dimension_rows": REJECTED_DIMENSION_ROWS,
 }
 
+# Largest ids given per table, one row per load.
+ID_MARKS = "_id_marks"
+ID_MARKS_SCHEMA = "table_name string, column_name string, max_id bigint"
+
 # Column order the tables are stored in.
 TABLE_SCHEMAS: dict[str, StructType] = {**STAR_SCHEMAS, **SIDE_TABLES}
 
@@ -133,12 +137,30 @@ class Warehouse:
         return f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
 
     def max_id(self, table: str, column: str) -> int:
-        """Largest stored id, 0 for an empty table (one aggregate over one column)."""
+        """Largest id given so far, 0 for an empty table.
+
+        Read from the id high-water marks each load records before it
+        commits, so the stored table is never scanned; a table loaded without
+        marks is scanned once.
+        """
         if not self.exists(table):
             return 0
+        if self.exists(ID_MARKS):
+            marks = self.spark.read.schema(ID_MARKS_SCHEMA).parquet(self.table_path(ID_MARKS))
+            value = marks.filter((F.col("table_name") == table) & (F.col("column_name") == column)).agg(
+                F.max("max_id")
+            ).first()[0]
+            if value is not None:
+                return int(value)
         value = self.read(table).agg(F.max(column)).first()[0]
         return int(value or 0)
 
+    def record_id_mark(self, table: str, column: str, max_id: int) -> None:
+        """Record the largest id a load is about to commit."""
+        self.spark.createDataFrame([(table, column, int(max_id))], ID_MARKS_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.table_path(ID_MARKS))
+
     def read_audit(self, name: str) -> DataFrame:
         """An audit table written by the load (absent means no load ran)."""
         return self.spark.read.parquet(self.table_path(name))

@@ -59,7 +59,11 @@ def test_incremental_load_resumes_and_matches(spark, small, reference_fact):
     args = (raw_users(spark, small), raw_products(spark, small), raw_carts(spark, small))
     done = load_carts_incrementally(spark, wh, *args, days_per_pass=200, max_passes=1)
     assert committed_days(wh).count() == len(done) > 0
+    first_ids = {r.sale_id for r in wh.read("fact_sales").select("sale_id").collect()}
     rest = load_carts_incrementally(spark, wh, *args, days_per_pass=400)
+    later_ids = {r.sale_id for r in wh.read("fact_sales").select("sale_id").collect()} - first_ids
+    assert later_ids and min(later_ids) > max(first_ids)
+    assert wh.read("fact_sales").select("sale_id").distinct().count() == wh.read("fact_sales").count()
     assert not set(done) & set(rest)
     assert bag(fact_with_dates(wh)) == reference_fact
     assert load_carts_incrementally(spark, wh, *args) == []
