@@ -17,7 +17,7 @@ def bag(df):
 
 
 @pytest.fixture(scope="module")
-def reference_fact(spark, small):
+def batch_fact(spark, small):
     wh, _ = q.fresh_star(spark, small)
     return bag(fact_with_dates(wh))
 
@@ -42,7 +42,7 @@ def test_reload_inserts_nothing_and_keeps_ids(spark, small):
     assert set(checks.values()) == {0}
 
 
-def test_resume_after_dimensions_completes_the_fact(spark, small, reference_fact):
+def test_resume_after_dimensions_completes_the_fact(spark, small, batch_fact):
     wh = Warehouse.fresh(spark)
     users, products, carts = clean_inputs(spark, small)
     first = load_star(spark, wh, users, products, carts, stop_after="dimensions")
@@ -50,11 +50,11 @@ def test_resume_after_dimensions_completes_the_fact(spark, small, reference_fact
     time_ids = bag(wh.read("dim_time"))
     load_star(spark, wh, users, products, carts)
     assert bag(wh.read("dim_time")) == time_ids
-    assert bag(fact_with_dates(wh)) == reference_fact
+    assert bag(fact_with_dates(wh)) == batch_fact
     assert first.counts["users_inserted"] == wh.read("dim_users").count()
 
 
-def test_incremental_load_resumes_and_matches(spark, small, reference_fact):
+def test_incremental_load_resumes_and_matches(spark, small, batch_fact):
     wh = Warehouse.fresh(spark)
     args = (raw_users(spark, small), raw_products(spark, small), raw_carts(spark, small))
     done = load_carts_incrementally(spark, wh, *args, days_per_pass=200, max_passes=1)
@@ -65,12 +65,12 @@ def test_incremental_load_resumes_and_matches(spark, small, reference_fact):
     assert later_ids and min(later_ids) > max(first_ids)
     assert wh.read("fact_sales").select("sale_id").distinct().count() == wh.read("fact_sales").count()
     assert not set(done) & set(rest)
-    assert bag(fact_with_dates(wh)) == reference_fact
+    assert bag(fact_with_dates(wh)) == batch_fact
     assert load_carts_incrementally(spark, wh, *args) == []
 
 
-def test_streaming_load_matches_batch_and_survives_restart(spark, small, reference_fact):
-    assert bag(q.streaming_cart_load(spark, small)) == reference_fact
+def test_streaming_load_matches_batch_and_survives_restart(spark, small, batch_fact):
+    assert bag(q.streaming_cart_load(spark, small)) == batch_fact
 
 
 def test_streaming_daily_revenue_matches_fact(spark, small):
@@ -86,11 +86,11 @@ def test_streaming_daily_revenue_matches_fact(spark, small):
     assert daily == want
 
 
-def test_repartitioned_input_gives_same_star(spark, small, reference_fact):
+def test_repartitioned_input_gives_same_star(spark, small, batch_fact):
     wh = Warehouse.fresh(spark)
     users, products, carts = clean_inputs(spark, small)
     load_star(spark, wh, users.repartition(5), products.repartition(3), carts.repartition(7))
-    assert bag(fact_with_dates(wh)) == reference_fact
+    assert bag(fact_with_dates(wh)) == batch_fact
 
 
 def test_audits_balance(spark, small):
@@ -135,7 +135,7 @@ def test_scans_prune_columns(spark, small):
     assert "ReadSchema: struct<age:bigint,height:double,weight:double,_seq:bigint>" in text
 
 
-def test_streaming_restart_from_checkpoint(spark, small, reference_fact):
+def test_streaming_restart_from_checkpoint(spark, small, batch_fact):
     from shopstar.streaming import carts as cart_stream
 
     wh = Warehouse.fresh(spark)
@@ -150,11 +150,11 @@ def test_streaming_restart_from_checkpoint(spark, small, reference_fact):
     products_raw = raw_products(spark, small)
     cart_stream.start_cart_load(spark, wh, source, products_raw, users, products, checkpoint).awaitTermination()
     half = wh.read("fact_sales").count()
-    assert 0 < half < len(reference_fact)
+    assert 0 < half < len(batch_fact)
     # The second half arrives in the same folder; the restarted stream
     # resumes from its checkpoint and loads only the new file.
     carts.filter(F.col("_seq") > middle).coalesce(1).write.mode("append").parquet(source)
     cart_stream.start_cart_load(spark, wh, source, products_raw, users, products, checkpoint).awaitTermination()
-    assert bag(fact_with_dates(wh)) == reference_fact
+    assert bag(fact_with_dates(wh)) == batch_fact
     batches = spark.read.parquet(wh.table_path(cart_stream.STREAM_LOG)).count()
     assert batches == 2
