@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def end_to_end(
     Returns the run with `summary`: one row per report with its row count
     and revenue total, read through the published views.
     """
-    out_dir = warehouse.new_staging_dir().replace("/_staging/", "/_cleaning/")
+    out_dir = f"{warehouse.path}/_cleaning/{uuid.uuid4().hex[:12]}"
     run = cleaning.run_cleaning(spark, raw_users, raw_products, raw_carts, out_dir, enforce_minimum)
     load = load_star(
         spark,
@@ -55,7 +56,8 @@ def end_to_end(
         on_violation=on_violation,
         stage_inputs=False,
     )
-    warehouse.publish()
+    published = warehouse.publish()
+    log.info("published %s", ", ".join(name for name, _ in published))
     parts = []
     for view, name, measure, _ in reports.REPORTS:
         revenue_col = "revenue_total" if name in ("revenue_by_location", "rating_sales") else "revenue"

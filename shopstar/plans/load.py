@@ -256,6 +256,7 @@ def load_star(
     counts["lines_duplicate_grain"] = tagged_obs["accepted"] - counts["sales_inserted"]
 
     report.violations = int(dim_reject_rows + tagged_obs["refused"])
+    log.info("staged load %s: %s, %d violations", stage, counts, report.violations)
     if on_violation == "fail" and report.violations:
         raise StarLoadViolation(report.violations, stage)
 

@@ -17,10 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstar.schemas import (
-    DIM_PRODUCTS, DIM_TIME, DIM_USERS, FACT_SALES, REJECTED_DIMENSION_ROWS,
-    REJECTED_LINES, STAR_SCHEMAS,
-)
+from shopstar.schemas import REJECTED_DIMENSION_ROWS, REJECTED_LINES, STAR_SCHEMAS
 from shopstar.session import new_run_dir
 
 log = logging.getLogger(__name__)
