@@ -257,6 +257,9 @@ def load_star(
 
     report.violations = int(dim_reject_rows + tagged_obs["refused"])
     log.info("staged load %s: %s, %d violations", stage, counts, report.violations)
+    # The staged inputs and line outcomes are no longer read; drop the
+    # copies this load made (the deltas and rejects stay until committed).
+    warehouse.discard_staged(stage, [f"input_{e}" for e in sorted(staged_inputs)] + ["tagged_lines"])
     if on_violation == "fail" and report.violations:
         raise StarLoadViolation(report.violations, stage)
 

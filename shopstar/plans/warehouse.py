@@ -130,6 +130,21 @@ class Warehouse:
         self.commit_staged(name, staged)
         return inserted
 
+    def discard_staged(self, staging_dir: str, names: list[str]) -> None:
+        """Delete intermediates a load wrote under its own staging folder.
+
+        Only folders below `<warehouse>/_staging/` are touched, and only the
+        named ones, which the calling load created in this run.
+        """
+        if not staging_dir.startswith(f"{self.path}/_staging/"):
+            raise ValueError(f"{staging_dir} is not a staging folder of this warehouse")
+        fs, _ = _fs(self.spark, staging_dir)
+        jvm = self.spark.sparkContext._jvm
+        for name in names:
+            target = jvm.org.apache.hadoop.fs.Path(f"{staging_dir}/{name}")
+            if fs.exists(target):
+                fs.delete(target, True)
+
     def new_staging_dir(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
 

@@ -95,8 +95,8 @@ def loaded_star(
     return loaded
 
 
-def _staged_clean(spark: SparkSession, report, entity: str) -> DataFrame:
-    return spark.read.parquet(f"{report.staging}/input_{entity}")
+def _clean_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_carts(raw_carts(spark, folder), raw_products(spark, folder))
 
 
 # --------------------------------------------------------------------------
@@ -352,8 +352,8 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_time_id(spark: SparkSession, folder: str) -> DataFrame:
-    wh, report = loaded_star(spark, folder)
-    carts = _staged_clean(spark, report, "carts")
+    wh, _ = loaded_star(spark, folder)
+    carts = _clean_carts(spark, folder)
     time = wh.read("dim_time").select(F.col("date"), "time_id")
     return carts.select(F.col("_seq").alias("cart_seq"), F.col("transaction_date").alias("date")).join(
         F.broadcast(time), "date", "left"
@@ -371,8 +371,8 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referential_check(spark: SparkSession, folder: str) -> DataFrame:
-    wh, report = loaded_star(spark, folder)
-    lines = star_ops.cart_sale_lines(_staged_clean(spark, report, "carts"))
+    wh, _ = loaded_star(spark, folder)
+    lines = star_ops.cart_sale_lines(_clean_carts(spark, folder))
     return star_ops.missing_references(
         lines, wh.read("dim_users"), wh.read("dim_products"), wh.read("dim_time")
     )
@@ -484,8 +484,8 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ignored_user_changes(spark: SparkSession, folder: str) -> DataFrame:
-    wh, report = loaded_star(spark, folder)
-    return jobs.ignored_user_changes(_staged_clean(spark, report, "users"), wh.read("dim_users"))
+    wh, _ = loaded_star(spark, folder)
+    return jobs.ignored_user_changes(cleaning.clean_users(raw_users(spark, folder)), wh.read("dim_users"))
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
