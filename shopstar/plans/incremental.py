@@ -80,6 +80,7 @@ def load_carts_incrementally(
     if not days:
         no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts, None, False).schema)
         load_star(spark, warehouse, clean_users, clean_products, no_carts, stage_inputs=False)
+        warehouse.discard_staged(dims_dir, ["users", "products"])
         return []
     size = days_per_pass or len(days)
     done: list = []
@@ -105,4 +106,5 @@ def load_carts_incrementally(
         )
         log_rows.coalesce(1).write.mode("append").parquet(warehouse.table_path(BATCH_LOG))
         done += chunk
+    warehouse.discard_staged(dims_dir, ["users", "products"])
     return done
