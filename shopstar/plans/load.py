@@ -159,8 +159,9 @@ def load_star(
     )
     new_dates = ops.observed_dates(clean_carts).join(stored["dim_time"].select("date"), "date", "left_anti")
     time_delta = ops.time_rows(new_dates, warehouse.max_id("dim_time", "time_id"))
+    load_id = stage.rsplit("/", 1)[-1]
     dim_rejects = _anti_null_safe(
-        ops.dimension_rejects(clean_users_for_dims, clean_products_for_dims),
+        ops.dimension_rejects(clean_users_for_dims, clean_products_for_dims).withColumn("load_id", F.lit(load_id)),
         warehouse.read("rejected_dimension_rows"),
         ["entity", "source_seq"],
     )
@@ -209,7 +210,9 @@ def load_star(
     counts["empty_carts"] = tagged_obs["empty"]
     counts["lines_rejected"] = tagged_obs["refused"] - tagged_obs["empty"]
     line_rejects = _anti_null_safe(
-        ops.rejected_lines(tagged), warehouse.read("rejected_lines"), ["cart_seq", "line_no"]
+        ops.rejected_lines(tagged).withColumn("load_id", F.lit(load_id)),
+        warehouse.read("rejected_lines"),
+        ["cart_seq", "line_no"],
     )
 
     accepted = (

@@ -362,7 +362,7 @@ def lookup_time_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = loaded_star(spark, folder)
-    return wh.read("rejected_lines")
+    return wh.read("rejected_lines").select("cart_seq", "line_no", "cart_id", "user_id", "product_id", "reason")
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,9 +387,14 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 # Reports
 
 
+_VIEW_OF = {name: view for view, name, _, _ in reports.REPORTS}
+
+
 def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A report read through its published view over the loaded star."""
     wh, _ = loaded_star(spark, folder)
-    return reports.all_reports(wh.star())[name]
+    wh.publish()
+    return wh.view(_VIEW_OF[name])
 
 
 def revenue_by_location(spark: SparkSession, folder: str) -> DataFrame:

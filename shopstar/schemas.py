@@ -120,17 +120,18 @@ STAR_KEYS = {
     "fact_sales": ["user_id", "product_id", "time_id"],
 }
 
-# Quarantined cart lines: keys and reasons only.
+# Quarantined cart lines: keys and reasons only, with the load that
+# quarantined them (its staging folder name).
 REJECTED_LINES = T.StructType(
     _fields(
         "cart_seq long, line_no int, cart_id long, user_id long, product_id long,"
-        "reason string"
+        "reason string, load_id string"
     )
 )
 
 # Dimension rows that do not fit the warehouse column types.
 REJECTED_DIMENSION_ROWS = T.StructType(
-    _fields("entity string, source_seq long, id long, column_name string, reason string")
+    _fields("entity string, source_seq long, id long, column_name string, reason string, load_id string")
 )
 
 FACT_OUT_COLUMNS = ["user_id", "product_id", "date", "unit_price", "quantity"]
