@@ -147,8 +147,8 @@ def load_star(
 
     # Dimension deltas and the rows that do not fit the warehouse.
     if not dimensions:
-        clean_users_for_dims = clean_users.limit(0)
-        clean_products_for_dims = clean_products.limit(0)
+        clean_users_for_dims = spark.createDataFrame([], clean_users.schema)
+        clean_products_for_dims = spark.createDataFrame([], clean_products.schema)
     else:
         clean_users_for_dims, clean_products_for_dims = clean_users, clean_products
     users_delta = ops.user_dimension_rows(clean_users_for_dims).join(

@@ -149,3 +149,27 @@ def test_ignored_user_changes_lists_differing_rows(spark):
     load_star(spark, wh, users, cleaning.clean_products(raw_p), cleaning.clean_carts(raw_c, raw_p))
     got = rows(jobs.ignored_user_changes(users, wh.read("dim_users")))
     assert got == [(2, 4, "city")]
+
+
+def test_conform_reports_first_offending_column(spark):
+    from golden import PRODUCTS, USERS
+    from shopstar.operators.star import dimension_rejects
+    from shopstar.schemas import RAW_PRODUCTS
+
+    long_brand = "B" * 21
+    long_title = "T" * 51
+    # Made-up catalog rows: both texts too long, only the title too long,
+    # and a price that does not fit in cents.
+    rows = [
+        PRODUCTS[0][:1] + (long_title,) + PRODUCTS[0][2:4] + (long_brand,) + PRODUCTS[0][5:],
+        PRODUCTS[1][:1] + (long_title,) + PRODUCTS[1][2:],
+        PRODUCTS[2][:6] + (99999999.995,) + PRODUCTS[2][7:],
+    ]
+    raw_u, _, _ = frames(spark)
+    products = spark.createDataFrame(rows, RAW_PRODUCTS)
+    got = [
+        (r.id, r.column_name, r.reason)
+        for r in dimension_rejects(cleaning.clean_users(raw_u), cleaning.clean_products(products))
+        .filter("entity = 'products'").orderBy("id").collect()
+    ]
+    assert got == [(10, "brand", "too_long"), (11, "title", "too_long"), (12, "price", "out_of_range")]

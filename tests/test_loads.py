@@ -111,7 +111,7 @@ def test_fail_mode_leaves_stored_star_unchanged(spark, small):
     row = q.load_star_fail(spark, small).first()
     assert row.loaded is False and row.violations > 0
     with pytest.raises(Exception):
-        load_star(spark, wh, users, products, carts.union(carts.limit(0)), on_violation="fail")
+        load_star(spark, wh, users, products, carts, on_violation="fail")
     assert {t: bag(wh.read(t)) for t in STAR_TABLES} == before
 
 
@@ -140,7 +140,7 @@ def test_streaming_restart_from_checkpoint(spark, small, batch_fact):
 
     wh = Warehouse.fresh(spark)
     users, products, _ = clean_inputs(spark, small)
-    no_carts = cleaning.clean_carts(raw_carts(spark, small), None, False).limit(0)
+    no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts(spark, small), None, False).schema)
     load_star(spark, wh, users, products, no_carts)
     carts = raw_carts(spark, small)
     middle = carts.approxQuantile("_seq", [0.5], 0.0)[0]
