@@ -169,22 +169,24 @@ def approx_distinct_buyers_by_month(fact: DataFrame, dim_time: DataFrame, rsd: f
 
 
 def star_join(star: dict[str, DataFrame]) -> DataFrame:
-    """Every sale widened with buyer location, product attributes and date parts."""
+    """Every sale widened with buyer location, product attributes and date parts.
+
+    Buyers and products that hold many sales take a bounded broadcast path
+    (see `operators.skew`); the date dimension is bounded by the calendar.
+    """
+    from shopstar.operators.skew import split_hot_left_join
+
     fact = star["fact_sales"]
     users = star["dim_users"].select("user_id", "city", "state", "country")
     products = star["dim_products"].select(
-        F.col("product_id").alias("_pid"), F.col("product_id").alias("_dim_pid"), "title", "brand", "rating"
+        "product_id", F.col("product_id").alias("_dim_pid"), "title", "brand", "rating"
     )
     time = star["dim_time"].select("time_id", "date", "year", "month")
-    return (
-        fact.join(users, "user_id", "left")
-        .join(products, fact["product_id"] == products["_pid"], "left")
-        .join(F.broadcast(time), "time_id", "left")
-        .select(
-            "user_id", F.col("_dim_pid").alias("product_id"), "date", "city", "state", "country",
-            "title", "brand", "rating", "year", "month", "unit_price", "quantity",
-            amount().alias("amount"),
-        )
+    widened = split_hot_left_join(split_hot_left_join(fact, users, "user_id"), products, "product_id")
+    return widened.join(F.broadcast(time), "time_id", "left").select(
+        "user_id", F.col("_dim_pid").alias("product_id"), "date", "city", "state", "country",
+        "title", "brand", "rating", "year", "month", "unit_price", "quantity",
+        amount().alias("amount"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.money import MONEY_TYPE, money_out_of_range, to_money
 from shopstar.functions.text import fits
 from shopstar.operators.quality import keep_first
+from shopstar.operators.skew import split_hot_left_join
 
 # Warehouse text widths, in characters with trailing spaces ignored.
 USER_TEXT_WIDTHS = [
@@ -165,9 +166,14 @@ def cart_sale_lines(clean_carts: DataFrame) -> DataFrame:
 
 
 def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean `flag`: whether `df[key]` is among the distinct `keys[key]`."""
+    """Add boolean `flag`: whether `df[key]` is among the distinct `keys[key]`.
+
+    The most frequent keys of `df` are joined on a bounded broadcast path,
+    so a buyer or product holding many lines never lands in one task.
+    """
     marked = keys.select(F.col(key).cast("long").alias(key)).distinct().withColumn(flag, F.lit(True))
-    return df.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    joined = split_hot_left_join(df, marked, key)
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def tag_sale_lines(lines: DataFrame, user_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
