@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 # How many of the most frequent keys take the broadcast path.
 HOT_KEYS = 64
 
+# Below this estimated size of the large side even a key holding a third of
+# its rows is a modest task, and a plain join is used.
+SPLIT_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, taken without running a job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
 
 def hot_keys(df: DataFrame, key: str, n: int = HOT_KEYS) -> DataFrame:
     """The n most frequent non-null keys of `df` (at most n rows)."""
@@ -25,12 +35,17 @@ def hot_keys(df: DataFrame, key: str, n: int = HOT_KEYS) -> DataFrame:
     return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(n).select(key)
 
 
-def split_hot_left_join(big: DataFrame, small: DataFrame, key: str, n: int = HOT_KEYS) -> DataFrame:
+def split_hot_left_join(
+    big: DataFrame, small: DataFrame, key: str, n: int = HOT_KEYS, min_bytes: int = SPLIT_MIN_BYTES
+) -> DataFrame:
     """`big` left-joined to `small` on `key`, with hot keys split off.
 
     `small` must hold at most one row per key, as a dimension or a key set
-    does; the result then has exactly the rows of `big`.
+    does; the result then has exactly the rows of `big`. When `big` is
+    estimated below `min_bytes`, the plain left join is returned.
     """
+    if estimated_bytes(big) < min_bytes:
+        return big.join(small, key, "left")
     hot = F.broadcast(hot_keys(big, key, n))
     hot_small = small.join(hot, key, "left_semi")
     hot_rows = big.join(hot, key, "left_semi").join(F.broadcast(hot_small), key, "left")
