@@ -264,6 +264,8 @@ def load_star(
     # copies this load made (the deltas and rejects stay until committed).
     warehouse.discard_staged(stage, [f"input_{e}" for e in sorted(staged_inputs)] + ["tagged_lines"])
     if on_violation == "fail" and report.violations:
+        # Nothing will be committed; keep only the staged rejects to inspect.
+        warehouse.discard_staged(stage, ["dim_users", "dim_products", "dim_time", "fact_sales"])
         raise StarLoadViolation(report.violations, stage)
 
     # Commit phase: dimensions first, then the fact.
