@@ -2,18 +2,60 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstar.llm import byte_bpe, byte_convnet, decontamination, near_dedup, passages, token_counter, toxicity
 
-from shopstar.llm import byte_convnet, toxicity
+TOKEN_LIMIT = 1024
+"""Tokens from which a document counts as over the limit of a model's context."""
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return near_dedup.near_duplicates(table(spark, sf_dir, "documents"), width=4, percent=80)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages that documents share with an earlier one."""
+    return passages.repeated_passages(table(spark, sf_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that come from benchmark items, and a digest of the items' ids."""
+    found = decontamination.decontaminate(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, sf_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return byte_convnet.quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
 
 
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether they exceed a model's context."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counter.count_tokens(table(spark, sf_dir, "documents"), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))

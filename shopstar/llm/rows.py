@@ -13,7 +13,9 @@ BATCH_ROWS = 256
 """Rows per Arrow batch handed back to Spark, so that long texts stay small in memory."""
 
 
-def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+def map_rows(
+    frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Apply `function` to the stream of each partition's rows and return the rows that it yields."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,7 +24,7 @@ def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
         rows = (row for piece in slices for row in zip(*(c.to_pylist() for c in piece.columns), strict=True))
         for row in function(rows):
             pending.append(row)
-            if len(pending) == BATCH_ROWS:
+            if len(pending) == batch_rows:
                 yield to_batch(pending, schema)
                 pending = []
         if pending:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.byte_convnet import sample_labelled
 from shopstar.llm.rows import fold, map_rows, texts
+from shopstar.llm.words import plain_words
 
 SAMPLE = 2000
 """Labelled documents of each class in the index, at most."""
@@ -37,11 +38,6 @@ KNOWN_WORDS = 500_000
 MOST_TERMS = 2000
 """Terms in the index, at most: those with the highest chi-square."""
 
-WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
-)
-"""Lower-cases A-Z and turns everything but letters, digits and non-ASCII bytes into spaces."""
-
 SCORES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -52,10 +48,6 @@ SCORES = pa.schema(
 )
 
 
-def words(text: str) -> list[bytes]:
-    return text.encode().translate(WORD_BYTES).split()
-
-
 def forms(word: bytes) -> list[bytes]:
     """The terms that a word stands for: its beginnings, marked by a star, and the word itself."""
     return [word[:n] + b"*" for n in BEGINNINGS if n <= len(word)] + [word]
@@ -70,7 +62,7 @@ class TermCounter:
 
     def __call__(self, text: str) -> Counter:
         found: Counter = Counter()
-        for word in words(text):
+        for word in plain_words(text):
             terms = self.known.get(word)
             if terms is None:
                 if len(self.known) == KNOWN_WORDS:
@@ -222,7 +214,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, label, text in rows:
-            counts = Counter(words(text))
+            counts = Counter(plain_words(text))
             yield doc_id, label, list(counts), list(counts.values())
 
     sample = map_rows(sample_labelled(docs, labels, "toxic", per_class), count, schema).collect()
