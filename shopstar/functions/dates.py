@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from shopstar.functions.text import col_of, strip
 
 _EPOCH_SECONDS = r"^[0-9]{9,10}\z"
-_ISO = (
-    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
-    r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
-)
+_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
+_OFFSET = r"(?:Z|[+-](?:0[0-9]|1[0-8])(?::?[0-5][0-9])?)"
+_ISO = rf"^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})(?:[ T]{_TIME})?{_OFFSET}?\z"
 _DASHED_DAY_MONTH = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 _SLASHED_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _SLASHED_YEAR_FIRST = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
@@ -70,8 +68,9 @@ def parse_birth_date(c: Column | str) -> Column:
 # Extra forms tried by the free-form fallback, in order, after the accepted
 # forms of parse_transaction_date: full month names with the day first, a
 # month name with a dot or without a comma, year first with a month name,
-# dotted dates, two-digit years and month-only dates (first of the month).
-# A leading weekday name is removed before these are tried.
+# dotted dates, two-digit years (day first, else month first) and month-only
+# dates (first of the month). A weekday name and a time of day are removed
+# before these are tried.
 FREE_FORM_PATTERNS = [
     "d MMMM yyyy",
     "d MMMM, yyyy",
@@ -82,6 +81,7 @@ FREE_FORM_PATTERNS = [
     "yyyy MMMM d",
     "d.M.yyyy",
     "yyyy.M.d",
+    "d/M/yy",
     "M/d/yy",
     "MMMM yyyy",
     "MMM yyyy",
@@ -89,6 +89,8 @@ FREE_FORM_PATTERNS = [
 ]
 
 _ORDINAL = r"(?i)([0-9])(st|nd|rd|th)\b"
+_TIME_OF_DAY = rf"(?i)(?:^|,?\s+(?:at\s+)?){_TIME}(?:\s*[ap]m)?(?:\s*{_OFFSET}|\s+(?:UTC|GMT))?(?=\s|$)"
+_DASHED_MONTH_NAME = r"[-/]([A-Za-z]{3,9})[-/]"
 _WEEKDAY = r"(?i)^(mon|tue|wed|thu|fri|sat|sun)[a-z]*\.?,?\s+"
 
 
@@ -97,15 +99,17 @@ def parse_free_form_date(c: Column | str) -> Column:
 
     Tries the accepted forms first, then the extra patterns above on the text
     with ordinal suffixes removed, single spaces and title-cased words, and
-    finally a leading ISO date embedded in longer text.
+    finally a leading ISO date followed by words.
     """
     s = strip(col_of(c))
     tidy = F.regexp_replace(F.regexp_replace(s, _WEEKDAY, ""), _ORDINAL, "$1")
+    tidy = F.regexp_replace(F.regexp_replace(tidy, _TIME_OF_DAY, " "), _DASHED_MONTH_NAME, " $1 ")
+    tidy = F.btrim(F.regexp_replace(tidy, r"(?i)\bsept\b", "Sep"))
     tidy = F.initcap(F.regexp_replace(tidy, r"\s+", " "))
     tries = [parse_transaction_date(s), parse_transaction_date(tidy)]
     tries += [F.try_to_date(tidy, p) for p in FREE_FORM_PATTERNS]
     tries.append(
-        F.try_to_date(F.regexp_extract(s, r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\b", 1), "yyyy-M-d")
+        F.try_to_date(F.regexp_extract(s, r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})[ ,;]+[A-Za-z(]", 1), "yyyy-M-d")
     )
     return F.coalesce(*tries)
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from shopstar.functions.text import col_of
 
 MONEY_TYPE = "decimal(10,2)"
-# Exclusive upper bound of a DECIMAL(10,2) amount.
-MONEY_LIMIT = 10**8
 
 
 def rounded_cents(c: Column | str) -> Column:

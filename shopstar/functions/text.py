@@ -47,11 +47,6 @@ def capitalize(c: Column | str) -> Column:
     return F.concat(F.initcap(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when the text is empty after stripping; null for null input."""
-    return strip(c) == F.lit("")
-
-
 def fits(c: Column | str, width: int) -> Column:
     """True when the text has at most `width` characters, trailing spaces ignored.
 

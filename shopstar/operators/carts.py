@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.functions.dates import parse_transaction_date
-from shopstar.operators.skew import split_hot_left_join
+from shopstar.operators.skew import spread_left_join
 
 
 def explode_cart_lines(carts: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def below_minimum_carts(carts: DataFrame, products: DataFrame) -> DataFrame:
 
     The catalog is used as given, uncleaned. Unknown products, null
     quantities and null minimums never list a cart; equality passes. The
-    catalog side is one row per product id; best-selling products take a
-    bounded broadcast path, so their lines never crowd one task.
+    catalog side is one row per product id; the lines of best-selling
+    products are spread over several tasks.
     """
     lines = carts.select(
         "_seq", "id", F.explode("products").alias("line")
@@ -55,7 +55,7 @@ def below_minimum_carts(carts: DataFrame, products: DataFrame) -> DataFrame:
         F.col("line.id").alias("product_id"),
         F.col("line.quantity").alias("quantity"),
     ).filter(F.col("quantity").isNotNull() & F.col("product_id").isNotNull())
-    short = split_hot_left_join(lines, minimum_quantities(products), "product_id").filter(
+    short = spread_left_join(lines, minimum_quantities(products), "product_id").filter(
         F.col("quantity") < F.col("minimum")
     )
     return short.select("_seq", "id").distinct()

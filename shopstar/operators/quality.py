@@ -52,8 +52,6 @@ def all_of(*conds: Column) -> Column:
 
 # Required fields of each entity (a null fails; '' and [] pass).
 USER_REQUIRED = ["firstName", "lastName", "username", "email", "password", "city", "state", "country"]
-PRODUCT_REQUIRED = ["title", "price"]
-CART_REQUIRED = ["userId", "products", "total", "discountedTotal"]
 
 # Composite identities used for keep-first deduplication.
 USER_IDENTITY = ["email", "username", "cpf", "cnpj"]

@@ -1,20 +1,26 @@
 """The revenue reports over the star, and the views that publish them.
 
 Revenue is the sum of unit_price x quantity over fact rows; the catalog
-price, discounts and cart totals play no part. Every report aggregates the
-fact by its foreign key first and joins the dimension afterwards, so the
-join sees one row per key instead of one row per sale, and a buyer or
-product holding a large share of the sales is combined on the map side
-before any shuffle. Dimensions are joined with left joins, so a sale whose
-dimension row is missing lands in the all-null group.
+price, discounts and cart totals play no part. Each report is defined once, as
+the dimensions it looks up and the attributes and measures it shows; the
+DataFrames and the published views come from the same statement. It sums the
+fact by its keys first and looks dimensions up one by one, summing again after
+each, so a join sees one row per key instead of one row per sale. Sales whose
+dimension row is missing land in the all-null group.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.functions.labels import MONTH_NAMES, month_name
+from shopstar.functions.labels import MONTH_NAMES
+from shopstar.operators.skew import frequent_keys, spread_left_join
+from shopstar.operators.star import with_row_ids
+from shopstar.session import run_concurrently, shared_dir
 
 REVENUE_TYPE = "decimal(31,2)"
 
@@ -23,110 +29,91 @@ def amount() -> Column:
     return F.col("unit_price") * F.col("quantity")
 
 
-def _revenue(c: str) -> Column:
-    return F.sum(c).cast(REVENUE_TYPE)
-
-
-def _ordered(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
-    """Sort by the measure descending with nulls first, ties by keys ascending."""
-    return df.orderBy(F.col(measure).desc_nulls_first(), *[F.col(k).asc_nulls_first() for k in keys])
-
-
-def revenue_by_location(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Revenue per buyer (city, state, country)."""
-    per_user = fact.groupBy("user_id").agg(F.sum(amount()).alias("_rev"))
-    users = dim_users.select("user_id", "city", "state", "country")
-    out = (
-        per_user.join(users, "user_id", "left")
-        .groupBy("city", "state", "country")
-        .agg(_revenue("_rev").alias("revenue_total"))
-    )
-    return _ordered(out, "revenue_total", ["city", "state", "country"])
-
-
-def _product_attrs(dim_products: DataFrame, *cols: str) -> DataFrame:
-    return dim_products.select(F.col("product_id").alias("_pid"), F.col("product_id").alias("_dim_pid"), *cols)
+REVENUE = ("unit_price * quantity", REVENUE_TYPE)
+UNITS = ("quantity", "bigint")
+"""What a measure adds up over sales, and the type of its total."""
+
+MONTH_LABELS = "map(" + ", ".join(f"{i}, '{n}'" for i, n in enumerate(MONTH_NAMES, start=1)) + ")"
+
+
+@dataclass(frozen=True)
+class Report:
+    """A published report. Rows are sorted by the first measure, highest first, then by the attributes."""
+
+    view: str
+    name: str
+    lookups: dict[str, tuple[str, tuple[str, ...]]]
+    """For each key of the fact, in the order of lookup: the dimension and the attributes taken from it."""
+    attributes: tuple[str, ...]
+    measures: dict[str, tuple[str, str]]
+    labels: dict[str, str] | None = None
+    """What is shown for an attribute instead of its value."""
+
+    @property
+    def measure(self) -> str:
+        return next(iter(self.measures))
+
+    @property
+    def revenue(self) -> str:
+        """The measure that holds revenue."""
+        return next(name for name, what in self.measures.items() if what == REVENUE)
+
+    def sql(self, tables: dict[str, str]) -> str:
+        """The report as a statement over the star tables, called as `tables` says."""
+        open_keys, held = list(self.lookups), []
+        totals = ", ".join(f"SUM({what}) AS {name}" for name, (what, _) in self.measures.items())
+        rows = f"SELECT {', '.join(open_keys)}, {totals} FROM {tables['fact_sales']} GROUP BY ALL"
+        totals = ", ".join(f"SUM(summed.{name}) AS {name}" for name in self.measures)
+        for key, (dimension, attributes) in self.lookups.items():
+            open_keys.remove(key)
+            kept = [f"summed.{c}" for c in open_keys + held] + [f"found.{c}" for c in attributes]
+            rows = (
+                f"SELECT {', '.join(kept)}, {totals} FROM ({rows}) AS summed"
+                f" LEFT JOIN {tables[dimension]} AS found ON summed.{key} = found.{key} GROUP BY ALL"
+            )
+            held += attributes
+        labels = self.labels or {}
+        shown = [f"{labels[c]} AS {c}" if c in labels else c for c in self.attributes]
+        shown += [f"CAST({name} AS {kind}) AS {name}" for name, (_, kind) in self.measures.items()]
+        return f"SELECT {', '.join(shown)} FROM ({rows}) ORDER BY {self.measure} DESC NULLS FIRST, {', '.join(self.attributes)}"
+
+    def frame(self, star: dict[str, DataFrame]) -> DataFrame:
+        """The report over star tables given as DataFrames by name."""
+        return star["fact_sales"].sparkSession.sql(self.sql({name: f"{{{name}}}" for name in star}), **star)
 
 
-def revenue_by_product(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Revenue per sold product, grouped by the dimension's id, title and brand."""
-    per_product = fact.groupBy(F.col("product_id").alias("_pid")).agg(F.sum(amount()).alias("_rev"))
-    out = (
-        per_product.join(_product_attrs(dim_products, "title", "brand"), "_pid", "left")
-        .groupBy(F.col("_dim_pid").alias("product_id"), "title", "brand")
-        .agg(_revenue("_rev").alias("revenue"))
-    )
-    return _ordered(out, "revenue", ["product_id", "title", "brand"])
-
-
-def revenue_by_brand_state(fact: DataFrame, dim_products: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Revenue for every (brand, buyer state) pair with sales."""
-    per_pair = fact.groupBy("user_id", F.col("product_id").alias("_pid")).agg(F.sum(amount()).alias("_rev"))
-    per_user_brand = (
-        per_pair.join(_product_attrs(dim_products, "brand"), "_pid", "left")
-        .groupBy("user_id", "brand")
-        .agg(F.sum("_rev").alias("_rev"))
-    )
-    out = (
-        per_user_brand.join(dim_users.select("user_id", "state"), "user_id", "left")
-        .groupBy("brand", "state")
-        .agg(_revenue("_rev").alias("revenue"))
-    )
-    return _ordered(out, "revenue", ["brand", "state"])
-
-
-def rating_sales(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Units sold and revenue per product, shown with its rating."""
-    per_product = fact.groupBy(F.col("product_id").alias("_pid")).agg(
-        F.sum("quantity").alias("_units"), F.sum(amount()).alias("_rev")
-    )
-    out = (
-        per_product.join(_product_attrs(dim_products, "title", "brand", "rating"), "_pid", "left")
-        .groupBy(F.col("_dim_pid").alias("product_id"), "title", "brand", "rating")
-        .agg(F.sum("_units").cast("bigint").alias("total_units_sold"), _revenue("_rev").alias("revenue_total"))
-    )
-    return _ordered(out, "total_units_sold", ["product_id", "title", "brand", "rating"])
-
-
-def revenue_by_month(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Revenue per calendar month name, all years pooled.
-
-    The date dimension holds one row per calendar day, a size bounded by the
-    calendar, so it is broadcast.
-    """
-    per_day = fact.groupBy("time_id").agg(F.sum(amount()).alias("_rev"))
-    out = (
-        per_day.join(F.broadcast(dim_time.select("time_id", "month")), "time_id", "left")
-        .groupBy("month")
-        .agg(_revenue("_rev").alias("revenue"))
-        .select(month_name("month").alias("month"), "revenue")
-    )
-    return _ordered(out, "revenue", ["month"])
-
-
-# The five published reports: view name, report name, measure column and
-# group columns.
 REPORTS = [
-    ("vw_revenue_by_location", "revenue_by_location", "revenue_total", ["city", "state", "country"]),
-    ("vw_top_selling_product", "revenue_by_product", "revenue", ["product_id", "title", "brand"]),
-    ("vw_top_brand_selling_state", "revenue_by_brand_state", "revenue", ["brand", "state"]),
-    ("vw_rating_sales", "rating_sales", "total_units_sold", ["product_id", "title", "brand", "rating"]),
-    ("vw_top_selling_months", "revenue_by_month", "revenue", ["month"]),
+    Report(
+        "vw_revenue_by_location", "revenue_by_location",
+        {"user_id": ("dim_users", ("city", "state", "country"))},
+        ("city", "state", "country"), {"revenue_total": REVENUE},
+    ),
+    Report(
+        "vw_top_selling_product", "revenue_by_product",
+        {"product_id": ("dim_products", ("product_id", "title", "brand"))},
+        ("product_id", "title", "brand"), {"revenue": REVENUE},
+    ),
+    Report(
+        "vw_top_brand_selling_state", "revenue_by_brand_state",
+        {"product_id": ("dim_products", ("brand",)), "user_id": ("dim_users", ("state",))},
+        ("brand", "state"), {"revenue": REVENUE},
+    ),
+    Report(
+        "vw_rating_sales", "rating_sales",
+        {"product_id": ("dim_products", ("product_id", "title", "brand", "rating"))},
+        ("product_id", "title", "brand", "rating"), {"total_units_sold": UNITS, "revenue_total": REVENUE},
+    ),
+    Report(
+        "vw_top_selling_months", "revenue_by_month",
+        {"time_id": ("dim_time", ("month",))},
+        ("month",), {"revenue": REVENUE}, {"month": f"try_element_at({MONTH_LABELS}, month)"},
+    ),
 ]
 
 
 def all_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five reports by name, over star tables keyed by table name."""
-    fact, users, products, time = (
-        star["fact_sales"], star["dim_users"], star["dim_products"], star["dim_time"]
-    )
-    return {
-        "revenue_by_location": revenue_by_location(fact, users),
-        "revenue_by_product": revenue_by_product(fact, products),
-        "revenue_by_brand_state": revenue_by_brand_state(fact, products, users),
-        "rating_sales": rating_sales(fact, products),
-        "revenue_by_month": revenue_by_month(fact, time),
-    }
+    return {report.name: report.frame(star) for report in REPORTS}
 
 
 def best_brand_per_state(by_brand_state: DataFrame) -> DataFrame:
@@ -171,18 +158,16 @@ def approx_distinct_buyers_by_month(fact: DataFrame, dim_time: DataFrame, rsd: f
 def star_join(star: dict[str, DataFrame]) -> DataFrame:
     """Every sale widened with buyer location, product attributes and date parts.
 
-    Buyers and products that hold many sales take a bounded broadcast path
+    Sales of buyers and products that have many are spread over several tasks
     (see `operators.skew`); the date dimension is bounded by the calendar.
     """
-    from shopstar.operators.skew import split_hot_left_join
-
     fact = star["fact_sales"]
     users = star["dim_users"].select("user_id", "city", "state", "country")
     products = star["dim_products"].select(
         "product_id", F.col("product_id").alias("_dim_pid"), "title", "brand", "rating"
     )
     time = star["dim_time"].select("time_id", "date", "year", "month")
-    widened = split_hot_left_join(split_hot_left_join(fact, users, "user_id"), products, "product_id")
+    widened = spread_left_join(spread_left_join(fact, users, "user_id"), products, "product_id", frequent_keys(fact, "product_id"))
     return widened.join(F.broadcast(time), "time_id", "left").select(
         "user_id", F.col("_dim_pid").alias("product_id"), "date", "city", "state", "country",
         "title", "brand", "rating", "year", "month", "unit_price", "quantity",
@@ -190,58 +175,6 @@ def star_join(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-MONTH_MAP_SQL = "map(" + ", ".join(f"{i}, '{n}'" for i, n in enumerate(MONTH_NAMES, start=1)) + ")"
-
-# View definitions in Spark SQL, with the star tables as placeholders. They
-# follow the DataFrame reports above: aggregate the fact by its key first,
-# then join the dimension.
-REPORT_VIEWS = {
-    "vw_revenue_by_location": """
-        SELECT us.city, us.state, us.country,
-               CAST(SUM(sa.revenue) AS DECIMAL(31,2)) AS revenue_total
-        FROM (SELECT user_id, SUM(unit_price * quantity) AS revenue
-              FROM {fact_sales} GROUP BY user_id) AS sa
-        LEFT JOIN {dim_users} AS us ON us.user_id = sa.user_id
-        GROUP BY us.city, us.state, us.country
-        ORDER BY revenue_total DESC NULLS FIRST, city, state, country""",
-    "vw_top_selling_product": """
-        SELECT pr.product_id, pr.title, pr.brand,
-               CAST(SUM(sa.revenue) AS DECIMAL(31,2)) AS revenue
-        FROM (SELECT product_id, SUM(unit_price * quantity) AS revenue
-              FROM {fact_sales} GROUP BY product_id) AS sa
-        LEFT JOIN {dim_products} AS pr ON sa.product_id = pr.product_id
-        GROUP BY pr.product_id, pr.title, pr.brand
-        ORDER BY revenue DESC NULLS FIRST, product_id, title, brand""",
-    "vw_top_brand_selling_state": """
-        SELECT ub.brand, us.state, CAST(SUM(ub.revenue) AS DECIMAL(31,2)) AS revenue
-        FROM (SELECT sa.user_id, pr.brand, SUM(sa.revenue) AS revenue
-              FROM (SELECT user_id, product_id, SUM(unit_price * quantity) AS revenue
-                    FROM {fact_sales} GROUP BY user_id, product_id) AS sa
-              LEFT JOIN {dim_products} AS pr ON sa.product_id = pr.product_id
-              GROUP BY sa.user_id, pr.brand) AS ub
-        LEFT JOIN {dim_users} AS us ON ub.user_id = us.user_id
-        GROUP BY ub.brand, us.state
-        ORDER BY revenue DESC NULLS FIRST, brand, state""",
-    "vw_rating_sales": """
-        SELECT pr.product_id, pr.title, pr.brand, pr.rating,
-               CAST(SUM(sa.units) AS BIGINT) AS total_units_sold,
-               CAST(SUM(sa.revenue) AS DECIMAL(31,2)) AS revenue_total
-        FROM (SELECT product_id, SUM(quantity) AS units, SUM(unit_price * quantity) AS revenue
-              FROM {fact_sales} GROUP BY product_id) AS sa
-        LEFT JOIN {dim_products} AS pr ON sa.product_id = pr.product_id
-        GROUP BY pr.product_id, pr.title, pr.brand, pr.rating
-        ORDER BY total_units_sold DESC NULLS FIRST, product_id, title, brand, rating""",
-    "vw_top_selling_months": """
-        SELECT try_element_at({month_map}, ti.month) AS month,
-               CAST(SUM(sa.revenue) AS DECIMAL(31,2)) AS revenue
-        FROM (SELECT time_id, SUM(unit_price * quantity) AS revenue
-              FROM {fact_sales} GROUP BY time_id) AS sa
-        LEFT JOIN {dim_time} AS ti ON sa.time_id = ti.time_id
-        GROUP BY ti.month
-        ORDER BY revenue DESC NULLS FIRST, month""",
-}
-
-
 def number_rows(sorted_df: DataFrame, column: str) -> DataFrame:
     """Add 1-based positions to a globally sorted DataFrame without one-task windows.
 
@@ -249,9 +182,6 @@ def number_rows(sorted_df: DataFrame, column: str) -> DataFrame:
     partitions keep their order and content; positions are then numbered
     with per-partition counts and offsets.
     """
-    from shopstar.operators.star import with_row_ids
-    from shopstar.session import shared_dir
-
     shared_dir(sorted_df.sparkSession)
     return with_row_ids(sorted_df.checkpoint(eager=True), column, 0)
 
@@ -260,18 +190,18 @@ def ordered_reports(star: dict[str, DataFrame]) -> DataFrame:
     """Every report row with its 1-based place in the report's full order.
 
     Each report is range-partitioned on its sort order and sorted within
-    partitions, so the ordering is distributed; no limit is applied.
+    partitions, so the ordering is distributed; no limit is applied. The
+    reports are computed side by side.
     """
-    built = all_reports(star)
-    out = None
-    for _, name, measure, keys in REPORTS:
-        order = [F.col(measure).desc_nulls_first(), *[F.col(k).asc_nulls_first() for k in keys]]
-        df = built[name]
-        sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = number_rows(sorted_df, "position").select(
-            F.lit(name).alias("report"),
+
+    def numbered(report: Report) -> DataFrame:
+        order = [F.col(report.measure).desc_nulls_first(), *[F.col(k).asc_nulls_first() for k in report.attributes]]
+        rows = report.frame(star).repartitionByRange(*order).sortWithinPartitions(*order)
+        return number_rows(rows, "position").select(
+            F.lit(report.name).alias("report"),
             F.col("position").cast("int").alias("position"),
-            F.col(measure).cast(REVENUE_TYPE).alias("measure"),
+            F.col(report.measure).cast(REVENUE_TYPE).alias("measure"),
         )
-        out = numbered if out is None else out.unionByName(numbered)
-    return out
+
+    parts = run_concurrently(*(partial(numbered, report) for report in REPORTS))
+    return reduce(DataFrame.unionByName, parts)

@@ -1,53 +1,44 @@
-"""Joins that stay even when a few keys hold a large share of the rows.
-
-A shuffle join sends every row of a key to one task, so a buyer or product
-that holds a third of all cart lines would make one task do a third of the
-work. `split_hot_left_join` finds the most frequent keys of the large side
-(a partial-aggregated count, then a distributed top-n, so at most `hot_keys`
-rows), joins the rows of those keys against a broadcast of just their
-matches (at most `hot_keys` rows on the small side: a bound that holds by
-construction), and joins all other rows with an ordinary shuffle join.
-Adaptive execution still splits any remaining skew.
+"""Left joins that stay even when a few keys hold a large share of the rows.
+
+A shuffle join sends every row of a key to one task, so a buyer or product that
+holds a third of all cart lines would make one task do a third of the work.
+`spread_left_join` finds such keys in one pass over the key column, deals their
+rows out over several salts and repeats only their few matches, then joins once.
+The plan is the same at every size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# How many of the most frequent keys take the broadcast path.
-HOT_KEYS = 64
-
-# Below this estimated size of the large side even a key holding a third of
-# its rows is a modest task, and a plain join is used.
-SPLIT_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, taken without running a job."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
+SHARE = 0.01
+"""Part of all rows from which a key is spread; at most 1 / SHARE keys can reach it."""
+SALTS = 64
+"""Tasks that a spread key's rows are dealt out to."""
 
 
-def hot_keys(df: DataFrame, key: str, n: int = HOT_KEYS) -> DataFrame:
-    """The n most frequent non-null keys of `df` (at most n rows)."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(n).select(key)
+def frequent_keys(rows: DataFrame, key: str, share: float = SHARE) -> list:
+    """Non-null keys that at least `share` of the rows have."""
+    total = Observation()
+    counts = rows.select(key).observe(total, F.count(F.lit(1)).alias("rows")).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.where(F.col(key).isNotNull()).orderBy(F.desc("n"), key).limit(round(1 / share)).collect()
+    if not top:
+        return []
+    least = share * total.get["rows"]
+    return [r[key] for r in top if r.n >= least]
 
 
-def split_hot_left_join(
-    big: DataFrame, small: DataFrame, key: str, n: int = HOT_KEYS, min_bytes: int = SPLIT_MIN_BYTES
-) -> DataFrame:
-    """`big` left-joined to `small` on `key`, with hot keys split off.
+def spread_left_join(rows: DataFrame, matches: DataFrame, key: str, frequent: list | None = None) -> DataFrame:
+    """`rows` left-joined to `matches` on `key`, with frequent keys spread over SALTS tasks.
 
-    `small` must hold at most one row per key, as a dimension or a key set
-    does; the result then has exactly the rows of `big`. When `big` is
-    estimated below `min_bytes`, the plain left join is returned.
+    Rows without a key match nothing and are spread as well. `frequent` takes the
+    keys if they are known, which saves the pass that looks for them.
     """
-    if estimated_bytes(big) < min_bytes:
-        return big.join(small, key, "left")
-    hot = F.broadcast(hot_keys(big, key, n))
-    hot_small = small.join(hot, key, "left_semi")
-    hot_rows = big.join(hot, key, "left_semi").join(F.broadcast(hot_small), key, "left")
-    cold_rows = big.join(hot, key, "left_anti").join(small, key, "left")
-    return hot_rows.unionByName(cold_rows)
+    if frequent is None:
+        frequent = frequent_keys(rows, key)
+    is_frequent = F.col(key).isin(frequent) if frequent else F.lit(False)
+    salt = F.when(F.col(key).isNull() | is_frequent, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(is_frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = matches.withColumn("_salt", F.explode(salts))
+    return rows.withColumn("_salt", salt).join(salted, [key, "_salt"], "left").drop("_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.money import MONEY_TYPE, money_out_of_range, to_money
 from shopstar.functions.text import fits
 from shopstar.operators.quality import keep_first
-from shopstar.operators.skew import split_hot_left_join
+from shopstar.operators.skew import spread_left_join
 
 # Warehouse text widths, in characters with trailing spaces ignored.
 USER_TEXT_WIDTHS = [
@@ -32,8 +32,8 @@ USER_DIMENSION_COLUMNS = [
     ("country", "country"),
 ]
 
-# Reasons a cart line is quarantined, in the order they are checked.
-LINE_REASONS = ["no_lines", "unknown_user", "unknown_product", "null_quantity", "price_out_of_range"]
+LARGEST_INT = 2**31 - 1
+"""Ids, ages and quantities beyond it do not fit the warehouse."""
 
 
 def _first_violation(checks: list[tuple[str, str, Column]]) -> tuple[Column, Column]:
@@ -48,15 +48,20 @@ def _first_violation(checks: list[tuple[str, str, Column]]) -> tuple[Column, Col
     return name, reason
 
 
+def _int_out_of_range(column: str) -> Column:
+    return ~F.col(column).between(-LARGEST_INT - 1, LARGEST_INT)
+
+
 def _user_violation() -> tuple[Column, Column]:
-    return _first_violation(
-        [(out, "too_long", ~fits(src, w)) for out, src, w in USER_TEXT_WIDTHS]
-    )
+    checks = [(out, "too_long", ~fits(src, w)) for out, src, w in USER_TEXT_WIDTHS]
+    checks += [("user_id", "out_of_range", _int_out_of_range("id")), ("age", "out_of_range", _int_out_of_range("age"))]
+    return _first_violation(checks)
 
 
 def _product_violation() -> tuple[Column, Column]:
     checks = [(out, "too_long", ~fits(src, w)) for out, src, w in PRODUCT_TEXT_WIDTHS]
     checks.append(("price", "out_of_range", money_out_of_range("price")))
+    checks.append(("product_id", "out_of_range", _int_out_of_range("id")))
     return _first_violation(checks)
 
 
@@ -145,19 +150,20 @@ def time_rows(new_dates: DataFrame, start_after: Column | int) -> DataFrame:
     )
 
 
-def cart_sale_lines(clean_carts: DataFrame) -> DataFrame:
-    """Every line of every clean cart with the cart's buyer and date.
+def cart_sale_lines(clean_carts: DataFrame, *kept: str) -> DataFrame:
+    """Every line of every clean cart with the cart's buyer, date and `kept` columns.
 
     Empty carts give one row with null line fields.
     """
     return clean_carts.select(
+        *kept,
         F.col("_seq").alias("cart_seq"),
         F.col("id").alias("cart_id"),
         F.col("userId").alias("user_id"),
         F.col("transaction_date").alias("date"),
         F.posexplode_outer("products").alias("line_no", "line"),
     ).select(
-        "cart_seq", "cart_id", "user_id", "date",
+        *kept, "cart_seq", "cart_id", "user_id", "date",
         F.col("line_no").cast("int").alias("line_no"),
         F.col("line.id").alias("product_id"),
         F.col("line.price").alias("price"),
@@ -165,34 +171,50 @@ def cart_sale_lines(clean_carts: DataFrame) -> DataFrame:
     )
 
 
-def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str, frequent: list | None = None) -> DataFrame:
     """Add boolean `flag`: whether `df[key]` is among the distinct `keys[key]`.
 
-    The most frequent keys of `df` are joined on a bounded broadcast path,
-    so a buyer or product holding many lines never lands in one task.
+    Rows of a buyer or product that has many are spread over several tasks;
+    `frequent` names those if they are known.
     """
     marked = keys.select(F.col(key).cast("long").alias(key)).distinct().withColumn(flag, F.lit(True))
-    joined = split_hot_left_join(df, marked, key)
+    joined = spread_left_join(df, marked, key, frequent)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def tag_sale_lines(lines: DataFrame, user_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
-    """Add `reason`, the first quarantine reason of each line (null if accepted)."""
-    df = flag_membership(lines, user_keys, "user_id", "_known_user")
-    df = flag_membership(df, product_keys, "product_id", "_known_product")
+def known_buyers(user_keys: DataFrame, clean_users: DataFrame | None) -> DataFrame:
+    """(userId, _known_user, _clean_user): ids in the user dimension and ids of clean users, each once.
+
+    Without `clean_users`, users in the dimension count as clean.
+    """
+    yes, unknown = F.lit(True), F.lit(None).cast("boolean")
+    user_id = F.col("user_id").cast("long").alias("userId")
+    ids = user_keys.select(user_id, yes.alias("_known_user"), (yes if clean_users is None else unknown).alias("_clean_user"))
+    if clean_users is not None:
+        ids = ids.unionByName(clean_users.select(F.col("id").alias("userId"), unknown.alias("_known_user"), yes.alias("_clean_user")))
+    return ids.groupBy("userId").agg(F.max("_known_user").alias("_known_user"), F.max("_clean_user").alias("_clean_user"))
+
+
+def tag_sale_lines(lines: DataFrame, product_keys: DataFrame, frequent: list | None = None) -> DataFrame:
+    """Add `reason`, the first quarantine reason of each line (null if accepted).
+
+    `_known_user` of the lines tells whether the buyer is in the user dimension.
+    """
+    df = flag_membership(lines, product_keys, "product_id", "_known_product", frequent)
     reason = (
         F.when(F.col("line_no").isNull(), F.lit("no_lines"))
-        .when(~F.col("_known_user"), F.lit("unknown_user"))
+        .when(F.col("_known_user").isNull(), F.lit("unknown_user"))
         .when(~F.col("_known_product"), F.lit("unknown_product"))
         .when(F.col("quantity").isNull(), F.lit("null_quantity"))
+        .when(_int_out_of_range("quantity"), F.lit("quantity_out_of_range"))
         .when(money_out_of_range("price"), F.lit("price_out_of_range"))
     )
     return df.withColumn("reason", reason).drop("_known_user", "_known_product")
 
 
-def rejected_lines(tagged: DataFrame) -> DataFrame:
+def rejected_lines(tagged: DataFrame, *kept: str) -> DataFrame:
     return tagged.filter(F.col("reason").isNotNull()).select(
-        "cart_seq", "line_no", "cart_id", "user_id", "product_id", "reason"
+        *kept, "cart_seq", "line_no", "cart_id", "user_id", "product_id", "reason"
     )
 
 
@@ -207,8 +229,8 @@ def _order_key() -> Column:
     return F.col("cart_seq").cast("decimal(38,0)") * F.lit(2**31) + F.col("line_no")
 
 
-def keep_first_sales(accepted: DataFrame, grain: list[str]) -> DataFrame:
-    """First accepted line per grain, by cart `_seq` then line position.
+def keep_first_sales(accepted: DataFrame, grain: list[str], *kept: str) -> DataFrame:
+    """First accepted line per grain, by cart `_seq` then line position, with its `kept` columns.
 
     Later lines of a grain are discarded, not summed. Written as a hash
     aggregate with `min_by`, so a hot grain is combined before the shuffle.
@@ -216,6 +238,7 @@ def keep_first_sales(accepted: DataFrame, grain: list[str]) -> DataFrame:
     okey = _order_key()
     df = accepted.select(
         *grain,
+        *kept,
         okey.alias("_okey"),
         unit_price("price").alias("unit_price"),
         F.col("quantity"),
@@ -226,9 +249,11 @@ def keep_first_sales(accepted: DataFrame, grain: list[str]) -> DataFrame:
         F.min_by("unit_price", "_okey").alias("unit_price"),
         F.min_by("quantity", "_okey").alias("quantity"),
         F.min_by("price_defaulted", "_okey").alias("price_defaulted"),
+        *(F.min_by(c, "_okey").alias(c) for c in kept),
     )
     return first.select(
         *grain,
+        *kept,
         (F.col("_okey") / F.lit(2**31)).cast("long").alias("cart_seq"),
         (F.col("_okey") % F.lit(2**31)).cast("int").alias("line_no"),
         "unit_price",

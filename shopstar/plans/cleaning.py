@@ -144,30 +144,6 @@ def audit_rows(entity: str, removed: dict[str, int], extracted: int) -> list[tup
 AUDIT_SCHEMA = "entity string, step string, position int, removed bigint, remaining bigint"
 
 
-def audit_frame(tagged: DataFrame, entity: str) -> DataFrame:
-    """The audit of one entity computed from its tagged rows (one aggregate)."""
-    steps = STEPS[entity][1:]
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("extracted"),
-        *[F.count_if(F.col("_removed_at") == F.lit(s)).alias(s) for s in steps],
-    )
-    removed_total = F.lit(0)
-    cols = []
-    for position, step in enumerate(STEPS[entity]):
-        n = F.lit(0).cast("bigint") if position == 0 else F.col(step)
-        removed_total = removed_total + n
-        cols.append(
-            F.struct(
-                F.lit(entity).alias("entity"),
-                F.lit(step).alias("step"),
-                F.lit(position).alias("position"),
-                n.cast("bigint").alias("removed"),
-                (F.col("extracted") - removed_total).cast("bigint").alias("remaining"),
-            )
-        )
-    return counts.select(F.inline(F.array(*cols)))
-
-
 @dataclass
 class CleaningRun:
     """Where one cleaning run wrote its outputs, and its audit."""

@@ -1,53 +1,42 @@
 """Loading carts into the star one arrival day at a time, resumably.
 
-The arrival day (UTC calendar day of `_ingested_at`) is the unit of
-cleaning, loading and commit: a day is recorded in the `cart_batches` table
-only after its sales are committed, and a restart resumes with the first
-day not recorded. A backlog of pending days can be loaded in one pass of
-Spark jobs; this gives the same star as loading them one by one, because
-keep-first follows `_seq`, which follows arrival, and a stored sale always
-wins over a later one. Loading a day twice inserts nothing.
+The arrival day (UTC calendar day of `_ingested_at`) is the unit of commit. The
+whole backlog is cleaned and staged in one pass, with its sales and rejects
+in a folder for each day; days are then committed in order by moving their
+files, and each is recorded once its sales are in place. So a run that stops
+keeps every day it has recorded, and the next one goes on with the day after.
+
+Carts are numbered by arrival, and each record keeps its day's highest `_seq`.
+Only carts beyond the highest one recorded are read, so carts that arrive late
+on a recorded day are loaded as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstar.plans import cleaning
-from shopstar.plans.load import load_star
+from shopstar.plans.load import Batches, load_star
 from shopstar.plans.warehouse import Warehouse
-from shopstar.session import ensure_utc, run_concurrently
+from shopstar.session import ensure_utc
 
 BATCH_LOG = "cart_batches"
-BATCH_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("staging", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+BATCH_LOG_SCHEMA = "day date, highest_seq bigint"
 
 
-def arrival_day() -> F.Column:
+def arrival_day() -> Column:
     return F.to_date(F.col("_ingested_at"))
 
 
 def committed_days(warehouse: Warehouse) -> DataFrame:
+    """(day, highest_seq) of every committed batch."""
     if not warehouse.exists(BATCH_LOG):
         return warehouse.spark.createDataFrame([], BATCH_LOG_SCHEMA)
-    return warehouse.spark.read.schema(BATCH_LOG_SCHEMA).parquet(warehouse.table_path(BATCH_LOG))
-
-
-def pending_days(raw_carts: DataFrame, warehouse: Warehouse) -> list:
-    """Arrival days not yet committed, ascending.
-
-    One row per calendar day, so the list is bounded by the calendar.
-    """
-    days = raw_carts.select(arrival_day().alias("day")).distinct()
-    todo = days.join(committed_days(warehouse).select("day"), "day", "left_anti")
-    return [r[0] for r in todo.orderBy("day").collect()]
+    return warehouse.spark.read.schema(BATCH_LOG_SCHEMA).json(warehouse.table_path(BATCH_LOG))
 
 
 def load_carts_incrementally(
@@ -56,55 +45,32 @@ def load_carts_incrementally(
     raw_users: DataFrame,
     raw_products: DataFrame,
     raw_carts: DataFrame,
-    days_per_pass: int | None = None,
-    max_passes: int | None = None,
-) -> list:
-    """Load pending arrival days in ascending order; return the days committed.
-
-    Dimensions are loaded first, with the first pass (insert-only, so a
-    restart adds nothing).
-    Each pass takes up to `days_per_pass` pending days (all when None);
-    `max_passes` stops early, as an interrupted run would.
+    max_days: int | None = None,
+) -> list[dt.date]:
+    """Load the carts that have arrived since the last committed day; return the days committed.
+
+    Dimensions are loaded first (insert-only, so a restart adds nothing).
+    `max_days` leaves later days to the next run.
     """
     ensure_utc(spark)
-    dims_dir = warehouse.new_staging_dir()
-    clean_users = cleaning.clean_users(raw_users)
-    clean_products = cleaning.clean_products(raw_products)
-    run_concurrently(
-        lambda: clean_users.write.parquet(f"{dims_dir}/users"),
-        lambda: clean_products.write.parquet(f"{dims_dir}/products"),
+    highest = committed_days(warehouse).agg(F.max("highest_seq")).first()[0]
+    pending = raw_carts if highest is None else raw_carts.where(F.col("_seq") > highest)
+    # One row per calendar day.
+    days = pending.groupBy(arrival_day().alias("day")).agg(F.max("_seq").alias("highest_seq")).orderBy("day").collect()[:max_days]
+    last_of = {row.day: row.highest_seq for row in days}
+    if max_days is not None:
+        pending = pending.where(F.col("_seq") <= max(last_of.values(), default=0))
+
+    def record(day: dt.date) -> None:
+        line = json.dumps({"day": str(day), "highest_seq": last_of[day]})
+        warehouse.write_note(BATCH_LOG, f"{day}-{last_of[day]}.json", line)
+
+    load_star(
+        spark,
+        warehouse,
+        cleaning.clean_users(raw_users),
+        cleaning.clean_products(raw_products),
+        cleaning.clean_carts(pending, raw_products).withColumn("arrival_day", arrival_day()),
+        batches=Batches("arrival_day", list(last_of), record),
     )
-    clean_users = spark.read.schema(clean_users.schema).parquet(f"{dims_dir}/users")
-    clean_products = spark.read.schema(clean_products.schema).parquet(f"{dims_dir}/products")
-    days = pending_days(raw_carts, warehouse)
-    if not days:
-        no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts, None, False).schema)
-        load_star(spark, warehouse, clean_users, clean_products, no_carts, stage_inputs=False)
-        warehouse.discard_staged(dims_dir, ["users", "products"])
-        return []
-    size = days_per_pass or len(days)
-    done: list = []
-    for number, start in enumerate(range(0, len(days), size)):
-        if max_passes is not None and number >= max_passes:
-            break
-        chunk = days[start:start + size]
-        chunk_df = spark.createDataFrame([(d,) for d in chunk], "day date")
-        batch = raw_carts.join(F.broadcast(chunk_df), arrival_day() == chunk_df["day"], "left_semi")
-        # The first pass also loads the dimensions; a load commits them
-        # before its sales, so they are in place before any cart batch.
-        report = load_star(
-            spark,
-            warehouse,
-            clean_users,
-            clean_products,
-            cleaning.clean_carts(batch, raw_products),
-            stage_inputs=("carts",),
-            dimensions=number == 0,
-        )
-        log_rows = spark.createDataFrame([(d,) for d in chunk], "day date").select(
-            "day", F.lit(report.staging).alias("staging"), F.current_timestamp().alias("committed_at")
-        )
-        log_rows.coalesce(1).write.mode("append").parquet(warehouse.table_path(BATCH_LOG))
-        done += chunk
-    warehouse.discard_staged(dims_dir, ["users", "products"])
-    return done
+    return list(last_of)

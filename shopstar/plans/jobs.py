@@ -5,11 +5,14 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators import reports
+from shopstar.functions.money import to_money
+from shopstar.operators import reports, star
+from shopstar.operators.skew import spread_left_join
 from shopstar.plans import cleaning
 from shopstar.plans.load import LoadReport, load_star
 from shopstar.plans.warehouse import Warehouse
@@ -59,13 +62,12 @@ def end_to_end(
     published = warehouse.publish()
     log.info("published %s", ", ".join(name for name, _ in published))
     parts = []
-    for view, name, measure, _ in reports.REPORTS:
-        revenue_col = "revenue_total" if name in ("revenue_by_location", "rating_sales") else "revenue"
+    for report in reports.REPORTS:
         parts.append(
-            warehouse.view(view).agg(
-                F.lit(name).alias("report"),
+            warehouse.view(report.view).agg(
+                F.lit(report.name).alias("report"),
                 F.count(F.lit(1)).alias("rows"),
-                F.coalesce(F.sum(revenue_col), F.lit(0)).cast(REVENUE).alias("revenue"),
+                F.coalesce(F.sum(report.revenue), F.lit(0)).cast(REVENUE).alias("revenue"),
             )
         )
     summary = parts[0]
@@ -80,8 +82,6 @@ def report_reconciliation(spark: SparkSession, run: EndToEndRun) -> DataFrame:
     One row per check: check_name, expected, actual and passed. Every value
     is one aggregate, so only a handful of numbers reach the driver.
     """
-    from decimal import Decimal
-
     wh = run.warehouse
     fact = wh.read("fact_sales")
     revenue, units, sales = fact.agg(
@@ -90,10 +90,9 @@ def report_reconciliation(spark: SparkSession, run: EndToEndRun) -> DataFrame:
         F.count(F.lit(1)),
     ).first()
     rows: list[tuple[str, Decimal, Decimal]] = []
-    for view, name, _, _ in reports.REPORTS:
-        col = "revenue_total" if name in ("revenue_by_location", "rating_sales") else "revenue"
-        actual = wh.view(view).agg(F.coalesce(F.sum(col), F.lit(0)).cast(REVENUE)).first()[0]
-        rows.append((f"report_{name}", revenue, actual))
+    for report in reports.REPORTS:
+        actual = wh.view(report.view).agg(F.coalesce(F.sum(report.revenue), F.lit(0)).cast(REVENUE)).first()[0]
+        rows.append((f"report_{report.name}", revenue, actual))
     sold = wh.view("vw_rating_sales").agg(F.coalesce(F.sum("total_units_sold"), F.lit(0))).first()[0]
     rows.append(("units_rating_sales", Decimal(units), Decimal(sold)))
 
@@ -131,28 +130,30 @@ def _repeated_or_null(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def _dangling(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    missing = fact.select(key).join(dim.select(key).distinct(), key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+    """Sales whose key the dimension lacks; the fact is counted by key before the join."""
+    sales = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    missing = sales.join(dim.select(key).distinct(), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(name).alias("check_name"), "violations"
     )
 
 
 def star_integrity_check(warehouse: Warehouse) -> DataFrame:
     """Violations of the star's keys, grain and references, per check."""
-    star = warehouse.star()
-    fact = star["fact_sales"]
+    tables = warehouse.star()
+    fact = tables["fact_sales"]
     parts = [
-        _repeated_or_null(star["dim_users"], ["user_id"], "dim_users_key"),
-        _repeated_or_null(star["dim_products"], ["product_id"], "dim_products_key"),
-        _repeated_or_null(star["dim_time"], ["time_id"], "dim_time_key"),
-        _repeated_or_null(star["dim_time"].filter(F.col("date").isNotNull()), ["date"], "dim_time_date"),
+        _repeated_or_null(tables["dim_users"], ["user_id"], "dim_users_key"),
+        _repeated_or_null(tables["dim_products"], ["product_id"], "dim_products_key"),
+        _repeated_or_null(tables["dim_time"], ["time_id"], "dim_time_key"),
+        _repeated_or_null(tables["dim_time"].filter(F.col("date").isNotNull()), ["date"], "dim_time_date"),
         _repeated_or_null(fact, ["sale_id"], "fact_sale_id"),
         _repeated_or_null(fact.filter(
             F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("time_id").isNotNull()
         ), ["user_id", "product_id", "time_id"], "fact_grain"),
-        _dangling(fact, star["dim_users"], "user_id", "fact_user"),
-        _dangling(fact, star["dim_products"], "product_id", "fact_product"),
-        _dangling(fact, star["dim_time"], "time_id", "fact_time"),
+        _dangling(fact, tables["dim_users"], "user_id", "fact_user"),
+        _dangling(fact, tables["dim_products"], "product_id", "fact_product"),
+        _dangling(fact, tables["dim_time"], "time_id", "fact_time"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -219,3 +220,32 @@ def quarantine_summary(warehouse: Warehouse) -> DataFrame:
         )
     )
     return lines.unionByName(dims).select("kind", "reason", F.col("rows").cast("bigint").alias("rows"))
+
+
+# What can become of a cart line, from the first rule that may remove it.
+LINE_OUTCOMES = [
+    "minimum_quantity", "required", "ranges", "transaction_date", "unknown_user", "unknown_product",
+    "null_quantity", "price_out_of_range", "repeat_sale", "sold",
+]
+
+
+def revenue_waterfall(raw_carts: DataFrame, raw_products: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Lines and order value of all raw carts, by the rule that removed them or as sold.
+
+    `warehouse` holds the star loaded from these carts. A line's value is its
+    price in cents x quantity, 0 where either is missing or does not fit.
+    """
+    columns = ["_seq", "id", "userId", "products", "transaction_date", "_removed_at"]
+    buyers = star.known_buyers(warehouse.read("dim_users").select("user_id"), None)
+    carts = spread_left_join(cleaning.tag_carts(raw_carts, raw_products).select(*columns), buyers, "userId")
+    lines = star.cart_sale_lines(carts, "_known_user", "_removed_at").where("line_no is not null")
+    tagged = star.tag_sale_lines(lines, warehouse.read("dim_products").select("product_id"))
+    value = F.coalesce(to_money("price") * F.col("quantity"), F.lit(0))
+    outcome = F.coalesce("_removed_at", "reason", F.lit("accepted")).alias("outcome")
+    found = tagged.groupBy(outcome).agg(F.count(F.lit(1)).alias("lines"), F.sum(value).cast("decimal(38,2)").alias("value"))
+    found = {r.outcome: (r.lines, r.value) for r in found.collect()}  # one row per outcome
+    offered = found.pop("accepted", (0, 0))
+    sold = warehouse.read("fact_sales").agg(F.count(F.lit(1)), F.coalesce(F.sum(reports.amount()), F.lit(0))).first()
+    found |= {"sold": tuple(sold), "repeat_sale": (offered[0] - sold[0], offered[1] - sold[1])}
+    rows = [(name, found.get(name, (0, 0))[0], Decimal(found.get(name, (0, 0))[1])) for name in dict.fromkeys([*LINE_OUTCOMES, *found])]
+    return warehouse.spark.createDataFrame(rows, "outcome string, lines bigint, value decimal(38,2)")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopstar.operators.reports import REPORTS
 from shopstar.schemas import REJECTED_DIMENSION_ROWS, REJECTED_LINES, STAR_SCHEMAS
 from shopstar.session import new_run_dir
 
@@ -86,20 +87,22 @@ class Warehouse:
 
         The staged files already have the table's columns; moving them is a
         metadata operation, so committing costs no second write of the data.
-        Part file names carry their write job's unique id, so they never
-        collide with stored files. Returns the number of files moved.
+        Part file names carry their write job's unique id and the partition they
+        come from, so they never collide with stored files. Returns the number of files moved.
         """
         fs, src = _fs(self.spark, staged_path)
         _, dst = _fs(self.spark, self.table_path(name))
         if not fs.exists(src):
             return 0
         fs.mkdirs(dst)
+        # A job names its files alike in every partition folder.
+        prefix = f"{src.getName().replace('=', '-')}-" if "=" in src.getName() else ""
         moved = 0
         for status in fs.listStatus(src):
             file_name = status.getPath().getName()
             if file_name.startswith("_") or file_name.startswith("."):
                 continue
-            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, file_name)
+            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, prefix + file_name)
             if not fs.rename(status.getPath(), target):
                 raise RuntimeError(f"could not move {status.getPath()} into {dst}")
             moved += 1
@@ -109,7 +112,7 @@ class Warehouse:
         """Append the batch rows whose key the table lacks; return how many.
 
         Within the batch the row with the lowest `order` wins per key (the
-        batch's order column must be unique); stored rows never change, so
+        batch's order column must be unique), or any one without `order`; stored rows never change, so
         running the same insert twice adds nothing. Rows with a null key
         part cannot be keyed and are never appended. The delta is staged and
         then committed by moving its files into the table.
@@ -118,8 +121,7 @@ class Warehouse:
 
         for k in keys:
             batch = batch.filter(F.col(k).isNotNull())
-        if order is not None:
-            batch = keep_first(batch, keys, order)
+        batch = batch.dropDuplicates(keys) if order is None else keep_first(batch, keys, order)
         delta = batch.join(self.read(name).select(*keys), keys, "left_anti")
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
@@ -145,6 +147,13 @@ class Warehouse:
             if fs.exists(target):
                 fs.delete(target, True)
 
+    def write_note(self, folder: str, name: str, text: str) -> None:
+        """Write a small text file under the warehouse, for records that need no Spark job."""
+        fs, path = _fs(self.spark, f"{self.path}/{folder}/{name}")
+        stream = fs.create(path, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
     def new_staging_dir(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
 
@@ -190,8 +199,6 @@ class Warehouse:
 
         Returns (name, kind) for the nine objects. Errors propagate.
         """
-        from shopstar.operators.reports import MONTH_MAP_SQL, REPORT_VIEWS
-
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         objects = []
@@ -206,18 +213,18 @@ class Warehouse:
             )
             spark.catalog.refreshTable(f"{self.database}.{name}")
             objects.append((name, "table"))
-        for view, sql in REPORT_VIEWS.items():
-            body = sql.format(
-                fact_sales=self.qualified("fact_sales"),
-                dim_users=self.qualified("dim_users"),
-                dim_products=self.qualified("dim_products"),
-                dim_time=self.qualified("dim_time"),
-                month_map=MONTH_MAP_SQL,
-            )
-            spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {body}")
-            objects.append((view, "view"))
+        tables = {name: self.qualified(name) for name in STAR_TABLES}
+        for report in REPORTS:
+            spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(report.view)} AS {report.sql(tables)}")
+            objects.append((report.view, "view"))
         return objects
 
     def view(self, name: str) -> DataFrame:
-        """All rows of a published view; an unknown name raises."""
+        """All rows of a report view; an unknown name raises.
+
+        Views live in the session's catalog. A session that has none of this
+        warehouse's publishes them first, from the stored tables as they are.
+        """
+        if not self.spark.catalog.databaseExists(self.database):
+            self.publish()
         return self.spark.table(f"{self.database}.{name}")

@@ -15,8 +15,9 @@ from shopstar.functions.dates import calendar_parts as date_parts
 from shopstar.functions.dates import parse_free_form_date
 from shopstar.functions.money import to_money
 from shopstar.operators import carts as cart_ops
-from shopstar.operators import cleanse, quality, reports
+from shopstar.operators import cleanse, customers, quality, reports
 from shopstar.operators import star as star_ops
+from shopstar.operators.skew import spread_left_join
 from shopstar.plans import cleaning, jobs
 from shopstar.plans.incremental import load_carts_incrementally
 from shopstar.plans.load import StarLoadViolation, fact_with_dates, load_star
@@ -47,9 +48,11 @@ def _fingerprint(spark: SparkSession, folder: str) -> tuple:
         if not fs.exists(path):
             marks.append((name, None))
             continue
-        for status in fs.listStatus(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
             marks.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(marks)
+    return tuple(sorted(marks, key=str))
 
 
 # Stars loaded in this session, by input folder, options and input files.
@@ -264,7 +267,7 @@ def carts_with_users(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("userId"), F.col("id").alias("user_id"), F.col("_seq").alias("user_seq"),
         "city", "state", "country",
     )
-    return carts.join(users, "userId", "left").select(
+    return spread_left_join(carts, users, "userId").select(
         "cart_seq", "cart_id", "user_id", "user_seq", "city", "state", "country"
     )
 
@@ -387,7 +390,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 # Reports
 
 
-_VIEW_OF = {name: view for view, name, _, _ in reports.REPORTS}
+_VIEW_OF = {report.name: report.view for report in reports.REPORTS}
 
 
 def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -452,7 +455,8 @@ def view_scan(spark: SparkSession, folder: str) -> DataFrame:
 # Whole jobs, audits and checks
 
 
-def _end_to_end(spark: SparkSession, folder: str):
+def run_end_to_end(spark: SparkSession, folder: str) -> jobs.EndToEndRun:
+    """Clean, load and publish the collections of a folder into a new warehouse."""
     ensure_utc(spark)
     return jobs.end_to_end(
         spark, raw_users(spark, folder), raw_products(spark, folder), raw_carts(spark, folder), Warehouse.fresh(spark)
@@ -460,7 +464,7 @@ def _end_to_end(spark: SparkSession, folder: str):
 
 
 def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    return _end_to_end(spark, folder).summary
+    return run_end_to_end(spark, folder).summary
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,7 +477,7 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.report_reconciliation(spark, _end_to_end(spark, folder))
+    return jobs.report_reconciliation(spark, run_end_to_end(spark, folder))
 
 
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,7 +533,7 @@ def _streamed_star(spark: SparkSession, folder: str) -> Warehouse:
     no_carts = spark.createDataFrame([], cleaning.clean_carts(raw_carts(spark, folder), None, False).schema)
     load_star(spark, wh, users, products, no_carts, stage_inputs=False)
     query = cart_stream.start_cart_load(
-        spark, wh, collection_path(folder, "raw_carts"), raw_products(spark, folder), users, products,
+        spark, wh, collection_path(folder, "raw_carts"), raw_products(spark, folder),
         checkpoint=f"{wh.path}/_checkpoints/cart_load",
     )
     query.awaitTermination()
@@ -551,3 +555,52 @@ def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = loaded_star(spark, folder)
     return jobs.quarantine_summary(wh)
+
+
+# --------------------------------------------------------------------------
+# Customers and assortment
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.linked_accounts(raw_users(spark, folder))
+
+
+def repeat_buyer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = loaded_star(spark, folder)
+    return customers.repeat_buyer_rate(wh.read("fact_sales"), wh.read("dim_time"))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = loaded_star(spark, folder)
+    return customers.buyer_retention(wh.read("fact_sales"), wh.read("dim_time"))
+
+
+def top_brands_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = loaded_star(spark, folder)
+    return customers.top_brands_per_month(wh.read("fact_sales"), wh.read("dim_products"), wh.read("dim_time"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products over the lines that the star accepts, repeat sales included."""
+    wh, _ = loaded_star(spark, folder)
+    buyers = star_ops.known_buyers(wh.read("dim_users").select("user_id"), None)
+    carts = spread_left_join(_clean_carts(spark, folder), buyers, "userId")
+    tagged = star_ops.tag_sale_lines(star_ops.cart_sale_lines(carts, "_known_user"), wh.read("dim_products").select("product_id"))
+    return customers.products_bought_together(tagged.where("reason is null"))
+
+
+def reopen_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and publish a star, then read its reports as a later run does that only has the warehouse's path."""
+    wh, _ = loaded_star(spark, folder)
+    wh.publish()
+    later = Warehouse(spark.newSession(), wh.path, database=f"{wh.database}_later")
+    rows = [
+        (report.view, *later.view(report.view).agg(F.count(F.lit(1)), F.coalesce(F.sum(report.revenue), F.lit(0)).cast("decimal(31,2)")).first())
+        for report in reports.REPORTS
+    ]
+    return spark.createDataFrame(rows, "view_name string, rows bigint, revenue decimal(31,2)")
+
+
+def revenue_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = loaded_star(spark, folder)
+    return jobs.revenue_waterfall(raw_carts(spark, folder), raw_products(spark, folder), wh)

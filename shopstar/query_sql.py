@@ -17,7 +17,7 @@ from __future__ import annotations
 _WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NAME = r"(?:[A-Za-z\x{c0}-\x{ff}]|" + _WS + r")+"
 _EMAIL = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
-_ISO = r"([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_ISO = r"([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?(?:Z|[+-](?:0[0-9]|1[0-8])(?::?[0-5][0-9])?)?"
 
 
 def _strip(x: str) -> str:
@@ -393,3 +393,40 @@ QUARANTINE_SUMMARY_SQL = _with(
     + _CONFORM_SELECT
     + ") GROUP BY entity, reason, column_name"
 )
+
+TOP_BRANDS_PER_MONTH_SQL = _with(
+    "SELECT year, month, brand, revenue, CAST(rank() OVER (PARTITION BY year, month ORDER BY revenue DESC) AS INTEGER) AS rank FROM ("
+    "SELECT t.year, t.month, p.brand, CAST(sum(f.unit_price * f.quantity) AS DECIMAL(31,2)) AS revenue "
+    "FROM fact_sales f JOIN dim_time t USING (time_id) LEFT JOIN dim_products p ON f.product_id = p.product_id GROUP BY ALL)"
+)
+REPEAT_BUYER_RATE_SQL = _with(
+    "SELECT year, month, count(*) AS buyers, count(*) FILTER (days > 1) AS repeat_buyers, "
+    "count(*) FILTER (days > 1) / count(*) AS repeat_rate FROM ("
+    "SELECT t.year, t.month, f.user_id, count(DISTINCT f.time_id) AS days "
+    "FROM fact_sales f JOIN dim_time t USING (time_id) GROUP BY ALL) GROUP BY ALL"
+)
+BUYER_RETENTION_SQL = _with(
+    "SELECT cohort, CAST(date_diff('month', cohort, active) AS INTEGER) AS months_later, any_value(size) AS cohort_buyers, "
+    "count(*) AS active_buyers, count(*) / any_value(size) AS retention FROM ("
+    "SELECT *, count(DISTINCT user_id) OVER (PARTITION BY cohort) AS size FROM ("
+    "SELECT user_id, active, min(active) OVER (PARTITION BY user_id) AS cohort FROM ("
+    "SELECT DISTINCT user_id, CAST(date_trunc('month', t.date) AS DATE) AS active "
+    "FROM fact_sales f JOIN dim_time t USING (time_id)))) GROUP BY cohort, active"
+)
+_BASKETS = (
+    "(SELECT *, count(*) OVER (PARTITION BY product_id) AS held FROM ("
+    "SELECT DISTINCT cart_seq, CAST(product_id AS INTEGER) AS product_id FROM tagged_lines WHERE reason IS NULL))"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(
+    "SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS carts, any_value(a.held) AS carts_a, "
+    f"any_value(b.held) AS carts_b, count(*) * (SELECT count(DISTINCT cart_seq) FROM {_BASKETS}) / (any_value(a.held) * any_value(b.held)) AS lift "
+    f"FROM {_BASKETS} a JOIN {_BASKETS} b ON a.cart_seq = b.cart_seq AND a.product_id < b.product_id GROUP BY a.product_id, b.product_id"
+)
+LINKED_ACCOUNTS_SQL = (
+    "WITH RECURSIVE keys AS (SELECT _seq, f, v FROM ("
+    + " UNION ALL ".join(f"SELECT _seq, '{c}' AS f, lower({_strip(c)}) AS v FROM raw_users" for c in ["email", "username", "cpf", "cnpj"])
+    + ") WHERE v <> ''), links AS (SELECT DISTINCT a._seq AS a, b._seq AS b FROM keys a JOIN keys b ON a.f = b.f AND a.v = b.v), "
+    "reach AS (SELECT _seq AS a, _seq AS b FROM raw_users UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a), "
+    "customers AS (SELECT a AS _seq, min(b) AS customer, count(*) AS deliveries FROM reach GROUP BY a) "
+    "SELECT u._seq, u.id, c.customer, c.deliveries FROM raw_users u JOIN customers c ON u._seq = c._seq"
+)

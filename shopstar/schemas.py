@@ -100,8 +100,8 @@ DIM_PRODUCTS = T.StructType(
 DIM_TIME = T.StructType(_fields("time_id int, date date, year int, month int, day int"))
 FACT_SALES = T.StructType(
     _fields(
-        "sale_id long, user_id int, product_id int, unit_price money, quantity int,"
-        "time_id int"
+        "sale_id long, user_id int, product_id int, time_id int, unit_price money,"
+        "quantity int"
     )
 )
 
@@ -112,14 +112,6 @@ STAR_SCHEMAS = {
     "fact_sales": FACT_SALES,
 }
 
-# Keys of the star tables, used for insert-if-absent.
-STAR_KEYS = {
-    "dim_users": ["user_id"],
-    "dim_products": ["product_id"],
-    "dim_time": ["date"],
-    "fact_sales": ["user_id", "product_id", "time_id"],
-}
-
 # Quarantined cart lines: keys and reasons only, with the load that
 # quarantined them (its staging folder name).
 REJECTED_LINES = T.StructType(
@@ -133,5 +125,3 @@ REJECTED_LINES = T.StructType(
 REJECTED_DIMENSION_ROWS = T.StructType(
     _fields("entity string, source_seq long, id long, column_name string, reason string, load_id string")
 )
-
-FACT_OUT_COLUMNS = ["user_id", "product_id", "date", "unit_price", "quantity"]

@@ -55,7 +55,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; name a folder every executor can reach"
             )
         path = tempfile.mkdtemp(prefix="shopstar-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

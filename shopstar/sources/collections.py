@@ -34,10 +34,13 @@ def read_collection(
 ) -> DataFrame:
     """Read a landed collection under its declared schema.
 
-    A collection that is absent yields an empty DataFrame with the schema.
+    Exports land without the prefix `raw_`, so `raw_users` may also be stored as
+    `users`. A collection that is absent yields an empty DataFrame with the schema.
     """
     schema = schema or RAW_SCHEMAS[name]
     path = collection_path(folder, name)
+    if not _exists(spark, path):
+        path = collection_path(folder, name.removeprefix("raw_"))
     if not _exists(spark, path):
         log.warning("collection %s not found at %s; returning an empty table", name, path)
         return spark.createDataFrame([], schema)
@@ -47,12 +50,13 @@ def read_collection(
 def collection_scan(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Full scan of a named collection, warning when it holds no documents.
+    """Full scan of a named collection with every stored field, warning when it holds no documents.
 
-    The emptiness probe reads at most one row, so it costs one small job and
+    Without documents the declared schema is given. The emptiness probe reads at most one row, so it costs one small job and
     never a full count.
     """
-    df = read_collection(spark, folder, name, schema)
+    path = collection_path(folder, name)
+    df = spark.read.parquet(path) if _exists(spark, path) else read_collection(spark, folder, name, schema)
     if df.isEmpty():
         log.warning("collection %s is empty", name)
     return df

@@ -27,7 +27,8 @@ CHECKED = [
     "dim_products", "dim_time", "load_star", "rejected_sales_lines", "referential_check",
     "revenue_by_location", "revenue_by_product", "revenue_by_brand_state", "rating_sales",
     "revenue_by_month", "best_brand_per_state", "top_selling_products", "star_join", "cleaning_audit",
-    "quarantine_summary",
+    "quarantine_summary", "top_brands_per_month", "repeat_buyer_rate", "buyer_retention",
+    "products_bought_together", "linked_accounts",
 ]
 
 FUNCTIONS = {"load_star": q.load_star_query}

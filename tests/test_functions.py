@@ -67,6 +67,9 @@ def test_email_pattern(spark, raw, ok):
         ("31/02/2024", None),
         ("202403", None),
         ("2024-03-05 junk", None),
+        ("2024-03-05T99:99", None),
+        ("2024-03-05 24:00", None),
+        ("2024-03-05 10:60:00", None),
         ("soon", None),
         (None, None),
     ],
@@ -87,7 +90,12 @@ def test_birth_date(spark, raw, expected):
 @pytest.mark.parametrize(
     "raw, expected",
     [("Tuesday, March 5th, 2024", dt.date(2024, 3, 5)), ("5 march 2024", dt.date(2024, 3, 5)),
-     ("05.03.2024", dt.date(2024, 3, 5)), ("2024-03-05", dt.date(2024, 3, 5)), ("nonsense", None)],
+     ("05.03.2024", dt.date(2024, 3, 5)), ("2024-03-05", dt.date(2024, 3, 5)), ("nonsense", None),
+     ("05-Mar-2024", dt.date(2024, 3, 5)), ("March 5, 2024 10:30", dt.date(2024, 3, 5)),
+     ("Tue Mar 5 10:00:00 2024", dt.date(2024, 3, 5)), ("5 Sept 2024", dt.date(2024, 9, 5)),
+     ("5/3/24", dt.date(2024, 3, 5)), ("5/3/2024", dt.date(2024, 3, 5)), ("3/25/24", dt.date(2024, 3, 25)),
+     ("5 Mar 2024 at 10:30 pm", dt.date(2024, 3, 5)), ("2024-03-05 (Tuesday)", dt.date(2024, 3, 5)),
+     ("2024-03-05T99:99", None)],
 )
 def test_free_form_dates(spark, raw, expected):
     assert one(spark, dates.parse_free_form_date, raw) == expected

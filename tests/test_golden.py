@@ -76,8 +76,8 @@ def test_views_match_reports(spark, loaded):
     wh, _ = loaded
     wh.publish()
     built = reports.all_reports(wh.star())
-    for view, name, _, _ in reports.REPORTS:
-        assert rows(wh.view(view)) == rows(built[name]), name
+    for report in reports.REPORTS:
+        assert rows(wh.view(report.view)) == rows(built[report.name]), report.name
 
 
 def test_ordered_reports_positions(spark, loaded):

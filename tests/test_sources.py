@@ -7,9 +7,11 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from shopstar.schemas import CART_DOCUMENT, PRODUCT_DOCUMENT, RAW_PRODUCTS
-from shopstar.sources.collections import collection_scan
-from shopstar.sources.json_files import ingest_directory, json_array_scan
+from shopstar.sources.collections import collection_scan, raw_carts, raw_users
+from shopstar.sources.json_files import current_landing, field_counts, ingest_directory, json_array_scan
 
 CARTS = [
     {"id": 1, "userId": 7, "products": [{"id": 10, "price": 2.5, "quantity": 2}, {"id": 11, "price": None, "quantity": 1}],
@@ -38,9 +40,8 @@ def test_json_array_scan_keeps_nesting_and_dates_as_text(spark):
     assert rows[1].products == [] and rows[1].userId is None
 
 
-def test_ingest_directory_lands_replaces_and_types_empty_files(spark):
-    source = tempfile.mkdtemp(prefix="exports-")
-    landing = tempfile.mkdtemp(prefix="landing-")
+def test_landing_replaces_and_types_exports(spark):
+    source, landing = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="landing-")
     _write(source, "users.json", USERS)
     _write(source, "products.json", [])
     _write(source, "carts.json", CARTS)
@@ -48,14 +49,48 @@ def test_ingest_directory_lands_replaces_and_types_empty_files(spark):
     assert got == {"users": 2, "products": 0, "carts": 2}
     products = spark.table("ingest_test.products")
     assert products.count() == 0
-    assert [f.name for f in products.schema.fields] == [f.name for f in PRODUCT_DOCUMENT.fields] + ["_seq"]
-    carts = spark.table("ingest_test.carts").orderBy("_seq").collect()
-    assert [c.id for c in carts] == [1, 2]
-    # A second export replaces the landed contents.
+    assert [f.name for f in products.schema.fields] == [f.name for f in PRODUCT_DOCUMENT.fields] + ["_seq", "_ingested_at"]
+    first = current_landing(spark, landing)
+    assert [c.id for c in raw_carts(spark, first).orderBy("_seq").collect()] == [1, 2]
+    # A second export replaces the landed contents, by path and by name.
     _write(source, "users.json", USERS[:1])
     ingest_directory(spark, source, landing, database="ingest_test")
+    assert current_landing(spark, landing) != first
     assert [r.id for r in spark.table("ingest_test.users").collect()] == [1]
-    assert spark.table("ingest_test.carts").count() == 2
+    assert [r.id for r in raw_users(spark, current_landing(spark, landing)).collect()] == [1]
+
+
+def test_undeclared_names_and_fields_are_landed(spark):
+    source, landing = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="landing-")
+    _write(source, "users.json", [{**USERS[0], "tier": "gold"}, USERS[1]])
+    _write(source, "returns.json", [{"cart": 1, "lines": [{"id": 10}]}, {"cart": 2, "why": "broken"}])
+    ingest_directory(spark, source, landing)
+    counts = {(r.dataset, r.field): (r.documents, r.filled) for r in field_counts(spark, current_landing(spark, landing)).collect()}
+    assert counts["users", "tier"] == (2, 1) and counts["returns", "lines"] == (2, 1) and counts["returns", "cart"] == (2, 2)
+    assert ("users", "phone") not in counts and ("users", "_seq") not in counts
+    assert "tier" in collection_scan(spark, current_landing(spark, landing), "users").columns
+
+
+def test_several_files_keep_their_order(spark):
+    source, landing = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="landing-")
+    os.mkdir(os.path.join(source, "users.json"))
+    for i in range(12):
+        _write(source, f"users.json/part {i:02d}.json", [{"id": 10 * i + k} for k in range(3 * (i % 3))])
+    ingest_directory(spark, source, landing)
+    ids = [r.id for r in raw_users(spark, current_landing(spark, landing)).orderBy("_seq").collect()]
+    assert ids == sorted(ids) and len(ids) == 36
+
+
+def test_a_damaged_file_stops_the_landing(spark):
+    source, landing = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="landing-")
+    _write(source, "users.json", USERS)
+    ingest_directory(spark, source, landing)
+    kept = current_landing(spark, landing)
+    with open(os.path.join(source, "carts.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(CARTS)[:-40])  # cut off on purpose
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        ingest_directory(spark, source, landing)
+    assert current_landing(spark, landing) == kept
 
 
 def test_collection_scan_of_a_missing_collection_is_typed_and_empty(spark):
