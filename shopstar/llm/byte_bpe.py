@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstar.llm.rows import map_rows
-from shopstar.llm.word_chunks import distinct_words, join_back, unpack_codes, write_chunks
+from shopstar.llm.word_chunks import Chunk, chunk_words, join_back, open_chunk, pack, pack_words, split_words, unpack
+from shopstar.llm.words import hashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The split pattern of the rank files."""
 
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 DECODED = pa.schema([*ENCODED, ("decoded", pa.binary())])
-WORD_IDS = pa.schema([("chunk", pa.int64()), ("code", pa.int64()), ("ids", pa.binary())])
+PACKETS = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("packet", pa.binary())])
+KNOWN_WORDS = 1_000_000
+"""Words whose ids a task remembers at a time."""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,36 +46,64 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.
     return flat[np.repeat(starts[picks] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
 
 
+def deal(words: list[bytes], parts: int) -> np.ndarray:
+    """The part, from 0 to parts - 1, that each word belongs to in every chunk."""
+    return (hashes(words) % np.uint64(parts)).astype(np.int64)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and token ids of each document's whole text, without special tokens.
 
     Null and empty texts have no ids. Each row gives one row, repeated ones too;
     columns other than doc_id and text are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    chunks = write_chunks(docs, regex.compile(PATTERN).findall, "bpe-words")
 
-    def encode_words(rows: Iterator[tuple]) -> Iterator[tuple]:
+    A chunk's distinct words travel in packets, one for each part of all words,
+    so that a word meets its copies from other chunks in one task.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(ranks)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both uses below read the same shuffled chunks.
+    chunks = chunk_words(docs, regex.compile(PATTERN).findall).repartition("chunk")
+
+    def send(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, content in rows:
+            words = open_chunk(content).words
+            part = deal(words, parts)
+            order = np.argsort(part, kind="stable").tolist()
+            bounds = np.cumsum(np.bincount(part, minlength=parts)).tolist()
+            for at, (start, end) in enumerate(zip([0, *bounds], bounds)):
+                if end > start:
+                    yield number, at, pack(pack_words([words[i] for i in order[start:end]]))
+
+    def encode_packets(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        for word, places in groupby(rows, key=lambda row: row[0]):
-            ids = np.array(encoding.encode_ordinary(word), np.uint16 if len(shared.value) <= 1 << 16 else np.uint32).tobytes()
-            for _, chunk, code in places:
-                yield chunk, code, ids
-
-    width = 2 if len(ranks) <= 1 << 16 else 4
-
-    def assemble(chunk: pa.Table, words: pa.Table) -> pa.Table:
-        found = words["ids"].combine_chunks()
-        found = found.chunk(0) if isinstance(found, pa.ChunkedArray) else found
-        sizes = np.array(found.to_pylist() and [len(x) // width for x in found.to_pylist()], np.int64)
-        flat = np.frombuffer(b"".join(found.to_pylist()), np.uint16 if width == 2 else np.uint32)
-        ids, bounds = gather(flat, np.cumsum(sizes) - sizes, sizes, unpack_codes(chunk["codes"][0].as_py()))
-        ends = bounds[np.append(0, np.cumsum(chunk["lengths"][0].as_py()))]
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-        return pa.Table.from_arrays([pa.array(chunk["doc_ids"][0].as_py(), pa.int64()), lists], schema=ENCODED)
-
-    by_word = distinct_words(chunks).select("word", "chunk", "code").repartition("word").sortWithinPartitions("word")
-    return join_back(chunks, map_rows(by_word, encode_words, WORD_IDS, batch_rows=20_000), assemble, ENCODED)
+        known: dict[bytes, list[int]] = {}
+        for number, part, packet in rows:
+            found = []
+            for word in split_words(*unpack(packet, [np.uint32, bytes])):
+                ids = known.get(word)
+                if ids is None:
+                    if len(known) == KNOWN_WORDS:
+                        known.clear()
+                    ids = known[word] = encoding.encode_ordinary(word.decode())
+                found.append(ids)
+            sizes = np.fromiter(map(len, found), np.uint32, len(found))
+            yield number, part, pack([sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+
+    def assemble(chunk: Chunk, packets: pa.Table) -> pa.Table:
+        opened = [tuple(unpack(p, [np.uint32, np.uint32])) for p in packets["packet"].to_pylist()]
+        sizes, flat = (np.concatenate([np.empty(0, np.uint32), *(x[i] for x in opened)]) for i in (0, 1))
+        place = np.empty(len(chunk.words), np.int64)
+        place[np.argsort(deal(chunk.words, parts), kind="stable")] = np.arange(len(chunk.words))
+        sizes = sizes.astype(np.int64)
+        ids, bounds = gather(flat.astype(np.int32), np.cumsum(sizes) - sizes, sizes, place[chunk.codes])
+        ends = bounds[np.append(0, np.cumsum(chunk.lengths, dtype=np.int64))]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        return pa.Table.from_arrays([pa.array(chunk.doc_ids), lists], schema=ENCODED)
+
+    sent = map_rows(chunks, send, PACKETS, batch_rows=16).repartition("part")
+    return join_back(chunks, map_rows(sent, encode_packets, PACKETS, batch_rows=16), "part", assemble, ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -1,14 +1,14 @@
 """Corpora as chunks of word numbers, so that work on distinct words is done once.
 
 A chunk holds some documents as numbers of its own distinct words. Only those
-distinct words are exploded and shuffled, about a tenth of all words; what is
-found out about them is joined back to the chunk, where the documents are put
-together again by position.
+distinct words, about an eighth of all, are shuffled; what is found out about them
+is joined back to the chunk, where the documents are put together by position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,103 +18,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstar.llm.rows import map_rows, texts
-from shopstar.session import new_run_dir
 
 CHUNK_WORDS = 4_000_000
 """Words per chunk, unless one document has more."""
 
-CHUNKS = pa.schema(
-    [
-        ("chunk", pa.int64()),
-        ("doc_ids", pa.list_(pa.int64())),
-        ("lengths", pa.list_(pa.int64())),
-        ("codes", pa.binary()),
-        ("words", pa.binary()),
-    ]
-)
-WORDS = pa.schema([("chunk", pa.int64()), ("code", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
+CHUNKS = pa.schema([("chunk", pa.int64()), ("content", pa.binary())])
+WORDS = pa.schema([("chunk", pa.int64()), ("code", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
 
 
-def write_chunks(docs: DataFrame, split: Callable[[str], list[str]], purpose: str) -> DataFrame:
-    """Split every text into words and store the corpus as CHUNKS in the shared folder.
+class Chunk(NamedTuple):
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    """Words of each document."""
+    codes: np.ndarray
+    """Word number at each position of the documents, one after another. The most frequent words have the lowest."""
+    words: list[bytes]
 
-    The written table fixes which word has which number, so that a task that is
-    run again after a lost executor finds the same ones.
+
+def pack(parts: list[np.ndarray | bytes]) -> bytes:
+    """Arrays of unsigned numbers and byte strings as one compressed string; numbers byte plane by byte plane."""
+    sizes = np.array([len(parts), *map(len, parts)], np.int64)
+    planes = [p if isinstance(p, bytes) else p.view(np.uint8).reshape(-1, p.itemsize).T.tobytes() for p in parts]
+    return zstandard.ZstdCompressor(level=3).compress(b"".join([sizes.tobytes(), *planes]))
+
+
+def unpack(packed: bytes, types: list[type]) -> Iterator[np.ndarray | bytes]:
+    """The parts given to `pack`, by their types (`bytes` or a numpy type)."""
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    sizes = np.frombuffer(data, np.int64, len(types) + 1)[1:].tolist()
+    at = 8 * (len(types) + 1)
+    for size, kind in zip(sizes, types, strict=True):
+        if kind is bytes:
+            yield data[at : at + size]
+            at += size
+        else:
+            width = np.dtype(kind).itemsize
+            yield np.frombuffer(data, np.uint8, size * width, at).reshape(width, -1).T.copy().view(kind).reshape(-1)
+            at += size * width
+
+
+def pack_words(words: list[bytes]) -> list[np.ndarray | bytes]:
+    return [np.fromiter(map(len, words), np.uint32, len(words)), b"".join(words)]
+
+
+def split_words(lengths: np.ndarray, joined: bytes) -> list[bytes]:
+    ends = np.cumsum(lengths).tolist()
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def open_chunk(content: bytes) -> Chunk:
+    doc_ids, lengths, codes, sizes, joined = unpack(content, [np.uint64, np.uint32, np.uint32, np.uint32, bytes])
+    return Chunk(doc_ids.view(np.int64), lengths, codes, split_words(sizes, joined))
+
+
+def chunk_words(docs: DataFrame, split: Callable[[str], list]) -> DataFrame:
+    """Split every text into words (text or bytes) and return the corpus as CHUNKS.
+
+    Which words a chunk numbers follows the order of rows, so `docs` should be
+    a stored table, which gives a repeated task the same rows.
     """
 
+    def close(numbers: dict, doc_ids: list[int], parts: list[np.ndarray]) -> bytes:
+        codes, words = np.concatenate(parts), list(numbers)
+        counts = np.bincount(codes, minlength=len(words))
+        order = np.argsort(-counts, kind="stable")
+        ranks = np.empty(len(words), np.uint32)
+        ranks[order] = np.arange(len(words), dtype=np.uint32)
+        ordered = [w if isinstance(w := words[i], bytes) else w.encode() for i in order.tolist()]
+        lengths = np.array([len(p) for p in parts], np.uint32)
+        return pack([np.array(doc_ids, np.int64).view(np.uint64), lengths, ranks[codes], *pack_words(ordered)])
+
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         number = TaskContext.get().partitionId() << 32
-        numbers: dict[str, int] = {}
-        doc_ids: list[int] = []
-        parts: list[np.ndarray] = []
-        size = 0
+        numbers, doc_ids, parts, size = {}, [], [], 0
         for doc_id, text in rows:
             words = split(text)
             doc_ids.append(doc_id)
             parts.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.uint32, len(words)))
             size += len(words)
             if size >= CHUNK_WORDS:
-                yield number, doc_ids, [len(p) for p in parts], *pack(numbers, parts)
+                yield number, close(numbers, doc_ids, parts)
                 number, numbers, doc_ids, parts, size = number + 1, {}, [], [], 0
         if doc_ids:
-            yield number, doc_ids, [len(p) for p in parts], *pack(numbers, parts)
-
-    path = new_run_dir(docs.sparkSession, purpose)
-    map_rows(texts(docs), run, CHUNKS, batch_rows=1).write.parquet(path, compression="none")
-    return docs.sparkSession.read.schema(from_arrow_schema(CHUNKS)).parquet(path)
-
-
-def pack(numbers: dict[str, int], parts: list[np.ndarray]) -> tuple[bytes, bytes]:
-    """Compressed word numbers, the most frequent words having the lowest, and the words in that order."""
-    codes = np.concatenate(parts)
-    words = list(numbers)
-    counts = np.bincount(codes, minlength=len(words)).tolist()
-    order = sorted(range(len(words)), key=lambda i: (-counts[i], words[i]))
-    ranks = np.empty(len(words), np.uint32)
-    ranks[order] = np.arange(len(words), dtype=np.uint32)
-    planes = ranks[codes].view(np.uint8).reshape(-1, 4).T
-    encoded = [words[i].encode() for i in order]
-    lengths = np.fromiter(map(len, encoded), np.uint32, len(encoded))
-    squeeze = zstandard.ZstdCompressor(level=3).compress
-    return squeeze(planes.tobytes()), squeeze(np.uint32(len(encoded)).tobytes() + lengths.tobytes() + b"".join(encoded))
-
-
-def unpack_codes(codes: bytes) -> np.ndarray:
-    """A word number for each position of the chunk's texts."""
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(codes), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint32).reshape(-1)
-
+            yield number, close(numbers, doc_ids, parts)
 
-def unpack_words(words: bytes) -> Iterator[str]:
-    data = zstandard.ZstdDecompressor().decompress(words)
-    n = int(np.frombuffer(data, np.uint32, 1)[0])
-    at = 4 * (n + 1)
-    for length in np.frombuffer(data, np.uint32, n, 4).tolist():
-        yield data[at : at + length].decode()
-        at += length
+    return map_rows(texts(docs), run, CHUNKS, batch_rows=1)
 
 
-def distinct_words(chunks: DataFrame) -> DataFrame:
-    """WORDS: each distinct word of each chunk with its number and how often the chunk has it."""
+def distinct_words(chunks: DataFrame, counted: Callable[[int], bool]) -> DataFrame:
+    """WORDS: each distinct word of each chunk with its number, and how often the documents to be counted have it."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk, codes, words in rows:
-            counts = np.bincount(unpack_codes(codes)).tolist()
-            for code, (word, n) in enumerate(zip(unpack_words(words), counts, strict=True)):
-                yield chunk, code, word, n
+        for number, content in rows:
+            chunk = open_chunk(content)
+            weights = np.repeat([counted(doc_id) for doc_id in chunk.doc_ids.tolist()], chunk.lengths)
+            counts = np.bincount(chunk.codes, weights, len(chunk.words)).astype(np.int64).tolist()
+            yield from ((number, code, word, n) for code, (word, n) in enumerate(zip(chunk.words, counts, strict=True)))
 
-    return map_rows(chunks.select("chunk", "codes", "words"), run, WORDS, batch_rows=20_000)
+    return map_rows(chunks, run, WORDS, batch_rows=20_000)
 
 
-def join_back(chunks: DataFrame, found: DataFrame, assemble: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-    """Hand each chunk, with what was found for its word numbers, to `assemble`.
+def join_back(chunks: DataFrame, found: DataFrame, order: str, assemble: Callable[[Chunk, pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+    """Hand each chunk, with the rows of `found` that have its number, sorted by `order`, to `assemble`.
 
-    `assemble` gets the chunk's row (without words) and the rows of `found` that
-    have its number, sorted by code. Both are bounded by the size of a chunk.
+    Both are bounded by the size of a chunk.
     """
 
     def run(chunk: pa.Table, rows: pa.Table) -> pa.Table:
-        return assemble(chunk, rows.sort_by("code"))
+        return assemble(open_chunk(chunk["content"][0].as_py()), rows.sort_by(order))
 
-    own = chunks.select("chunk", "doc_ids", "lengths", "codes")
-    return own.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(run, from_arrow_schema(schema))
+    return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(run, from_arrow_schema(schema))
