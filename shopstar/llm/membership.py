@@ -34,3 +34,17 @@ def may_contain(filled: np.ndarray, hashed: np.ndarray) -> np.ndarray:
 def hash_id(number: int) -> np.ndarray:
     """The hash that Spark's xxhash64 function gives a BIGINT."""
     return np.array([xxh64_intdigest(number.to_bytes(8, "little", signed=True), 42)], np.uint64)
+
+
+def may_hold(docs: DataFrame, ids: DataFrame) -> Column:
+    """A condition on `docs` that is false only for documents surely not among `ids` (doc_id)."""
+    shared = docs.sparkSession.sparkContext.broadcast(build_filter(ids, F.xxhash64(F.col("doc_id").cast("long"))))
+    return F.udf(lambda i: i is not None and bool(may_contain(shared.value, hash_id(i))[0]), "boolean")(F.col("doc_id").cast("long"))
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose doc_id is not among `ids`; only those that may be are shuffled."""
+    ids = ids.select("doc_id").distinct()
+    maybe = may_hold(docs, ids)
+    removed = ids.withColumnRenamed("doc_id", "removed_doc_id")
+    return docs.where(~maybe).unionByName(docs.where(maybe).join(removed, F.col("doc_id") == F.col("removed_doc_id"), "left_anti"))

@@ -13,7 +13,7 @@ paragraphs that may repeat are stored and joined.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopstar.llm.components import components
 from shopstar.llm.decontamination import winnow
-from shopstar.llm.membership import build_filter, hash_id, may_contain
+from shopstar.llm.membership import build_filter, may_contain, may_hold
 from shopstar.llm.rows import map_rows, texts
 from shopstar.llm.words import hashes, mix, runs, spaced_words
+from shopstar.operators.components import components
 from shopstar.session import new_run_dir
 
 PASSAGE = 50
@@ -69,7 +69,7 @@ def cut(text: str) -> Paragraphs:
     if not len(shingles):
         return Paragraphs(shingles, np.zeros(1, np.int64), np.empty((0, BANDS), np.uint64))
     starts = np.union1d([0], winnow(shingles, WINDOW))
-    keys = [np.minimum.reduceat(mix(shingles + np.uint64(band + 1)), starts) for band in range(BANDS)]
+    keys = [mix(np.minimum.reduceat(mix(shingles + np.uint64(band + 1)), starts)) for band in range(BANDS)]
     return Paragraphs(shingles, np.append(starts, len(shingles)), np.stack(keys, axis=1))
 
 
@@ -168,11 +168,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     Only texts that may have passages are shuffled to meet them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(build_filter(passages.select("doc_id").distinct(), F.xxhash64("doc_id")))
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("spans"))
-    spans = spans.select(F.col("doc_id").alias("span_doc_id"), "spans")
-    maybe = F.udf(lambda doc_id: doc_id is not None and bool(may_contain(shared.value, hash_id(doc_id))[0]), "boolean")("doc_id")
-    edit: Callable = F.udf(lambda text, found: cut_out(text or "", [tuple(s) for s in found]), "string")
+    maybe = may_hold(docs, passages.select("doc_id").distinct())
+    spans = spans.select(F.col("doc_id").alias("span_doc_id"), F.col("spans").alias("span_words"))
     joined = docs.where(maybe).join(spans, F.col("doc_id") == F.col("span_doc_id"), "left")
-    edited = F.when(F.col("spans").isNull(), F.col("text")).otherwise(edit("text", "spans"))
-    return docs.where(~maybe).unionByName(joined.withColumn("text", edited).select(docs.columns))
+    edit = F.udf(lambda text, found: cut_out(text or "", [tuple(s) for s in found]) if found else text, "string")
+    return docs.where(~maybe).unionByName(joined.withColumn("text", edit("text", "span_words")).select(docs.columns))
