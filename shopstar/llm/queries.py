@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import byte_bpe, byte_convnet, decontamination, near_dedup, passages, token_counter, toxicity
+from shopstar.llm import byte_bpe, byte_convnet, decontamination, near_dedup, ngram_model, passages, token_counter, toxicity
 
 TOKEN_LIMIT = 1024
 """Tokens from which a document counts as over the limit of a model's context."""
@@ -46,6 +46,10 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ngram_model.score_corpus(table(spark, sf_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return byte_convnet.quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
 
