@@ -263,3 +263,16 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
         "doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "neighbours", "terms",
     )
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose score stays below `least`; null and empty texts stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+    counters: list[TermCounter] = []
+
+    def keep(text):
+        if not counters:
+            counters.append(TermCounter(shared.value.terms))
+        return not text or score(shared.value, counters[0](text))[0] < least
+
+    return docs.where(F.udf(keep, "boolean")("text"))
