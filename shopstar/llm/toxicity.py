@@ -126,7 +126,7 @@ def build_index(examples: list[tuple[int, int, Counter]], terms: list[bytes], fr
         weights[found, column] = values
     bare = [label for _, label, counts in examples if not counts]
     index = Index(
-        {t: i for i, t in enumerate(terms)}, idf, weights, weights.reshape(len(terms), -1, BLOCK).max(axis=2),
+        {t: i for i, t in enumerate(terms)}, idf, weights, weights.reshape(len(terms), weights.shape[1] // BLOCK, BLOCK).max(axis=2),
         np.array([i for i, _, _ in held], np.int64), np.array([y for _, y, _ in held], np.float64),
         (sum(bare), len(bare)), (np.array([0.0, 1.0]), np.array([0.0, 1.0])),
     )

@@ -52,13 +52,13 @@ def test_nearest_examples_match_a_full_search():
         assert np.allclose(toxicity.nearest(index, counts)[1], every[: toxicity.NEIGHBOURS])
 
 
-def test_toxic_documents_go_and_others_stay(corpus):
-    docs, labels = corpus
+def test_toxic_documents_go_and_others_stay(spark, data_dir):
+    docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns
     share = kept.join(labels, "doc_id").groupBy("toxic").count().toPandas().set_index("toxic")["count"]
     every = labels.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
-    assert share[0] >= 0.97 * every[0] and share.get(1, 0) <= 0.35 * every[1]
+    assert share[0] >= 0.97 * every[0] and share.get(1, 0) <= 0.2 * every[1]
 
 
 def test_language_model(corpus):
@@ -88,9 +88,7 @@ def test_byte_probabilities_add_up_to_one():
         values, n = np.unique(windows, return_counts=True)
         by_size.append((values[n >= 2], n[n >= 2]))
     model = ngram_model.build(by_size)
-    for start in ("", "a", "the ab", grams[0][:30].decode()):
-        before = ngram_model.score_texts(model, [start + "x"])[0]
-        assert np.isfinite(before)
+    assert np.isfinite(ngram_model.score_bytes(model, [ngram_model.plain(t) for t in ("", "a", "the ab", "é" * 2000)])).all()
     for state in range(0, len(model.failure), 97):
         chances = []
         for byte in range(256):
