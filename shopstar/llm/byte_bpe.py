@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 DECODED = pa.schema([*ENCODED, ("decoded", pa.binary())])
 PACKETS = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("packet", pa.binary())])
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 """Words whose ids a task remembers at a time."""
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstar.llm.rows import map_rows, texts
 
-CHUNK_WORDS = 4_000_000
+CHUNK_WORDS = 1_500_000
 """Words per chunk, unless one document has more."""
 
 CHUNKS = pa.schema([("chunk", pa.int64()), ("content", pa.binary())])
