@@ -1,6 +1,6 @@
 """Log-probabilities of texts under a smoothed n-gram model, run as an automaton.
 
-The model predicts each byte of a text from the ones before it. Contexts that
+Words are scored by their counts and by how they are spelled. The spelling model predicts each byte of a text from the ones before it. Contexts that
 the corpus has often enough are states; each has arcs for the bytes seen after
 it, and a failure arc, with the weight left for unseen bytes, to the context
 without its first byte. One pass from left to right carries a state through the
@@ -32,17 +32,31 @@ ORDER = 6
 SHARE = 1 / 500_000
 DISCOUNT = 0.75
 """Taken off every count and given to the shorter context."""
+WORD_DISCOUNT = 0.5
+"""Taken off every word's count and left for spelling and for unknown words."""
 END = b"\n"
 """Ends each text and, repeated, stands before its first byte; words never contain it."""
 COUNT_BYTES = 1 << 23
 LANE = 512
 """Bytes that the automaton reads of each piece; pieces are read side by side."""
 SCORE_BYTES = 1 << 22
+"""About how many bytes are scored at a time."""
+
+SCORES = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("n_tokens", pa.int64()),
+        ("n_known", pa.int64()),
+        ("train_tokens", pa.int64()),
+        ("base_score", pa.float64()),
+        ("score", pa.float64()),
+    ]
+)
 
 
 def plain(text: str) -> bytes:
-    """The text's words in lower case (A-Z only) with one blank between them, and its end."""
-    return b" ".join(spaced_words(text)) + END
+    """The text's words in lower case (A-Z only), each with a blank after it, and the text's end."""
+    return b"".join([word + b" " for word in spaced_words(text)]) + END
 
 
 def padded(plain_texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,15 +167,14 @@ def train(docs: DataFrame) -> Automaton:
     return build([(x["gram"].to_numpy(np.int64), x["n"].to_numpy(np.int64)) for x in by_size])
 
 
-def score_texts(model: Automaton, given: list[str]) -> list[float]:
-    """log10 probability of each text."""
-    plain_texts = [plain(t) for t in given]
+def score_bytes(model: Automaton, plain_texts: list[bytes]) -> np.ndarray:
+    """log10 probability of every byte of the texts, one text after another, given the bytes before it."""
     data, own = padded(plain_texts)
     warm = ORDER - 1
     lanes = -(-len(data) // LANE)
     stream = np.full((lanes + 1) * LANE, END[0], np.uint8)
     stream[warm : warm + len(data)] = data
-    columns = np.lib.stride_tricks.sliding_window_view(stream, LANE + warm)[:: LANE][:lanes].T
+    columns = np.lib.stride_tricks.sliding_window_view(stream, LANE + warm)[::LANE][:lanes].T
     scores = np.zeros((LANE, lanes))
     states = np.zeros(lanes, np.int64)
     for step in range(LANE + warm):  # the first bytes only lead to the right state
@@ -178,67 +191,67 @@ def score_texts(model: Automaton, given: list[str]) -> list[float]:
             at[waiting] = model.failure[at[waiting]]
         if step >= warm:
             scores[step - warm] = total
-    flat = scores.T.reshape(-1)[: len(data)] * own
-    sizes = np.array([len(t) + warm for t in plain_texts])
-    return np.add.reduceat(flat, np.cumsum(sizes) - sizes).tolist()
-
-
-def score_documents(docs: DataFrame, model: Automaton) -> DataFrame:
-    """doc_id and score of each document's whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        batch: list[tuple[int, str]] = []
-        size = 0
-        for row in rows:
-            batch.append(row)
-            size += len(row[1])
-            if size >= SCORE_BYTES:
-                yield from zip((i for i, _ in batch), score_texts(shared.value, [t for _, t in batch]), strict=True)
-                batch, size = [], 0
-        if batch:
-            yield from zip((i for i, _ in batch), score_texts(shared.value, [t for _, t in batch]), strict=True)
-
-    return map_rows(texts(docs), run, pa.schema([("doc_id", pa.int64()), ("score", pa.float64())]))
+    return scores.T.reshape(-1)[: len(data)][own]
+
+
+def spelled(model: Automaton, chunk: Chunk) -> np.ndarray:
+    """log10 probability that the automaton spells each token of the chunk's documents: their words, then an end."""
+    words = [word + b" " for word in chunk.words]
+    sizes = np.array([len(w) for w in words], np.int64)
+    ends = np.cumsum(chunk.lengths, dtype=np.int64)
+    found, start = [np.empty(0)], 0
+    while start < len(ends):
+        # Documents of about SCORE_BYTES, at least one.
+        first = ends[start] - chunk.lengths[start]
+        stop = max(start + 1, int(np.searchsorted(np.cumsum(chunk.lengths[start:], dtype=np.int64), SCORE_BYTES // 8)) + start)
+        codes = chunk.codes[first : ends[stop - 1]]
+        parts = np.split(codes, ends[start : stop - 1] - first)
+        scores = score_bytes(model, [b"".join([words[c] for c in part.tolist()]) + END for part in parts])
+        tokens = np.concatenate([np.append(sizes[part], 1) for part in parts])
+        found.append(np.add.reduceat(scores, np.cumsum(tokens) - tokens))
+        start = stop
+    return np.concatenate(found)
 
 
-def word_baseline(docs: DataFrame, folds: int, held_out_fold: int) -> DataFrame:
-    """Each document's log10 probability if words came independently, with one added to every count.
+def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
+    """Score every document with a model of those outside the held-out fold, beside a word baseline.
 
-    Returns doc_id, n_tokens (words and one end), n_known (those that the
-    training documents have), train_tokens and base_score.
+    A token (a word or a text's end) is as likely as its share of the training
+    documents' tokens, less WORD_DISCOUNT off its count. Of what that leaves, one half
+    goes to known tokens as the automaton spells them, its state running on
+    through the whole text; the other half is the chance of any unknown word, which
+    count as one token, as they do for the baseline.
+
+    Returns doc_id, held_out, n_tokens, n_known (tokens that the training
+    documents have), train_tokens, base_score (as if tokens came independently,
+    with one added to every count) and score, both log10 probabilities. Null and
+    empty texts consist of their end. Documents need distinct ids; other columns
+    are ignored.
     """
-    in_training = lambda doc_id: crc32(str(doc_id).encode()) % folds != held_out_fold
+    training = docs.where(fold("doc_id", folds) != held_out_fold)
+    model = docs.sparkSession.sparkContext.broadcast(train(training))
     path = new_run_dir(docs.sparkSession, "words")
     chunk_words(docs, spaced_words).write.parquet(path, compression="none")
     chunks = docs.sparkSession.read.parquet(path)
-    words = distinct_words(chunks, in_training)
+    words = distinct_words(chunks, lambda doc_id: crc32(str(doc_id).encode()) % folds != held_out_fold)
     counts = words.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0").checkpoint()
-    ends = docs.where(fold("doc_id", folds) != held_out_fold).count()
+    ends = training.count()
     seen, distinct = counts.agg(F.sum("total"), F.count("*")).first()
     train_tokens, distinct = (seen or 0) + ends, distinct + (ends > 0)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64())])
 
     def assemble(chunk: Chunk, found: pa.Table) -> pa.Table:
-        totals = found["total"].to_numpy()[chunk.codes]
-        lengths = chunk.lengths.astype(np.int64)
+        lengths = chunk.lengths.astype(np.int64) + 1
         bounds = np.append(0, np.cumsum(lengths))
-        sums = [np.diff(np.append(0, np.cumsum(x))[bounds]) for x in (np.log10(totals + 1.0), totals > 0)]
-        base = sums[0] + np.log10(ends + 1.0) - (lengths + 1) * np.log10(train_tokens + distinct + 1.0)
-        columns = [chunk.doc_ids, lengths + 1, sums[1] + (ends > 0), np.full(len(lengths), train_tokens), base]
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+        totals = np.insert(found["total"].to_numpy()[chunk.codes], np.cumsum(chunk.lengths, dtype=np.int64), ends)
+        left = WORD_DISCOUNT * distinct / train_tokens if train_tokens else 1.0
+        counted = np.maximum(totals - WORD_DISCOUNT, 0.1) / max(train_tokens, 1)
+        by_spelling = 10 ** np.maximum(spelled(model.value, chunk), -300)
+        score = np.log10(np.where(totals > 0, counted + left / 2 * by_spelling, left / 2))
+        sums = [np.diff(np.append(0, np.cumsum(x))[bounds]) for x in (totals > 0, np.log10(totals + 1.0), score)]
+        base = sums[1] - lengths * np.log10(train_tokens + distinct + 1.0)
+        columns = [chunk.doc_ids, lengths, sums[0], np.full(len(lengths), train_tokens), base, sums[2]]
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SCORES, strict=True)], schema=SCORES)
 
     found = words.join(counts, "word", "left").select("chunk", "code", F.coalesce("total", F.lit(0)).alias("total"))
-    return join_back(chunks, found, "code", assemble, schema)
-
-
-def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
-    """Score every document with a model of those outside the held-out fold, beside a word baseline.
-
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
-    score, both log10 probabilities. Null and empty texts consist of their end.
-    Documents need distinct ids; other columns are ignored.
-    """
-    model = train(docs.where(fold("doc_id", folds) != held_out_fold))
-    scored = word_baseline(docs, folds, held_out_fold).join(score_documents(docs, model), "doc_id")
-    return scored.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scored = join_back(chunks, found, "code", assemble, SCORES)
+    return scored.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), *SCORES.names[1:])
