@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shopstar.llm.byte_convnet import sample_labelled
 from shopstar.llm.rows import fold, map_rows, texts
 from shopstar.llm.words import plain_words
+from shopstar.session import new_run_dir
 
 SAMPLE = 2000
 """Labelled documents of each class in the index, at most."""
@@ -91,22 +92,26 @@ class Index:
     """Vote shares and the probabilities they stand for."""
 
 
-def telling_terms(examples: list[tuple[int, int, set[bytes]]]) -> list[bytes]:
-    """Terms whose presence depends on the label, by chi-square over the examples."""
-    n, ones = len(examples), sum(label for _, label, _ in examples)
-    every, toxic = Counter(), Counter()
-    for _, label, found in examples:
-        every.update(found)
-        if label:
-            toxic.update(found)
+def telling_terms(examples: DataFrame) -> list[bytes]:
+    """Terms whose presence depends on the label, by chi-square over the examples (doc_id, label, text)."""
 
-    def association(term: bytes) -> float:
-        a, b = toxic[term], every[term] - toxic[term]
-        spread = every[term] * (n - every[term]) * ones * (n - ones)
-        return n * (a * (n - ones - b) - b * (ones - a)) ** 2 / spread if spread else 0.0
-
-    ranked = sorted(((association(t), t) for t, c in every.items() if c >= 3), key=lambda x: (-x[0], x[1]))
-    return [t for value, t in ranked[:MOST_TERMS] if value >= LEAST_ASSOCIATION]
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        every, toxic = Counter(), Counter()
+        for _, label, text in rows:
+            found = {term for word in set(plain_words(text)) for term in forms(word)}
+            every.update(found)
+            if label:
+                toxic.update(found)
+        return ((term, n, toxic[term]) for term, n in every.items())
+
+    n, ones = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counted = map_rows(examples, count, pa.schema([("term", pa.binary()), ("n", pa.int64()), ("toxic", pa.int64())]), batch_rows=20_000)
+    held = counted.groupBy("term").agg(F.sum("n").cast("double").alias("n"), F.sum("toxic").cast("double").alias("toxic")).where("n >= 3")
+    spread = F.col("n") * (n - F.col("n")) * ones * (n - ones)
+    # With both labels and presence split in two, the difference of products is n * toxic - every * ones.
+    association = n * (n * F.col("toxic") - F.col("n") * ones) ** 2 / F.nullif(spread, F.lit(0.0))
+    telling = held.select("term", association.alias("association")).where(F.col("association") >= LEAST_ASSOCIATION)
+    return [bytes(r.term) for r in telling.orderBy(F.desc("association"), "term").limit(MOST_TERMS).collect()]
 
 
 def vector(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,16 +174,19 @@ def calibrate(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array([p[0] for p in pools]), np.array([(p[1] + 0.5) / (p[2] + 1) for p in pools])
 
 
-def distinct_examples(examples: list[tuple[int, int, dict[bytes, int]]]) -> list[tuple[int, int, dict[bytes, int]]]:
+def distinct_examples(sample: DataFrame) -> DataFrame:
     """One example of each group of copies, so that none votes or counts many times over.
 
     Copies are told by their label and the word with the smallest checksum,
     which near copies mostly share.
     """
-    first: dict[tuple, tuple] = {}
-    for example in sorted(examples, key=lambda e: e[0]):
-        first.setdefault((example[1], min(example[2], key=lambda w: (crc32(w), w), default=None)), example)
-    return list(first.values())
+
+    def mark(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((doc_id, label, min(plain_words(text), key=lambda w: (crc32(w), w), default=b"")) for doc_id, label, text in rows)
+
+    marked = map_rows(sample, mark, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("mark", pa.binary())]))
+    first = marked.groupBy("label", "mark").agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(first.select("doc_id")), "doc_id").select("doc_id", "label", "text")
 
 
 def score(index: Index, found: Counter) -> tuple[float, list[int], list[str]]:
@@ -209,33 +217,26 @@ def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[dict[int,
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
-    """Index a bounded sample of labelled documents under the whole corpus's document frequencies."""
-    schema = pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
+    """Index a bounded sample of labelled documents under the whole corpus's document frequencies.
+
+    Only the examples' counts of telling terms reach the driver, never their texts.
+    """
+    path = new_run_dir(docs.sparkSession, "examples")
+    sample_labelled(docs, labels, "toxic", per_class).write.parquet(path)
+    examples = distinct_examples(docs.sparkSession.read.parquet(path))
+    terms = telling_terms(examples)
+    numbers = {t: i for i, t in enumerate(terms)}
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        terms_of = TermCounter(numbers)
         for doc_id, label, text in rows:
-            counts = Counter(plain_words(text))
-            yield doc_id, label, list(counts), list(counts.values())
-
-    sample = map_rows(sample_labelled(docs, labels, "toxic", per_class), count, schema).collect()
-    terms, examples = prepare([(r.doc_id, r.label, dict(zip(map(bytes, r.words), r.counts, strict=True))) for r in sample])
-    return build_index(examples, terms, *document_frequencies(docs, terms))
+            found = terms_of(text)
+            yield doc_id, label, list(found), list(found.values())
 
-
-def prepare(sample: list[tuple[int, int, dict[bytes, int]]]) -> tuple[list[bytes], list[tuple[int, int, Counter]]]:
-    """The index's terms, and the distinct examples (doc_id, label, counts by term number)."""
-    distinct = distinct_examples(sample)
-    terms = telling_terms([(i, y, {t for w in c for t in forms(w)}) for i, y, c in distinct])
-    numbers = {t: i for i, t in enumerate(terms)}
-    examples = []
-    for doc_id, label, counts in distinct:
-        found: Counter = Counter()
-        for word, n in counts.items():
-            for term in forms(word):
-                if term in numbers:
-                    found[numbers[term]] += n
-        examples.append((doc_id, label, found))
-    return terms, examples
+    counts = pa.list_(pa.int64())
+    rows = map_rows(examples, count, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("terms", counts), ("counts", counts)])).collect()
+    held = sorted(((r.doc_id, r.label, Counter(dict(zip(r.terms, r.counts, strict=True)))) for r in rows), key=lambda x: x[0])
+    return build_index(held, terms, *document_frequencies(docs, terms))
 
 
 def score_documents(docs: DataFrame, index: Index) -> DataFrame:
