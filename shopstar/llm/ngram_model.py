@@ -1,47 +1,48 @@
-"""Log-probabilities of texts under a smoothed n-gram model, run as an automaton.
-
-Words are scored by their counts and by how they are spelled. The spelling model predicts each byte of a text from the ones before it. Contexts that
-the corpus has often enough are states; each has arcs for the bytes seen after
-it, and a failure arc, with the weight left for unseen bytes, to the context
-without its first byte. One pass from left to right carries a state through the
-text and adds up logarithms.
-
-Counts cover the whole corpus. An n-gram is kept if it makes up at least SHARE
-of all positions, so there are at most 1 / SHARE of each length and the
-automaton's size is bounded whatever the corpus.
+"""Log-probabilities of texts under a smoothed word n-gram model, run as an automaton.
+
+A state is the run of up to ORDER - 1 tokens that a text has just come through.
+It has an arc for every token that the corpus has after this run, and a failure
+arc, which weighs the less the more frequent the run is, to the run without its
+first token. The empty run, the last state, has an arc for every known word and
+one for all unknown words. A token's probability is the sum over its arcs.
+
+The model has every n-gram of the corpus, however rare, and grows with it. No
+task holds it whole: n-grams are dealt out by their hash, counted there, and each
+chunk of documents gets back the counts of its own n-grams, which are the part of
+the automaton that its texts pass through.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopstar.llm.rows import fold, map_rows, texts
-from shopstar.llm.word_chunks import Chunk, chunk_words, distinct_words, join_back
-from shopstar.llm.words import spaced_words
+from shopstar.llm.rows import fold, map_rows
+from shopstar.llm.word_chunks import Chunk, chunk_words, join_back, open_chunk, pack, unpack
+from shopstar.llm.words import hashes, runs, spaced_words
 from shopstar.session import new_run_dir
 
-ORDER = 6
-"""Bytes of an n-gram, the predicted one included."""
-SHARE = 1 / 500_000
-DISCOUNT = 0.75
-"""Taken off every count and given to the shorter context."""
+ORDER = 3
+"""Tokens of an n-gram, the predicted one included; at most 3, as two bits of a key tell its size."""
+PRIOR = 100.0
+"""Weight of a state's failure arc, as a number of occurrences beside those of the state."""
 WORD_DISCOUNT = 0.5
-"""Taken off every word's count and left for spelling and for unknown words."""
-END = b"\n"
-"""Ends each text and, repeated, stands before its first byte; words never contain it."""
-COUNT_BYTES = 1 << 23
-LANE = 512
-"""Bytes that the automaton reads of each piece; pieces are read side by side."""
-SCORE_BYTES = 1 << 22
-"""About how many bytes are scored at a time."""
-
+"""Taken off every word's count and left for unknown words."""
+END = hashes([b"\n"])
+"""Ends each text and stands before its first word; words never contain it."""
+CHUNKS_PER_PART = 2
+"""The n-grams are dealt out into one part for so many chunks, so that parts stay about as large whatever the corpus."""
+
+GRAMS = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("grams", pa.binary())])
+TOTALS = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("totals", pa.binary()), ("words", pa.int64()), ("tokens", pa.int64())])
+"""Totals of a chunk's n-grams in a part. One row of each part has its number of known tokens and their total."""
 SCORES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -54,173 +55,76 @@ SCORES = pa.schema(
 )
 
 
-def plain(text: str) -> bytes:
-    """The text's words in lower case (A-Z only), each with a blank after it, and the text's end."""
-    return b"".join([word + b" " for word in spaced_words(text)]) + END
-
-
-def padded(plain_texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts with ORDER - 1 ends before each, as bytes; and which bytes belong to the texts."""
-    start = END * (ORDER - 1)
-    data = np.frombuffer(b"".join(start + t for t in plain_texts), np.uint8)
-    own = np.ones(len(data), bool)
-    sizes = np.array([len(t) + ORDER - 1 for t in plain_texts])
-    own[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER - 1)).ravel()] = False
-    return data, own
-
+def find_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chunk's distinct n-grams as sorted keys, where its documents have them, and where documents start.
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(size, gram, n): how often the documents have each n-gram of 1 to ORDER bytes, packed into a number."""
-
-    def count(batch: list[bytes]) -> Iterator[tuple]:
-        data, own = padded(batch)
-        grams = np.zeros(len(data) - ORDER + 1, np.uint64)
-        for offset in range(ORDER):
-            grams = grams << np.uint64(8) | data[offset : offset + len(grams)]
-        found, n = np.unique(grams[own[ORDER - 1 :]], return_counts=True)
-        return zip(found.tolist(), n.tolist(), strict=True)
+    Documents stand one after another, each with an end before and after its words.
+    The second array has a row for each size and a column for each token: the number of the
+    n-gram that ends there, or -1 if it would start before the document.
+    """
+    lengths = chunk.lengths.astype(np.int64)
+    ends = np.cumsum(lengths)
+    tokens = np.append(hashes(chunk.words), END)[np.insert(chunk.codes.astype(np.int64), np.append(ends - lengths, ends), len(chunk.words))]
+    starts = np.cumsum(lengths + 2) - lengths - 2
+    before = np.arange(len(tokens)) - np.repeat(starts, lengths + 2)
+    there = before >= np.arange(ORDER)[:, None]
+    keys = np.zeros(there.shape, np.uint64)
+    for size in range(1, ORDER + 1):
+        keys[size - 1, size - 1 :] = runs(tokens, size) & ~np.uint64(3) | np.uint64(size)
+    places = np.full(there.shape, -1)
+    distinct, places[there] = np.unique(keys[there], return_inverse=True)
+    return distinct, places, starts
+
+
+def deal_grams(chunks: DataFrame, parts: int, counted: Callable[[int], bool]) -> DataFrame:
+    """GRAMS: the n-grams of each chunk by parts, and how often the documents to be counted have them."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        batch: list[bytes] = []
-        size = 0
-        for (text,) in rows:
-            batch.append(plain(text))
-            size += len(batch[-1])
-            if size >= COUNT_BYTES:
-                yield from count(batch)
-                batch, size = [], 0
-        if batch:
-            yield from count(batch)
-
-    counted = map_rows(texts(docs).select("text"), run, pa.schema([("gram", pa.int64()), ("n", pa.int64())]), batch_rows=20_000)
-    longest = counted.groupBy("gram").agg(F.sum("n").alias("n"))
-    ends = F.array(*(F.struct(F.lit(m).alias("size"), F.col("gram").bitwiseAND(256**m - 1).alias("gram")) for m in range(1, ORDER + 1)))
-    return longest.select(F.explode(ends).alias("x"), "n").groupBy("x.size", "x.gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class Automaton:
-    """State 0 is the empty context and has an arc for every byte."""
-
-    arcs: np.ndarray
-    """State times 256 plus byte of every arc, sorted."""
-    scores: np.ndarray
-    """log10 of each arc's probability."""
-    following: np.ndarray
-    """State that each arc leads to."""
-    failure: np.ndarray
-    weights: np.ndarray
-    """log10 of each state's weight for bytes without an arc."""
-
-
-def find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of `wanted` in sorted `values`, and whether they are there."""
-    places = np.minimum(np.searchsorted(values, wanted), max(len(values) - 1, 0))
-    return places, values[places] == wanted if len(values) else np.zeros(len(wanted), bool)
-
-
-def build(grams: list[tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """The automaton of sorted n-grams and their counts, for each length from 1 up."""
-    counts = np.zeros(256)
-    counts[grams[0][0]] = grams[0][1]
-    chances = (counts + 1 / 256) / (counts.sum() + 1)
-    arcs, scores, ends = [np.arange(256)], [chances], [np.arange(256)]
-    contexts, first_state = [np.zeros(1, np.int64)], [0]
-    failure, weights = [np.zeros(1, np.int64)], [np.ones(1)]
-    known, known_chances = np.arange(256), chances
-    for size in range(2, len(grams) + 1):
-        found, n = grams[size - 1]
-        context = found >> 8
-        states, place = np.unique(context, return_inverse=True)
-        below, below_n = grams[size - 2]
-        total = below_n[find(below, states)[0]].astype(float)
-        # A context's own count leaves out nothing: each of its places is followed by a byte, but for texts' ends.
-        total = np.maximum(total, np.bincount(place, n, len(states)))
-        kept = (n - DISCOUNT) / total[place]
-        left = np.maximum(1 - np.bincount(place, kept, len(states)), 1e-9)
-        chance = kept + left[place] * known_chances[find(known, found & (256 ** (size - 1) - 1))[0]]
-        first_state.append(first_state[-1] + len(contexts[-1]))
-        contexts.append(states)
-        arcs.append((first_state[-1] + place) * 256 + (found & 255))
-        scores.append(chance)
-        ends.append(found)
-        shorter = states & (256 ** (size - 2) - 1)
-        failure.append(first_state[-2] + find(contexts[-2], shorter)[0])
-        weights.append(left)
-        known, known_chances = found, chance
-    following = []
-    for size, found in enumerate(ends, 1):
-        state = np.full(len(found), -1)
-        for length in range(min(size, len(contexts) - 1), -1, -1):
-            place, there = find(contexts[length], found & (256**length - 1))
-            state = np.where((state < 0) & there, first_state[length] + place, state)
-        following.append(state)
-    return Automaton(*(np.concatenate(x) for x in (arcs,)), np.log10(np.concatenate(scores)), np.concatenate(following), np.concatenate(failure), np.log10(np.concatenate(weights)))
-
-
-def train(docs: DataFrame) -> Automaton:
-    """Count the documents' n-grams and build the automaton of the frequent ones."""
-    counted = count_grams(docs).checkpoint()
-    positions = counted.where("size = 1").agg(F.sum("n")).first()[0] or 0
-    kept = counted.where(F.col("n") >= max(2, positions * SHARE)).toPandas().sort_values(["size", "gram"])
-    by_size = [kept[kept["size"] == size] for size in range(1, ORDER + 1)]
-    return build([(x["gram"].to_numpy(np.int64), x["n"].to_numpy(np.int64)) for x in by_size])
-
-
-def score_bytes(model: Automaton, plain_texts: list[bytes]) -> np.ndarray:
-    """log10 probability of every byte of the texts, one text after another, given the bytes before it."""
-    data, own = padded(plain_texts)
-    warm = ORDER - 1
-    lanes = -(-len(data) // LANE)
-    stream = np.full((lanes + 1) * LANE, END[0], np.uint8)
-    stream[warm : warm + len(data)] = data
-    columns = np.lib.stride_tricks.sliding_window_view(stream, LANE + warm)[::LANE][:lanes].T
-    scores = np.zeros((LANE, lanes))
-    states = np.zeros(lanes, np.int64)
-    for step in range(LANE + warm):  # the first bytes only lead to the right state
-        total = np.zeros(lanes)
-        waiting = np.arange(lanes)
-        at, byte = states.copy(), columns[step].astype(np.int64)
-        while len(waiting):
-            place, there = find(model.arcs, at[waiting] * 256 + byte[waiting])
-            done, place = waiting[there], place[there]
-            total[done] += model.scores[place]
-            states[done] = model.following[place]
-            waiting = waiting[~there]
-            total[waiting] += model.weights[at[waiting]]
-            at[waiting] = model.failure[at[waiting]]
-        if step >= warm:
-            scores[step - warm] = total
-    return scores.T.reshape(-1)[: len(data)][own]
-
-
-def spelled(model: Automaton, chunk: Chunk) -> np.ndarray:
-    """log10 probability that the automaton spells each token of the chunk's documents: their words, then an end."""
-    words = [word + b" " for word in chunk.words]
-    sizes = np.array([len(w) for w in words], np.int64)
-    ends = np.cumsum(chunk.lengths, dtype=np.int64)
-    found, start = [np.empty(0)], 0
-    while start < len(ends):
-        # Documents of about SCORE_BYTES, at least one.
-        first = ends[start] - chunk.lengths[start]
-        stop = max(start + 1, int(np.searchsorted(np.cumsum(chunk.lengths[start:], dtype=np.int64), SCORE_BYTES // 8)) + start)
-        codes = chunk.codes[first : ends[stop - 1]]
-        parts = np.split(codes, ends[start : stop - 1] - first)
-        scores = score_bytes(model, [b"".join([words[c] for c in part.tolist()]) + END for part in parts])
-        tokens = np.concatenate([np.append(sizes[part], 1) for part in parts])
-        found.append(np.add.reduceat(scores, np.cumsum(tokens) - tokens))
-        start = stop
-    return np.concatenate(found)
+        bounds = np.array([2**64 * part // parts for part in range(1, parts)], np.uint64)
+        for number, content in rows:
+            chunk = open_chunk(content)
+            keys, places, starts = find_grams(chunk)
+            own = np.repeat([counted(doc_id) for doc_id in chunk.doc_ids.tolist()], chunk.lengths.astype(np.int64) + 2)
+            own[starts] = False
+            n = np.bincount(places[own & (places >= 0)], minlength=len(keys)).astype(np.uint32)
+            for part, (a, b) in enumerate(pairwise([0, *np.searchsorted(keys, bounds).tolist(), len(keys)])):
+                if a < b:
+                    yield part, number, pack([np.diff(keys[a:b], prepend=np.uint64(0)), n[a:b]])
+
+    return map_rows(chunks, run, GRAMS, batch_rows=16)
+
+
+def add_up(grams: pa.Table) -> pa.Table:
+    """TOTALS of one part's GRAMS."""
+    deltas, n = zip(*(unpack(packed, [np.uint64, np.uint32]) for packed in grams["grams"].to_pylist()), strict=True)
+    keys, places = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d in deltas]), return_inverse=True)
+    totals = np.bincount(places, np.concatenate(n), len(keys)).astype(np.uint64)
+    words = totals[(keys & np.uint64(3) == 1) & (totals > 0)]
+    rest = [0] * (len(n) - 1)
+    packed = [pack([x]) for x in np.split(totals[places], np.cumsum([len(x) for x in n])[:-1])]
+    columns = [grams["chunk"], grams["part"], packed, [len(words), *rest], [int(words.sum()), *rest]]
+    return pa.table(dict(zip(TOTALS.names, columns, strict=True)), schema=TOTALS)
+
+
+def chances(counts: np.ndarray, train_tokens: int, distinct: int) -> np.ndarray:
+    """Probability of each token after those before it.
+
+    `counts` has a row for each size: how often the corpus has the n-gram that
+    ends at each token, 0 if it would start before the text.
+    """
+    unknown = WORD_DISCOUNT * distinct / train_tokens if train_tokens else 1.0
+    chance = np.where(counts[0] > 0, (counts[0] - WORD_DISCOUNT) / max(train_tokens, 1), unknown)
+    for shorter, longer in pairwise(counts):
+        state = np.append(0, shorter[:-1])
+        chance = (longer + PRIOR * chance) / (state + PRIOR)
+    return chance
 
 
 def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """Score every document with a model of those outside the held-out fold, beside a word baseline.
 
-    A token (a word or a text's end) is as likely as its share of the training
-    documents' tokens, less WORD_DISCOUNT off its count. Of what that leaves, one half
-    goes to known tokens as the automaton spells them, its state running on
-    through the whole text; the other half is the chance of any unknown word, which
-    count as one token, as they do for the baseline.
+    Tokens are words and each text's end. Unknown words count as one token, as
+    they do for the baseline.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that the training
     documents have), train_tokens, base_score (as if tokens came independently,
@@ -228,30 +132,26 @@ def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> Dat
     empty texts consist of their end. Documents need distinct ids; other columns
     are ignored.
     """
-    training = docs.where(fold("doc_id", folds) != held_out_fold)
-    model = docs.sparkSession.sparkContext.broadcast(train(training))
-    path = new_run_dir(docs.sparkSession, "words")
-    chunk_words(docs, spaced_words).write.parquet(path, compression="none")
-    chunks = docs.sparkSession.read.parquet(path)
-    words = distinct_words(chunks, lambda doc_id: crc32(str(doc_id).encode()) % folds != held_out_fold)
-    counts = words.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0").checkpoint()
-    ends = training.count()
-    seen, distinct = counts.agg(F.sum("total"), F.count("*")).first()
-    train_tokens, distinct = (seen or 0) + ends, distinct + (ends > 0)
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "words")
+    chunk_words(docs, spaced_words).write.parquet(f"{path}/chunks", compression="none")
+    chunks = spark.read.parquet(f"{path}/chunks")
+    parts = -(-chunks.count() // CHUNKS_PER_PART)
+    grams = deal_grams(chunks, parts, lambda doc_id: crc32(str(doc_id).encode()) % folds != held_out_fold)
+    grams.groupBy("part").applyInArrow(add_up, from_arrow_schema(TOTALS)).write.parquet(f"{path}/totals", compression="none")
+    totals = spark.read.parquet(f"{path}/totals")
+    distinct, train_tokens = (n or 0 for n in totals.agg(F.sum("words"), F.sum("tokens")).first())
 
     def assemble(chunk: Chunk, found: pa.Table) -> pa.Table:
+        _, places, starts = find_grams(chunk)
+        known = np.concatenate([next(unpack(packed, [np.uint64])) for packed in found["totals"].to_pylist()])
+        counts = np.append(known, np.uint64(0))[places].astype(np.float64)
+        values = np.stack([counts[0] > 0, np.log10(counts[0] + 1), np.log10(chances(counts, train_tokens, distinct))])
+        values[:, starts] = 0
+        sums = np.add.reduceat(values, starts, axis=1)
         lengths = chunk.lengths.astype(np.int64) + 1
-        bounds = np.append(0, np.cumsum(lengths))
-        totals = np.insert(found["total"].to_numpy()[chunk.codes], np.cumsum(chunk.lengths, dtype=np.int64), ends)
-        left = WORD_DISCOUNT * distinct / train_tokens if train_tokens else 1.0
-        counted = np.maximum(totals - WORD_DISCOUNT, 0.1) / max(train_tokens, 1)
-        by_spelling = 10 ** np.maximum(spelled(model.value, chunk), -300)
-        score = np.log10(np.where(totals > 0, counted + left / 2 * by_spelling, left / 2))
-        sums = [np.diff(np.append(0, np.cumsum(x))[bounds]) for x in (totals > 0, np.log10(totals + 1.0), score)]
         base = sums[1] - lengths * np.log10(train_tokens + distinct + 1.0)
         columns = [chunk.doc_ids, lengths, sums[0], np.full(len(lengths), train_tokens), base, sums[2]]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SCORES, strict=True)], schema=SCORES)
 
-    found = words.join(counts, "word", "left").select("chunk", "code", F.coalesce("total", F.lit(0)).alias("total"))
-    scored = join_back(chunks, found, "code", assemble, SCORES)
+    scored = join_back(chunks, totals.select("chunk", "part", "totals"), "part", assemble, SCORES)
     return scored.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), *SCORES.names[1:])

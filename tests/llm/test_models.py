@@ -79,24 +79,33 @@ def test_language_model(corpus):
     assert held_out.score.sum() > held_out.base_score.sum()
 
 
-def test_byte_probabilities_add_up_to_one():
-    grams = [ngram_model.plain(sentence(i % 7, 40)) for i in range(20)]
-    data, own = ngram_model.padded(grams)
-    by_size = []
-    for size in range(1, ngram_model.ORDER + 1):
-        windows = [int.from_bytes(data[i - size + 1 : i + 1].tobytes(), "big") for i in np.flatnonzero(own)]
-        values, n = np.unique(windows, return_counts=True)
-        by_size.append((values[n >= 2], n[n >= 2]))
-    model = ngram_model.build(by_size)
-    assert np.isfinite(ngram_model.score_bytes(model, [ngram_model.plain(t) for t in ("", "a", "the ab", "é" * 2000)])).all()
-    for state in range(0, len(model.failure), 97):
-        chances = []
-        for byte in range(256):
-            at, total = state, 0.0
-            while not (found := ngram_model.find(model.arcs, np.array([at * 256 + byte])))[1][0]:
-                total, at = total + model.weights[at], model.failure[at]
-            chances.append(10 ** (total + model.scores[found[0][0]]))
-        assert math.isclose(sum(chances), 1, rel_tol=1e-6)
+def ngram_chance(counts, token, before, known, total):
+    """Chance of a token after a tuple of others, from the counts of all n-grams."""
+    if not before:
+        found = counts[(token,)]
+        return (found - ngram_model.WORD_DISCOUNT) / total if found else ngram_model.WORD_DISCOUNT * known / total
+    shorter = ngram_chance(counts, token, before[1:], known, total)
+    return (counts[(*before, token)] + ngram_model.PRIOR * shorter) / (counts[before] + ngram_model.PRIOR)
+
+
+def test_every_ngram_of_the_corpus_counts(make_docs):
+    texts = [" ".join(sentence(i % 5, 30).split()[i % 7 :: 1 + i % 3]) for i in range(40)] + ["", "new words only", "a"]
+    docs = make_docs(texts).repartition(6)
+    held_out = {r.doc_id for r in docs.where(fold("doc_id", 7) == 2).collect()}
+    counts, order = toxicity.Counter(), ngram_model.ORDER
+    tokens = [[None, *text.split(), None] for text in texts]
+    for i, found in enumerate(tokens):
+        if i not in held_out:
+            counts.update(tuple(found[max(end - size, 0) : end]) for end in range(2, len(found) + 1) for size in range(1, min(order, end) + 1))
+    words = [gram[0] for gram in counts if len(gram) == 1]
+    total = sum(counts[(w,)] for w in words)
+    chance = lambda token, before: ngram_chance(counts, token, before, len(words), total)
+    rows = {r.doc_id: r.score for r in ngram_model.score_corpus(docs).collect()}
+    for i, found in enumerate(tokens):
+        score = sum(math.log10(chance(found[at], tuple(found[max(at - order + 1, 0) : at]))) for at in range(1, len(found)))
+        assert math.isclose(rows[i], score, rel_tol=1e-9)
+    for before in [(), (None,), tuple(tokens[0][:2]), tuple(tokens[3][4:6]), ("unknown", "words")]:
+        assert math.isclose(sum(chance(w, before) for w in [*words, "an unknown word"]), 1, rel_tol=1e-9)
 
 
 def test_language_model_on_odd_documents(make_docs, odd_texts):
