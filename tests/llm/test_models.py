@@ -113,3 +113,14 @@ def test_language_model_on_odd_documents(make_docs, odd_texts):
     assert sorted(r.doc_id for r in rows) == list(range(len(odd_texts)))
     assert all(r.score < 0 and r.base_score < 0 for r in rows)
     assert ngram_model.score_corpus(make_docs(["x"]).limit(0)).count() == 0
+
+
+def test_an_ngram_seen_once_counts_in_a_large_corpus(make_docs):
+    once, other = "b a d c", "c d a b"
+    docs = make_docs(["a b c d " * 20_000, once, *[other] * 20])
+    parts = {r.doc_id: r.fold for r in docs.select("doc_id", fold("doc_id", 7).alias("fold")).collect()}
+    unseen = next(i for i, part in parts.items() if i > 1 and part not in (parts[0], parts[1]))
+    docs = docs.where(f"doc_id in (0, 1, {unseen})")
+    scores = {r.doc_id: r.score for r in ngram_model.score_corpus(docs, held_out_fold=parts[unseen]).collect()}
+    without = {r.doc_id: r.score for r in ngram_model.score_corpus(docs, held_out_fold=parts[1]).collect()}
+    assert scores[1] > without[1] + 1
