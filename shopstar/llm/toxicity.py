@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from shopstar.llm.byte_convnet import sample_labelled
 from shopstar.llm.rows import fold, map_rows, texts
@@ -175,14 +175,10 @@ def calibrate(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def distinct_examples(sample: DataFrame) -> DataFrame:
-    """One example of each group of copies, so that none votes or counts many times over.
-
-    Copies are told by their label and the word with the smallest checksum,
-    which near copies mostly share.
-    """
+    """One example of each group with the same label and the same words in the same order, so that no text votes many times over."""
 
     def mark(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, label, min(plain_words(text), key=lambda w: (crc32(w), w), default=b"")) for doc_id, label, text in rows)
+        return ((doc_id, label, xxh3_128_digest(b" ".join(plain_words(text)))) for doc_id, label, text in rows)
 
     marked = map_rows(sample, mark, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("mark", pa.binary())]))
     first = marked.groupBy("label", "mark").agg(F.min("doc_id").alias("doc_id"))

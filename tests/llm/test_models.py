@@ -52,6 +52,12 @@ def test_nearest_examples_match_a_full_search():
         assert np.allclose(toxicity.nearest(index, counts)[1], every[: toxicity.NEIGHBOURS])
 
 
+def test_only_copies_are_merged_as_examples(make_docs, spark):
+    texts = [f"{sentence(i % 9, 20)} same" for i in range(12)]
+    examples = make_docs(texts).selectExpr("doc_id", "cast(0 as int) as label", "text")
+    assert sorted(r.doc_id for r in toxicity.distinct_examples(examples).collect()) == list(range(9))
+
+
 def test_toxic_documents_go_and_others_stay(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
     kept = toxicity.without_toxic(docs, labels)
