@@ -1,10 +1,11 @@
 """Toxicity from the nearest labelled examples, by TF-IDF cosine over an inverted index.
 
 Terms are words and beginnings of words, so that a term also covers inflected
-and compound forms; those that tell toxic from clean examples make up the
-index. A text's nearest examples are found exactly: each term keeps its largest weight per
-block of examples, which bounds the block's best cosine, and blocks are scored
-from the highest bound down until no other block can hold a nearer example.
+and compound forms; the index has every term of the examples. A text's nearest
+examples are found exactly. Rare terms list the examples that have them, and
+these lists are added up first. Common terms keep their largest weight per block of
+examples, which bounds the block's best cosine, and blocks are finished from the
+highest bound down until no other block can hold a nearer example.
 Neighbours vote by their cosine; the examples' own votes, each without itself,
 turn the share of toxic votes into a probability.
 """
@@ -31,13 +32,15 @@ SAMPLE = 2000
 NEIGHBOURS = 15
 BLOCK = 64
 """Examples per block of the index."""
-LEAST_ASSOCIATION = 30.0
-"""Chi-square from which a term counts as telling the classes apart."""
+COMMON = 1 / 16
+"""Share of the examples from which a term counts as common."""
+LEAST_WEIGHT = 0.01
+"""Weight of terms that both classes have equally often, beside the root of the chi-square of others."""
+EVIDENCE = 20
+"""Terms named as evidence, at most: those that add most to the cosines of the nearest examples."""
 BEGINNINGS = range(4, 9)
 """Lengths, in bytes, of the beginnings of words that count as terms."""
 KNOWN_WORDS = 500_000
-MOST_TERMS = 2000
-"""Terms in the index, at most: those with the highest chi-square."""
 
 SCORES = pa.schema(
     [
@@ -63,14 +66,14 @@ class TermCounter:
 
     def __call__(self, text: str) -> Counter:
         found: Counter = Counter()
-        for word in plain_words(text):
+        for word, n in Counter(plain_words(text)).items():
             terms = self.known.get(word)
             if terms is None:
                 if len(self.known) == KNOWN_WORDS:
                     self.known.clear()
                 terms = self.known[word] = tuple(self.numbers[t] for t in forms(word) if t in self.numbers)
-            if terms:
-                found.update(terms)
+            for term in terms:
+                found[term] += n
         return found
 
 
@@ -80,10 +83,19 @@ class Index:
 
     terms: dict[bytes, int]
     idf: np.ndarray
+    """Inverse document frequency of each term, times its association with the label."""
+    starts: np.ndarray
+    """Where each term's list starts in `holders` and `held`; common terms have an empty one."""
+    holders: np.ndarray
+    """Examples (columns) that have a rare term."""
+    held: np.ndarray
+    """The term's normalized weight in each of them."""
+    rows: np.ndarray
+    """Row of each common term in `weights` and `block_max`, -1 for rare ones."""
     weights: np.ndarray
-    """Normalized weight of each term (row) in each example (column); zero columns pad the last block."""
+    """For each block, normalized weight of each common term in each example; zero columns pad the last block."""
     block_max: np.ndarray
-    """Largest weight of each term in each block."""
+    """Largest weight of each common term in each block."""
     ids: np.ndarray
     toxic: np.ndarray
     base: tuple[int, int]
@@ -92,69 +104,104 @@ class Index:
     """Vote shares and the probabilities they stand for."""
 
 
-def telling_terms(examples: DataFrame) -> list[bytes]:
-    """Terms whose presence depends on the label, by chi-square over the examples (doc_id, label, text)."""
+def terms_of_examples(examples: DataFrame) -> list[bytes]:
+    """Every term that the examples (doc_id, label, text) have."""
 
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        every, toxic = Counter(), Counter()
-        for _, label, text in rows:
-            found = {term for word in set(plain_words(text)) for term in forms(word)}
-            every.update(found)
-            if label:
-                toxic.update(found)
-        return ((term, n, toxic[term]) for term, n in every.items())
-
-    n, ones = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    counted = map_rows(examples, count, pa.schema([("term", pa.binary()), ("n", pa.int64()), ("toxic", pa.int64())]), batch_rows=20_000)
-    held = counted.groupBy("term").agg(F.sum("n").cast("double").alias("n"), F.sum("toxic").cast("double").alias("toxic")).where("n >= 3")
-    spread = F.col("n") * (n - F.col("n")) * ones * (n - ones)
+    def find(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((term,) for term in {term for *_, text in rows for word in set(plain_words(text)) for term in forms(word)})
+
+    found = map_rows(examples, find, pa.schema([("term", pa.binary())]), batch_rows=20_000).distinct()
+    return sorted(found.toArrow()["term"].to_pylist())
+
+
+def association(examples: list[tuple[int, int, np.ndarray]], n_terms: int) -> np.ndarray:
+    """How far each term tells toxic from clean examples: the root of its chi-square, and a little for every term."""
+    every, toxic = np.zeros(n_terms), np.zeros(n_terms)
+    for _, label, counts in examples:
+        every[counts[:, 0]] += 1
+        toxic[counts[:, 0]] += label
+    n, ones = len(examples), sum(label for _, label, _ in examples)
+    spread = every * (n - every) * ones * (n - ones)
     # With both labels and presence split in two, the difference of products is n * toxic - every * ones.
-    association = n * (n * F.col("toxic") - F.col("n") * ones) ** 2 / F.nullif(spread, F.lit(0.0))
-    telling = held.select("term", association.alias("association")).where(F.col("association") >= LEAST_ASSOCIATION)
-    return [bytes(r.term) for r in telling.orderBy(F.desc("association"), "term").limit(MOST_TERMS).collect()]
+    return LEAST_WEIGHT + np.sqrt(n) * np.abs(n * toxic - every * ones) / np.sqrt(np.maximum(spread, 1))
+
 
+def pairs(counts: Counter) -> np.ndarray:
+    """Term numbers and their counts, a row for each term."""
+    return np.array([*counts.items()], np.int64).reshape(-1, 2)
 
-def vector(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and normalized TF-IDF weights of a text's counts."""
-    terms = np.fromiter(counts, np.int64, len(counts))
-    weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * idf[terms]
+
+def vector(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers and normalized TF-IDF weights of a text's counts (rows of `pairs`)."""
+    terms = counts[:, 0]
+    weights = (1 + np.log(counts[:, 1])) * idf[terms]
     return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
 
-def build_index(examples: list[tuple[int, int, Counter]], terms: list[bytes], frequencies: dict[int, int], n_docs: int) -> Index:
+def build_index(examples: list[tuple[int, int, np.ndarray]], terms: list[bytes], frequencies: dict[int, int], n_docs: int) -> Index:
     """Index (doc_id, label, counts by term number) with the corpus's document frequencies."""
     idf = np.log([(n_docs + 1) / (frequencies.get(t, 0) + 1) + 1 for t in range(len(terms))])
-    held = [e for e in examples if e[2]]
-    weights = np.zeros((len(terms), -(-len(held) // BLOCK) * BLOCK))
-    for column, (_, _, counts) in enumerate(held):
-        found, values = vector(counts, idf)
-        weights[found, column] = values
-    bare = [label for _, label, counts in examples if not counts]
+    held = [e for e in examples if len(e[2])]
+    idf = idf * association(held, len(terms))
+    vectors = [vector(counts, idf) for _, _, counts in held]
+    found, values = (np.concatenate([np.empty(0, kind), *(v[i] for v in vectors)]) for i, kind in enumerate((np.int64, np.float64)))
+    columns = np.repeat(np.arange(len(held)), [len(v[0]) for v in vectors])
+    sizes = np.bincount(found, minlength=len(terms))
+    common = sizes > COMMON * len(held)
+    rows = np.where(common, np.cumsum(common) - 1, -1)
+    blocks = -(-len(held) // BLOCK)
+    weights = np.zeros((blocks, common.sum(), BLOCK), np.float32)
+    often = common[found]
+    weights[columns[often] // BLOCK, rows[found[often]], columns[often] % BLOCK] = values[often]
+    rare = np.flatnonzero(~often)
+    rare = rare[np.argsort(found[rare], kind="stable")]
+    bare = [label for _, label, counts in examples if not len(counts)]
     index = Index(
-        {t: i for i, t in enumerate(terms)}, idf, weights, weights.reshape(len(terms), weights.shape[1] // BLOCK, BLOCK).max(axis=2),
+        {t: i for i, t in enumerate(terms)}, idf, np.append(0, np.cumsum(np.where(common, 0, sizes))),
+        columns[rare].astype(np.int32), values[rare].astype(np.float32),
+        rows.astype(np.int32), weights, weights.max(axis=2).T,
         np.array([i for i, _, _ in held], np.int64), np.array([y for _, y, _ in held], np.float64),
         (sum(bare), len(bare)), (np.array([0.0, 1.0]), np.array([0.0, 1.0])),
     )
-    shares = [share_of_votes(index, *nearest(index, counts, without=column)) for column, (_, _, counts) in enumerate(held)]
+    shares = [share_of_votes(index, *nearest(index, *v, without=column)[:2]) for column, v in enumerate(vectors)]
     return Index(**{**vars(index), "steps": calibrate(np.array(shares), index.toxic)})
 
 
-def nearest(index: Index, counts: Counter, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and cosines of the nearest examples, exactly; ties go to the earlier example."""
-    terms, values = vector(counts, index.idf)
-    bounds = values @ index.block_max[terms]
+def weigh(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows, each times its value; unlike a matrix product it starts no threads, which would crowd the tasks' cores."""
+    return np.einsum("i,ij->j", values, rows)
+
+
+def nearest(index: Index, terms: np.ndarray, values: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Columns and cosines of the nearest examples, exactly, and what each term adds to these cosines.
+
+    Ties go to the earlier example.
+    """
+    sizes = index.starts[terms + 1] - index.starts[terms]
+    ends = np.cumsum(sizes)
+    listed = np.arange(sizes.sum()) + np.repeat(index.starts[terms] - ends + sizes, sizes)
+    holders, parts = index.holders[listed], index.held[listed] * np.repeat(values, sizes)
+    cosines_by_rare = np.bincount(holders, parts, len(index.weights) * BLOCK)
+    often = np.flatnonzero(index.rows[terms] >= 0)
+    rows, common = index.rows[terms[often]], values[often]
+    bounds = cosines_by_rare.reshape(-1, BLOCK).max(axis=1) + weigh(common, index.block_max[rows])
     columns, cosines = np.empty(0, np.int64), np.empty(0)
     for block in np.argsort(-bounds, kind="stable"):
         if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
             break
         start = block * BLOCK
-        found = values @ index.weights[terms, start : start + BLOCK]
-        new = np.flatnonzero(found > 0) + start
+        found = cosines_by_rare[start : start + BLOCK] + weigh(common, index.weights[block][rows])
+        new = np.flatnonzero(found > (cosines[-1] - 1e-12 if len(cosines) == NEIGHBOURS else 0)) + start
         new = new[new != without]
-        columns, cosines = np.append(columns, new), np.append(cosines, found[new - start])
-        order = np.lexsort((columns, -cosines.round(12)))[:NEIGHBOURS]
-        columns, cosines = columns[order], cosines[order]
-    return columns, cosines
+        if len(new):
+            columns, cosines = np.append(columns, new), np.append(cosines, found[new - start])
+            order = np.lexsort((columns, -cosines.round(12)))[:NEIGHBOURS]
+            columns, cosines = columns[order], cosines[order]
+    near = np.zeros(len(cosines_by_rare), bool)
+    near[columns] = True
+    added = np.bincount(np.repeat(np.arange(len(terms)), sizes), parts * near[holders], len(terms)).astype(float)  # whole numbers if nothing is listed
+    added[often] = common * index.weights[columns // BLOCK, rows[:, None], columns % BLOCK].sum(axis=1, dtype=np.float64)
+    return columns, cosines, added
 
 
 def share_of_votes(index: Index, columns: np.ndarray, cosines: np.ndarray) -> float:
@@ -185,14 +232,15 @@ def distinct_examples(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(first.select("doc_id")), "doc_id").select("doc_id", "label", "text")
 
 
-def score(index: Index, found: Counter) -> tuple[float, list[int], list[str]]:
-    """Probability that a text with these terms is toxic, its nearest examples and the terms' names."""
-    columns, cosines = nearest(index, found) if found and len(index.ids) else (np.empty(0, np.int64), np.empty(0))
-    if not len(columns):
+def score(index: Index, names: list[bytes], found: Counter) -> tuple[float, list[int], list[str]]:
+    """Probability that a text with these terms is toxic, its nearest examples and the names of the terms that it shares with them."""
+    if not found:
         return (index.base[0] + 0.5) / (index.base[1] + 1), [], []
-    share = share_of_votes(index, columns, cosines)
-    names = list(index.terms)
-    return float(np.interp(share, *index.steps)), index.ids[columns].tolist(), [names[t].decode(errors="replace") for t in sorted(found)]
+    terms, values = vector(pairs(found), index.idf)
+    columns, cosines, added = nearest(index, terms, values)
+    shared = [i for i in np.lexsort((terms, -added.round(12)))[:EVIDENCE].tolist() if added[i] > 0]
+    probability = float(np.interp(share_of_votes(index, columns, cosines), *index.steps))
+    return probability, index.ids[columns].tolist(), [names[terms[i]].decode(errors="replace") for i in shared]
 
 
 def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[dict[int, int], int]:
@@ -208,30 +256,29 @@ def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[dict[int,
 
     schema = pa.schema([("term", pa.int64()), ("docs", pa.int64())])
     counted = map_rows(texts(docs).select("text"), count, schema).groupBy("term").agg(F.sum("docs").alias("docs"))
-    frequencies = {r.term: r.docs for r in counted.collect()}
+    found = counted.toArrow()
+    frequencies = dict(zip(found["term"].to_pylist(), found["docs"].to_pylist(), strict=True))
     return frequencies, frequencies.pop(-1, 0)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
     """Index a bounded sample of labelled documents under the whole corpus's document frequencies.
 
-    Only the examples' counts of telling terms reach the driver, never their texts.
+    Only the examples' counts of terms reach the driver, never their texts.
     """
     path = new_run_dir(docs.sparkSession, "examples")
     sample_labelled(docs, labels, "toxic", per_class).write.parquet(path)
     examples = distinct_examples(docs.sparkSession.read.parquet(path))
-    terms = telling_terms(examples)
+    terms = terms_of_examples(examples)
     numbers = {t: i for i, t in enumerate(terms)}
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         terms_of = TermCounter(numbers)
         for doc_id, label, text in rows:
-            found = terms_of(text)
-            yield doc_id, label, list(found), list(found.values())
+            yield doc_id, label, pairs(terms_of(text)).tobytes()
 
-    counts = pa.list_(pa.int64())
-    rows = map_rows(examples, count, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("terms", counts), ("counts", counts)])).collect()
-    held = sorted(((r.doc_id, r.label, Counter(dict(zip(r.terms, r.counts, strict=True)))) for r in rows), key=lambda x: x[0])
+    rows = map_rows(examples, count, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("counts", pa.binary())])).collect()
+    held = [(r.doc_id, r.label, np.frombuffer(r.counts, np.int64).reshape(-1, 2)) for r in sorted(rows, key=lambda r: r.doc_id)]
     return build_index(held, terms, *document_frequencies(docs, terms))
 
 
@@ -240,8 +287,8 @@ def score_documents(docs: DataFrame, index: Index) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        terms_of = TermCounter(shared.value.terms)
-        return ((doc_id, *score(shared.value, terms_of(text))) for doc_id, text in rows)
+        terms_of, names = TermCounter(shared.value.terms), list(shared.value.terms)
+        return ((doc_id, *score(shared.value, names, terms_of(text))) for doc_id, text in rows)
 
     return map_rows(texts(docs), run, SCORES)
 
@@ -251,8 +298,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
 
     Returns doc_id, held_out, score, predicted (1 from 0.5 on), neighbours and
     terms. Each row of `docs` gives one row, repeated ones too; an empty table
-    gives none. Texts without a telling term, null and empty ones among them,
-    get the toxic share of such examples. Without labels every score is 0.5.
+    gives none. Texts without any term of the examples, null and empty ones among
+    them, get the toxic share of such examples. Without labels every score is 0.5.
     """
     index = train(docs, labels.where(fold("doc_id", folds) != held_out_fold))
     scored = score_documents(docs, index)
@@ -265,11 +312,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, with all their columns, whose score stays below `least`; null and empty texts stay."""
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
-    counters: list[TermCounter] = []
+    known: list[tuple[TermCounter, list[bytes]]] = []
 
     def keep(text):
-        if not counters:
-            counters.append(TermCounter(shared.value.terms))
-        return not text or score(shared.value, counters[0](text))[0] < least
+        if not known:
+            known.append((TermCounter(shared.value.terms), list(shared.value.terms)))
+        terms_of, names = known[0]
+        return not text or score(shared.value, names, terms_of(text))[0] < least
 
     return docs.where(F.udf(keep, "boolean")("text"))
