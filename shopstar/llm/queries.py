@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import byte_bpe, byte_convnet, decontamination, near_dedup, ngram_model, passages, token_counter, toxicity
+from shopstar.llm import (
+    byte_bpe,
+    byte_convnet,
+    decontamination,
+    lexical_search,
+    near_dedup,
+    ngram_model,
+    passages,
+    sharding,
+    token_counter,
+    toxicity,
+)
 
 TOKEN_LIMIT = 1024
 """Tokens from which a document counts as over the limit of a model's context."""
@@ -63,3 +74,16 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:
+    """The shard and slot of each document, with the size and checksum of its text; shards hold equally many rows."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, sf_dir, "documents").select("doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shard_documents(docs, shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
