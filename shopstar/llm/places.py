@@ -34,7 +34,13 @@ def part_of(key: Column, bounds: list[int]) -> Column:
     padded = sorted(bounds) + [HIGHEST] * (2**bits - 1 - len(bounds))
     table = F.split(F.lit(",".join(map(str, padded))), ",").cast("array<long>")
     steps = F.array(*(F.lit(2**i) for i in reversed(range(bits)))) if bits else F.array().cast("array<int>")
-    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.element_at(table, at + step) <= key, step).otherwise(0))
+
+    def halve(so_far: Column, step: Column) -> Column:
+        at, key = so_far["at"], so_far["key"]
+        return F.struct((at + F.when(F.element_at(table, at + step) <= key, step).otherwise(0)).alias("at"), key.alias("key"))
+
+    # The key is part of the start, since what a step reads from outside is worked out anew in each.
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), key.alias("key")), halve)["at"]
 
 
 def with_places(rows: DataFrame, name: str, key: Column, order: list[str], group: list[str] | None = None, total: str = "_total") -> DataFrame:
@@ -55,5 +61,5 @@ def with_places(rows: DataFrame, name: str, key: Column, order: list[str], group
     for g in group:
         matches &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
     inside = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order))
-    numbered = ranged.withColumn("_inside", inside).join(offsets, matches)
+    numbered = ranged.withColumn("_inside", inside).join(offsets, matches, "left")  # all match; an inner join would first work out the range again to test it for null
     return numbered.withColumn(name, F.col("_offset") + F.col("_inside") - 1).select(*rows.columns, name, total)

@@ -59,14 +59,17 @@ def curve_steps(dimensions: int) -> tuple[list[int], list[int]]:
 def curve_index(cells: list[Column], bits: int = BITS) -> Column:
     """Place on the Hilbert curve of a point with these cells, each of `bits` bits."""
     places, states = (F.array(*map(F.lit, table)) for table in curve_steps(len(cells)))
+    corners = 2 ** len(cells)
 
-    def step(so_far: Column, bit: Column) -> Column:
-        corner = reduce(lambda a, b: a + b, (F.call_function("shiftright", cell, bit).bitwiseAND(1) * 2**i for i, cell in enumerate(cells)))
-        at = so_far["state"] * 2 ** len(cells) + corner + 1
-        return F.struct(F.element_at(states, at).alias("state"), (so_far["index"] * 2 ** len(cells) + F.element_at(places, at)).alias("index"))
+    def corner(bit: int) -> Column:
+        return reduce(Column.__add__, (F.shiftright(cell, bit).bitwiseAND(1) * 2**i for i, cell in enumerate(cells)))
+
+    def step(so_far: Column, corner: Column) -> Column:
+        at = so_far["state"] * corners + corner + 1
+        return F.struct(F.element_at(states, at).alias("state"), (so_far["index"] * corners + F.element_at(places, at)).alias("index"))
 
     start = F.struct(F.lit(0).alias("state"), F.lit(0).cast("long").alias("index"))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, step)["index"]
+    return F.aggregate(F.array(*map(corner, reversed(range(bits)))), start, step)["index"]
 
 
 def dimension_keys(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
@@ -87,7 +90,8 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: tuple[str, ...] =
     dimension has a single value, the others decide. Repeated rows get slots of
     their own. With fewer documents than shards, some shards stay empty; an empty
     table gives no rows. Columns named shard or slot are replaced. `docs` is read
-    several times, mostly its dimensions alone, and should be a stored table.
+    several times, all but once for its dimensions and doc_id alone, and should be a
+    stored table.
     """
     docs = docs.drop("shard", "slot")
     keys = dimension_keys(docs, dimensions)
@@ -95,8 +99,9 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: tuple[str, ...] =
     # A frequent value's bound is repeated, so that the cells after it lie as far off as its rows are many.
     cells = [part_of(k, sorted(b or [])) for k, b in zip(keys, bounds, strict=True)]
     rest = 63 - BITS * len(dimensions)  # bits below the curve index, which spread the documents of one cell
-    spread = F.shiftrightunsigned(F.xxhash64(*docs.columns), 64 - rest)
-    along = docs.withColumn("_along", F.shiftleft(curve_index(cells), rest) + spread)
+    spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - rest)
+    cell_columns = {f"_cell{i}": cell for i, cell in enumerate(cells)}
+    along = docs.withColumns(cell_columns).withColumn("_along", F.shiftleft(curve_index([F.col(c) for c in cell_columns]), rest) + spread).drop(*cell_columns)
     placed = with_places(along, "_place", F.col("_along"), ["_along", *docs.columns])
     placed = placed.withColumn("shard", F.expr(f"_place * {shards} div _total").cast("int"))
     first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
