@@ -75,5 +75,5 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     sides = [alone.select(F.col("product_id").alias(f"product_{s}"), F.col("carts").alias(f"carts_{s}")) for s in "ab"]
     every = products.agg(F.count(F.lit(1)).alias("every"))  # one row
     return together.join(sides[0], "product_a").join(sides[1], "product_b").crossJoin(F.broadcast(every)).select(
-        "product_a", "product_b", "carts", "carts_a", "carts_b", (F.col("carts") * F.col("every") / (F.col("carts_a") * F.col("carts_b"))).alias("lift")
+        "product_a", "product_b", "carts", "carts_a", "carts_b", (F.col("carts").cast("double") * F.col("every") / (F.col("carts_a").cast("double") * F.col("carts_b"))).alias("lift")
     )

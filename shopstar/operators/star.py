@@ -52,25 +52,38 @@ def _int_out_of_range(column: str) -> Column:
     return ~F.col(column).between(-LARGEST_INT - 1, LARGEST_INT)
 
 
-def _user_violation() -> tuple[Column, Column]:
-    checks = [(out, "too_long", ~fits(src, w)) for out, src, w in USER_TEXT_WIDTHS]
-    checks += [("user_id", "out_of_range", _int_out_of_range("id")), ("age", "out_of_range", _int_out_of_range("age"))]
-    return _first_violation(checks)
+def _key_checks(column_name: str) -> list[tuple[str, str, Column]]:
+    """A dimension row needs an id, which must fit its INT key."""
+    return [(column_name, "missing", F.col("id").isNull()), (column_name, "out_of_range", _int_out_of_range("id"))]
 
 
-def _product_violation() -> tuple[Column, Column]:
+def _user_checks() -> list[tuple[str, str, Column]]:
+    return [(out, "too_long", ~fits(src, w)) for out, src, w in USER_TEXT_WIDTHS]
+
+
+def _product_checks() -> list[tuple[str, str, Column]]:
     checks = [(out, "too_long", ~fits(src, w)) for out, src, w in PRODUCT_TEXT_WIDTHS]
-    checks.append(("price", "out_of_range", money_out_of_range("price")))
-    checks.append(("product_id", "out_of_range", _int_out_of_range("id")))
-    return _first_violation(checks)
+    return [*checks, ("price", "out_of_range", money_out_of_range("price"))]
+
+
+def _user_violation(keys: bool = True) -> tuple[Column, Column]:
+    more = [*_key_checks("user_id"), ("age", "out_of_range", _int_out_of_range("age"))] if keys else []
+    return _first_violation(_user_checks() + more)
+
+
+def _product_violation(keys: bool = True) -> tuple[Column, Column]:
+    return _first_violation(_product_checks() + (_key_checks("product_id") if keys else []))
 
 
-def dimension_rejects(clean_users: DataFrame, clean_products: DataFrame) -> DataFrame:
-    """Clean rows that do not fit the warehouse types, with the first reason."""
+def dimension_rejects(clean_users: DataFrame, clean_products: DataFrame, keys: bool = True) -> DataFrame:
+    """Clean rows that the dimensions cannot hold, with the first reason.
+
+    Without `keys` only values are judged: texts and prices that do not fit their columns.
+    """
     out = []
     for entity, df, violation in (
-        ("users", clean_users, _user_violation()),
-        ("products", clean_products, _product_violation()),
+        ("users", clean_users, _user_violation(keys)),
+        ("products", clean_products, _product_violation(keys)),
     ):
         name, reason = violation
         out.append(
@@ -99,11 +112,8 @@ def distinct_user_projection(clean_users: DataFrame) -> DataFrame:
 
 
 def user_dimension_rows(clean_users: DataFrame) -> DataFrame:
-    """Per id, the lowest-`_seq` conforming clean user, as dimension columns.
-
-    Rows without an id cannot be keyed and never enter the dimension.
-    """
-    first = keep_first(conforming_users(clean_users).filter(F.col("id").isNotNull()), ["id"])
+    """Per id, the lowest-`_seq` conforming clean user, as dimension columns."""
+    first = keep_first(conforming_users(clean_users), ["id"])
     return first.select(
         F.col("id").cast("int").alias("user_id"),
         F.col("firstName").alias("first_name"),
@@ -114,11 +124,8 @@ def user_dimension_rows(clean_users: DataFrame) -> DataFrame:
 
 
 def product_dimension_rows(clean_products: DataFrame) -> DataFrame:
-    """Per id, the lowest-`_seq` conforming clean product, as dimension columns.
-
-    Rows without an id cannot be keyed and never enter the dimension.
-    """
-    first = keep_first(conforming_products(clean_products).filter(F.col("id").isNotNull()), ["id"])
+    """Per id, the lowest-`_seq` conforming clean product, as dimension columns."""
+    first = keep_first(conforming_products(clean_products), ["id"])
     return first.select(
         F.col("id").cast("int").alias("product_id"),
         "title",
@@ -214,7 +221,7 @@ def tag_sale_lines(lines: DataFrame, product_keys: DataFrame, frequent: list | N
 
 def rejected_lines(tagged: DataFrame, *kept: str) -> DataFrame:
     return tagged.filter(F.col("reason").isNotNull()).select(
-        *kept, "cart_seq", "line_no", "cart_id", "user_id", "product_id", "reason"
+        *kept, "cart_seq", "line_no", "cart_id", "user_id", "product_id", "date", "price", "quantity", "reason"
     )
 
 

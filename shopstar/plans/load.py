@@ -87,6 +87,11 @@ def _write_observed(df: DataFrame, path: str, *metrics) -> dict:
     return {k: int(v or 0) for k, v in obs.get.items()}
 
 
+def stage_table(df: DataFrame, name: str, path: str) -> int:
+    """Write rows to `path` in a table's layout; return how many."""
+    return _write_observed(_as_table(df, name), path)["rows"]
+
+
 def _stage(spark: SparkSession, df: DataFrame, path: str, *metrics) -> tuple[DataFrame, dict]:
     """Write `df` to `path`, return it read back under its own schema (no
     schema inference) and the observed metrics."""
@@ -122,6 +127,26 @@ def _id_ranges(ids: list[int]) -> Column:
     return reduce(or_, (F.col("time_id").between(*r) for r in ranges), F.lit(False))
 
 
+def first_new_sales(warehouse: Warehouse, tagged: DataFrame, time_map: DataFrame, *kept: str) -> DataFrame:
+    """The first accepted line for each buyer, product and day without a stored sale.
+
+    `tagged` has cart lines with their quarantine reason, null if accepted, and is
+    read twice; `time_map` has the time_id of each date.
+    """
+    accepted = (
+        tagged.filter(F.col("reason").isNull())
+        .join(F.broadcast(time_map), "date")
+        .withColumn("user_id", F.col("user_id").cast("int"))
+        .withColumn("product_id", F.col("product_id").cast("int"))
+    )
+    stored_fact = warehouse.read("fact_sales").select(*GRAIN)
+    if warehouse.exists("fact_sales"):
+        # Only stored sales on these dates can conflict; their number is bounded by the calendar.
+        dates = tagged.select("date").distinct().join(F.broadcast(time_map), "date").select("time_id").collect()
+        stored_fact = stored_fact.filter(_id_ranges([r.time_id for r in dates]))
+    return ops.keep_first_sales(accepted, GRAIN, *kept).join(stored_fact, GRAIN, "left_anti")
+
+
 @dataclass(frozen=True)
 class Batches:
     """How a load's sales are committed in parts.
@@ -160,6 +185,7 @@ def load_star(
     """
     if on_violation not in ON_VIOLATION:
         raise ValueError(f"on_violation must be one of {ON_VIOLATION}")
+    warehouse.finish_exchanges()
     stage = warehouse.new_staging_dir()
     report = LoadReport(staging=stage)
     counts = report.counts
@@ -183,7 +209,7 @@ def load_star(
     stored = warehouse.star()
 
     def write_table(df: DataFrame, name: str) -> Callable[[], int]:
-        return lambda: _write_observed(_as_table(df, name), paths[name])["rows"]
+        return lambda: stage_table(df, name, paths[name])
 
     def write_time() -> int:
         new_dates = ops.observed_dates(clean_carts).join(stored["dim_time"].select("date"), "date", "left_anti")
@@ -247,22 +273,11 @@ def load_star(
         ops.rejected_lines(tagged, *part).withColumn("load_id", F.lit(load_id)), stored_rejects, ["cart_seq", "line_no"]
     )
 
-    accepted = (
-        tagged.filter(F.col("reason").isNull())
-        .join(F.broadcast(time_map), "date")
-        .withColumn("user_id", F.col("user_id").cast("int"))
-        .withColumn("product_id", F.col("product_id").cast("int"))
-    )
-    stored_fact = stored["fact_sales"].select(*GRAIN)
-    if warehouse.exists("fact_sales"):
-        # Only stored sales on this load's dates can conflict; their number is bounded by the calendar.
-        dates = tagged.select("date").distinct().join(F.broadcast(time_map), "date").select("time_id").collect()
-        stored_fact = stored_fact.filter(_id_ranges([r.time_id for r in dates]))
-    new_sales = ops.keep_first_sales(accepted, GRAIN, *part).join(stored_fact, GRAIN, "left_anti")
+    new_sales = first_new_sales(warehouse, tagged, time_map, *part)
 
     def write_sales() -> dict[str, int]:
         """Stage the new sales, then number them without gaps from the written files."""
-        kept = new_sales.select(*GRAIN, "unit_price", "quantity", "price_defaulted", *part)
+        kept = new_sales.select(*GRAIN, "unit_price", "quantity", "cart_seq", "price_defaulted", *part)
         if batches:
             kept = kept.hint("rebalance", *part)
         kept = kept.sortWithinPartitions(*part, "time_id", "user_id")
@@ -307,6 +322,7 @@ def load_star(
     )
     audit.coalesce(1).write.mode("append").parquet(warehouse.table_path("load_audit"))
     report.committed.append("load_audit")
+    warehouse.refresh()
     return report
 
 

@@ -2,14 +2,17 @@
 
 The folder is the source of truth: `<path>/<table>` holds each table, and
 `<path>/_staging/<run>` holds the validated deltas of one load until they
-are appended. Stored rows are never rewritten; loads only append rows whose
-key the table lacks. `publish()` registers the tables in the session catalog
-(created only if absent) and replaces the five report views over them.
+are appended. Loads never rewrite stored rows; they only append rows whose
+key the table lacks. Jobs that take rows back out exchange whole files
+(`exchange`), which a later run completes if they stop halfway. `publish()`
+registers the tables in the session catalog (created only if absent) and
+replaces the five report views over them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import uuid
 
@@ -35,6 +38,11 @@ SIDE_TABLES: dict[str, StructType] = {
 ID_MARKS = "_id_marks"
 ID_MARKS_SCHEMA = "table_name string, column_name string, max_id bigint"
 
+# Exchanges of files that are under way, and after them those completed.
+CHANGES = "_changes"
+# Files that exchanges took out of the tables, by run. Nothing reads them again.
+RETIRED = "_retired"
+
 # Column order the tables are stored in.
 TABLE_SCHEMAS: dict[str, StructType] = {**STAR_SCHEMAS, **SIDE_TABLES}
 
@@ -108,6 +116,50 @@ class Warehouse:
             moved += 1
         return moved
 
+    def exchange(self, run: str, added: dict[str, str], retired: dict[str, list[str]]) -> None:
+        """Move staged datasets into tables and other files out of them, all or nothing.
+
+        `added` maps tables to staged folders, `retired` to names of files in the
+        table. The moves are first written down, so that if this call is stopped,
+        `finish_exchanges` completes them. Retired files are kept under `_retired`.
+        """
+        fs, _ = _fs(self.spark, self.path)
+        moves = []
+        for name, files in retired.items():
+            moves += [(f"{self.table_path(name)}/{f}", f"{self.path}/{RETIRED}/{run}/{name}/{f}") for f in files]
+        for name, staged in added.items():
+            files = [s.getPath().getName() for s in fs.listStatus(_fs(self.spark, staged)[1])]
+            moves += [(f"{staged}/{f}", f"{self.table_path(name)}/{f}") for f in files if f[0] not in "_."]
+        self.write_note(f"{CHANGES}/drafts", run, json.dumps(moves))
+        # The rename makes the whole note appear at once.
+        self._move(f"{self.path}/{CHANGES}/drafts/{run}", f"{self.path}/{CHANGES}/open/{run}")
+        self.finish_exchanges()
+
+    def finish_exchanges(self) -> None:
+        """Complete exchanges of files that were stopped; every writer calls this first."""
+        fs, folder = _fs(self.spark, f"{self.path}/{CHANGES}/open")
+        if not fs.exists(folder):
+            return
+        for status in fs.listStatus(folder):
+            run = status.getPath().getName()
+            if run.startswith("."):
+                continue
+            stream = fs.open(status.getPath())
+            moves = json.loads(bytes(stream.readAllBytes()))
+            stream.close()
+            for source, target in moves:
+                if path_exists(self.spark, source):
+                    self._move(source, target)
+            self._move(f"{self.path}/{CHANGES}/open/{run}", f"{self.path}/{CHANGES}/done/{run}")
+        self.refresh()
+
+    def _move(self, source: str, target: str) -> None:
+        fs, src = _fs(self.spark, source)
+        _, dst = _fs(self.spark, target)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise RuntimeError(f"could not move {source} to {target}")
+
     def insert_if_absent(self, name: str, batch: DataFrame, keys: list[str], order: str | None = None) -> int:
         """Append the batch rows whose key the table lacks; return how many.
 
@@ -219,12 +271,20 @@ class Warehouse:
             objects.append((report.view, "view"))
         return objects
 
+    def refresh(self) -> None:
+        """Let published tables and views see files that came or went since they were last read."""
+        if self.spark.catalog.databaseExists(self.database):
+            for name in STAR_TABLES:
+                self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
     def view(self, name: str) -> DataFrame:
-        """All rows of a report view; an unknown name raises.
+        """All rows of a report view over the tables as they are now; an unknown name raises.
 
         Views live in the session's catalog. A session that has none of this
-        warehouse's publishes them first, from the stored tables as they are.
+        warehouse's publishes them first.
         """
-        if not self.spark.catalog.databaseExists(self.database):
+        if self.spark.catalog.databaseExists(self.database):
+            self.refresh()
+        else:
             self.publish()
         return self.spark.table(f"{self.database}.{name}")

@@ -303,7 +303,7 @@ def distinct_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     return star_ops.dimension_rejects(
-        cleaning.clean_users(_users(spark, folder)), cleaning.clean_products(raw_products(spark, folder))
+        cleaning.clean_users(_users(spark, folder)), cleaning.clean_products(raw_products(spark, folder)), keys=False
     )
 
 

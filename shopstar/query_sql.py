@@ -391,7 +391,9 @@ QUARANTINE_SUMMARY_SQL = _with(
     "SELECT 'line' AS kind, reason, CAST(count(*) AS BIGINT) AS rows FROM rejected_lines GROUP BY reason "
     "UNION ALL SELECT entity, reason || ':' || column_name, CAST(count(*) AS BIGINT) FROM ("
     + _CONFORM_SELECT
-    + ") GROUP BY entity, reason, column_name"
+    + ") GROUP BY entity, reason, column_name "
+    "UNION ALL SELECT 'users', 'missing:user_id', CAST(count(*) AS BIGINT) FROM conforming_users WHERE id IS NULL HAVING count(*) > 0 "
+    "UNION ALL SELECT 'products', 'missing:product_id', CAST(count(*) AS BIGINT) FROM conforming_products WHERE id IS NULL HAVING count(*) > 0"
 )
 
 TOP_BRANDS_PER_MONTH_SQL = _with(

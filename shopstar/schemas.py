@@ -101,7 +101,7 @@ DIM_TIME = T.StructType(_fields("time_id int, date date, year int, month int, da
 FACT_SALES = T.StructType(
     _fields(
         "sale_id long, user_id int, product_id int, time_id int, unit_price money,"
-        "quantity int"
+        "quantity int, cart_seq long"
     )
 )
 
@@ -112,12 +112,12 @@ STAR_SCHEMAS = {
     "fact_sales": FACT_SALES,
 }
 
-# Quarantined cart lines: keys and reasons only, with the load that
+# Quarantined cart lines with all that a later sale needs, and the load that
 # quarantined them (its staging folder name).
 REJECTED_LINES = T.StructType(
     _fields(
         "cart_seq long, line_no int, cart_id long, user_id long, product_id long,"
-        "reason string, load_id string"
+        "date date, price double, quantity long, reason string, load_id string"
     )
 )
 

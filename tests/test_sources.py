@@ -11,6 +11,7 @@ import pytest
 
 from shopstar.schemas import CART_DOCUMENT, PRODUCT_DOCUMENT, RAW_PRODUCTS
 from shopstar.sources.collections import collection_scan, raw_carts, raw_users
+from shopstar.sources.json_arrays import array_documents
 from shopstar.sources.json_files import current_landing, field_counts, ingest_directory, json_array_scan
 
 CARTS = [
@@ -100,3 +101,43 @@ def test_collection_scan_of_a_missing_collection_is_typed_and_empty(spark):
 
 def test_cart_document_schema_reads_numbers_as_text():
     assert CART_DOCUMENT["transaction_date"].dataType.simpleString() == "string"
+
+
+def test_large_arrays_are_cut_in_the_same_documents_wherever_their_ranges_begin(spark):
+    tricky = ['}{][,"', "a\\", '\\"}', "line\nbreak", "é}日", "", "]" * 30]
+    docs = [{"id": i, "note": tricky[i % 7] * (i % 4), "deep": [{"x": [{}, {"y": tricky[i % 5]}]}] if i % 3 else None} for i in range(400)]
+    folder = tempfile.mkdtemp(prefix="json-")
+    for name, indent in (("dense.json", None), ("pretty.json", 2)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            json.dump(docs, fh, indent=indent, ensure_ascii=name == "dense.json")
+        found = {}
+        for size in ("700", "5000", "64m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            try:
+                elements = array_documents(spark, os.path.join(folder, name))
+                found[size] = {r.number: json.loads(r.value) for r in elements.collect()}
+                assert size != "700" or elements.rdd.getNumPartitions() > 20
+            finally:
+                spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert all(f == dict(enumerate(docs)) for f in found.values())
+
+
+@pytest.mark.parametrize("text", ['[{"id": 1}', '[{"id": 1}, {"id": 2]', '[{"id": 1} {"id": 2}]', '[{"id": 1}, 2]', '[{"id": "1}]', '{"id": 1}', '[{"id": 1}] more'])
+def test_damaged_arrays_are_refused(spark, text):
+    path = os.path.join(tempfile.mkdtemp(prefix="json-"), "carts.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    with pytest.raises(Exception):
+        json_array_scan(spark, path).collect()
+
+
+def test_nested_fields_without_a_declaration_are_landed(spark):
+    source, landing = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="landing-")
+    _write(source, "users.json", [{**USERS[0], "address": {**USERS[0]["address"], "postalCode": "50000", "at": {"lat": 1.5}}}, USERS[1]])
+    _write(source, "carts.json", [{**CARTS[0], "products": [{"id": 10, "price": 2.5, "quantity": 2, "title": "Pen"}]}])
+    ingest_directory(spark, source, landing)
+    folder = current_landing(spark, landing)
+    user = spark.read.parquet(f"{folder}/users.parquet").where("id = 1").first()
+    assert (user.address.city, user.address.postalCode, user.address["at"].lat) == ("Recife", "50000", 1.5)
+    assert spark.read.parquet(f"{folder}/carts.parquet").first().products[0].title == "Pen"
+    assert raw_users(spark, folder).where("id = 1").first().address.asDict() == USERS[0]["address"]
