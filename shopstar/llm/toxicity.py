@@ -4,8 +4,8 @@ Terms are words and beginnings of words, so that a term also covers inflected
 and compound forms; the index has every term of the examples. A text's nearest
 examples are found exactly. Rare terms list the examples that have them, and
 these lists are added up first. Common terms keep their largest weight per block of
-examples, which bounds the block's best cosine, and blocks are finished from the
-highest bound down until no other block can hold a nearer example.
+examples, which bounds the block's best cosine, and only blocks that may hold a nearer
+example are finished. Similar examples share a block, which keeps the bounds tight.
 Neighbours vote by their cosine; the examples' own votes, each without itself,
 turn the share of toxic votes into a probability.
 """
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from shopstar.llm.byte_convnet import sample_labelled
 from shopstar.llm.rows import fold, map_rows, texts
-from shopstar.llm.words import plain_words
+from shopstar.llm.words import hashes, plain_words
 from shopstar.session import new_run_dir
 
 SAMPLE = 2000
@@ -40,8 +41,15 @@ EVIDENCE = 20
 """Terms named as evidence, at most: those that add most to the cosines of the nearest examples."""
 BEGINNINGS = range(4, 9)
 """Lengths, in bytes, of the beginnings of words that count as terms."""
-KNOWN_WORDS = 500_000
-
+KNOWN_WORDS = 200_000
+BATCH_TEXTS = 32
+BATCH_LISTED = 2_000_000
+"""Entries of rare terms' lists that the texts searched together have, at most, unless one text has more."""
+DIGITS = 6
+"""Decimals to which cosines are compared."""
+
+EXAMPLES = pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("terms", pa.binary()), ("counts", pa.binary())])
+"""An example's label, its terms' hashes and how often it has them."""
 SCORES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -57,31 +65,50 @@ def forms(word: bytes) -> list[bytes]:
     return [word[:n] + b"*" for n in BEGINNINGS if n <= len(word)] + [word]
 
 
-class TermCounter:
-    """Counts a text's terms by number, remembering a bounded number of words."""
-
-    def __init__(self, numbers: dict[bytes, int]) -> None:
-        self.numbers = numbers
-        self.known: dict[bytes, tuple[int, ...]] = {}
-
-    def __call__(self, text: str) -> Counter:
-        found: Counter = Counter()
-        for word, n in Counter(plain_words(text)).items():
-            terms = self.known.get(word)
-            if terms is None:
-                if len(self.known) == KNOWN_WORDS:
-                    self.known.clear()
-                terms = self.known[word] = tuple(self.numbers[t] for t in forms(word) if t in self.numbers)
-            for term in terms:
-                found[term] += n
-        return found
+class TermReader:
+    """Finds the terms of texts in a sorted vocabulary of hashes, remembering a bounded number of words."""
+
+    def __init__(self, vocabulary: np.ndarray) -> None:
+        self.vocabulary = vocabulary
+        self.known: dict[bytes, np.ndarray] = {}
+        self.names: dict[int, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        every = [forms(w) for w in words]
+        flat = list(chain.from_iterable(every))
+        hashed = hashes(flat)
+        at = np.searchsorted(self.vocabulary, hashed)
+        held = self.vocabulary[np.minimum(at, len(self.vocabulary) - 1)] == hashed
+        self.names.update((number, flat[i]) for i, number in zip(np.flatnonzero(held).tolist(), at[held].tolist(), strict=True))
+        start = 0
+        for word, own in zip(words, every, strict=True):
+            part = slice(start, start + len(own))
+            self.known[word] = at[part][held[part]]
+            start += len(own)
+
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's terms, rising, and how often it has each."""
+        words = Counter(plain_words(text))
+        if not words or not len(self.vocabulary):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = list(words)
+        if new:
+            self.learn(new)
+        found = [self.known[w] for w in words]
+        terms, inverse = np.unique(np.concatenate(found), return_inverse=True)
+        times = np.repeat([*words.values()], [len(f) for f in found])
+        return terms, np.bincount(inverse, times, len(terms)).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class Index:
-    """Labelled examples in blocks; every array's columns are examples in the same order."""
+    """Labelled examples in blocks; the columns of every array are examples in the same order."""
 
-    terms: dict[bytes, int]
+    vocabulary: np.ndarray
+    """Sorted hashes of all terms."""
     idf: np.ndarray
     """Inverse document frequency of each term, times its association with the label."""
     starts: np.ndarray
@@ -93,119 +120,147 @@ class Index:
     rows: np.ndarray
     """Row of each common term in `weights` and `block_max`, -1 for rare ones."""
     weights: np.ndarray
-    """For each block, normalized weight of each common term in each example; zero columns pad the last block."""
+    """Normalized weight of each common term in each example; empty columns fill up the last block."""
     block_max: np.ndarray
     """Largest weight of each common term in each block."""
     ids: np.ndarray
     toxic: np.ndarray
     base: tuple[int, int]
     """Toxic and all examples without any term of the index."""
-    steps: tuple[np.ndarray, np.ndarray]
+    steps: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     """Vote shares and the probabilities they stand for."""
 
+    def listed(self, terms: np.ndarray) -> np.ndarray:
+        """How many examples the list of each term names."""
+        return self.starts[terms + 1] - self.starts[terms]
 
-def terms_of_examples(examples: DataFrame) -> list[bytes]:
-    """Every term that the examples (doc_id, label, text) have."""
-
-    def find(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((term,) for term in {term for *_, text in rows for word in set(plain_words(text)) for term in forms(word)})
 
-    found = map_rows(examples, find, pa.schema([("term", pa.binary())]), batch_rows=20_000).distinct()
-    return sorted(found.toArrow()["term"].to_pylist())
+def association(every: np.ndarray, toxic: np.ndarray, n: int, ones: int) -> np.ndarray:
+    """How far each term tells toxic from clean examples: the root of its chi-square, and a little for every term.
 
-
-def association(examples: list[tuple[int, int, np.ndarray]], n_terms: int) -> np.ndarray:
-    """How far each term tells toxic from clean examples: the root of its chi-square, and a little for every term."""
-    every, toxic = np.zeros(n_terms), np.zeros(n_terms)
-    for _, label, counts in examples:
-        every[counts[:, 0]] += 1
-        toxic[counts[:, 0]] += label
-    n, ones = len(examples), sum(label for _, label, _ in examples)
+    `every` and `toxic` count the examples, and the toxic ones, that have the term.
+    """
     spread = every * (n - every) * ones * (n - ones)
     # With both labels and presence split in two, the difference of products is n * toxic - every * ones.
     return LEAST_WEIGHT + np.sqrt(n) * np.abs(n * toxic - every * ones) / np.sqrt(np.maximum(spread, 1))
 
 
-def pairs(counts: Counter) -> np.ndarray:
-    """Term numbers and their counts, a row for each term."""
-    return np.array([*counts.items()], np.int64).reshape(-1, 2)
+def alike_together(weights: np.ndarray) -> np.ndarray:
+    """The columns in an order whose blocks hold similar ones: halved again and again across their main direction."""
 
+    def halve(columns: np.ndarray) -> list[np.ndarray]:
+        if len(columns) <= BLOCK:
+            return [columns]
+        own = weights[:, columns] - weights[:, columns].mean(axis=1, keepdims=True)
+        direction = own[:, 0]
+        for _ in range(8):
+            direction = own @ (direction @ own)
+            direction = direction / max(np.linalg.norm(direction), 1e-30)
+        ordered = columns[np.argsort(direction @ own, kind="stable")]
+        middle = -(-len(columns) // BLOCK) // 2 * BLOCK
+        return halve(ordered[:middle]) + halve(ordered[middle:])
 
-def vector(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and normalized TF-IDF weights of a text's counts (rows of `pairs`)."""
-    terms = counts[:, 0]
-    weights = (1 + np.log(counts[:, 1])) * idf[terms]
-    return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
+    return np.concatenate(halve(np.arange(weights.shape[1])))
 
 
-def build_index(examples: list[tuple[int, int, np.ndarray]], terms: list[bytes], frequencies: dict[int, int], n_docs: int) -> Index:
-    """Index (doc_id, label, counts by term number) with the corpus's document frequencies."""
-    idf = np.log([(n_docs + 1) / (frequencies.get(t, 0) + 1) + 1 for t in range(len(terms))])
+def build_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], vocabulary: np.ndarray, frequencies: np.ndarray, n_docs: int) -> Index:
+    """Index (doc_id, label, term numbers, counts) under the corpus's document frequencies, without votes."""
     held = [e for e in examples if len(e[2])]
-    idf = idf * association(held, len(terms))
-    vectors = [vector(counts, idf) for _, _, counts in held]
-    found, values = (np.concatenate([np.empty(0, kind), *(v[i] for v in vectors)]) for i, kind in enumerate((np.int64, np.float64)))
-    columns = np.repeat(np.arange(len(held)), [len(v[0]) for v in vectors])
-    sizes = np.bincount(found, minlength=len(terms))
+    bare = [label for _, label, terms, _ in examples if not len(terms)]
+    labels = np.array([label for _, label, *_ in held], np.float64)
+    owners = np.repeat(np.arange(len(held)), [len(e[2]) for e in held])
+    terms, counts = (np.concatenate([np.empty(0, np.int64), *(e[i] for e in held)]) for i in (2, 3))
+    sizes = np.bincount(terms, minlength=len(vocabulary))
+    idf = np.log((n_docs + 1) / (frequencies + 1) + 1)
+    idf = idf * association(sizes.astype(np.float64), np.bincount(terms, labels[owners], len(vocabulary)), len(held), labels.sum())
+    values = (1 + np.log(counts)) * idf[terms]
+    values = values / np.maximum(np.sqrt(np.bincount(owners, values**2, len(held))), 1e-12)[owners]
     common = sizes > COMMON * len(held)
     rows = np.where(common, np.cumsum(common) - 1, -1)
-    blocks = -(-len(held) // BLOCK)
-    weights = np.zeros((blocks, common.sum(), BLOCK), np.float32)
-    often = common[found]
-    weights[columns[often] // BLOCK, rows[found[often]], columns[often] % BLOCK] = values[often]
+    blocks = max(-(-len(held) // BLOCK), 1)
+    weights = np.zeros((common.sum(), len(held)), np.float32)
+    often = common[terms]
+    weights[rows[terms[often]], owners[often]] = values[often]
+    order = alike_together(weights) if held else np.empty(0, np.int64)
+    columns = np.empty(len(held), np.int64)
+    columns[order] = np.arange(len(held))
+    weights = np.pad(weights[:, order], ((0, 0), (0, blocks * BLOCK - len(held))))
     rare = np.flatnonzero(~often)
-    rare = rare[np.argsort(found[rare], kind="stable")]
-    bare = [label for _, label, counts in examples if not len(counts)]
-    index = Index(
-        {t: i for i, t in enumerate(terms)}, idf, np.append(0, np.cumsum(np.where(common, 0, sizes))),
-        columns[rare].astype(np.int32), values[rare].astype(np.float32),
-        rows.astype(np.int32), weights, weights.max(axis=2).T,
-        np.array([i for i, _, _ in held], np.int64), np.array([y for _, y, _ in held], np.float64),
-        (sum(bare), len(bare)), (np.array([0.0, 1.0]), np.array([0.0, 1.0])),
+    rare = rare[np.argsort(terms[rare], kind="stable")]
+    return Index(
+        vocabulary, idf, np.append(0, np.cumsum(np.where(common, 0, sizes))), columns[owners[rare]].astype(np.int32),
+        values[rare].astype(np.float32), rows.astype(np.int32), weights, weights.reshape(len(weights), blocks, BLOCK).max(axis=2),
+        np.array([held[i][0] for i in order], np.int64), labels[order], (sum(bare), len(bare)),
     )
-    shares = [share_of_votes(index, *nearest(index, *v, without=column)[:2]) for column, v in enumerate(vectors)]
-    return Index(**{**vars(index), "steps": calibrate(np.array(shares), index.toxic)})
 
 
-def weigh(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows, each times its value; unlike a matrix product it starts no threads, which would crowd the tasks' cores."""
-    return np.einsum("i,ij->j", values, rows)
+@dataclass(frozen=True)
+class Nearest:
+    """A text's nearest examples, from the nearest on, with their cosines, and what each of its terms adds to these."""
+
+    columns: np.ndarray
+    cosines: np.ndarray
+    terms: np.ndarray
+    added: np.ndarray
 
 
-def nearest(index: Index, terms: np.ndarray, values: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Columns and cosines of the nearest examples, exactly, and what each term adds to these cosines.
+def nearest(index: Index, found: list[tuple[np.ndarray, np.ndarray]], without: list[int] | None = None) -> list[Nearest]:
+    """The nearest examples of texts given by their terms and counts, exactly; equal cosines go by rising doc_id.
 
-    Ties go to the earlier example.
+    `without` names the doc_id of an example to leave out for each text.
     """
-    sizes = index.starts[terms + 1] - index.starts[terms]
-    ends = np.cumsum(sizes)
-    listed = np.arange(sizes.sum()) + np.repeat(index.starts[terms] - ends + sizes, sizes)
-    holders, parts = index.holders[listed], index.held[listed] * np.repeat(values, sizes)
-    cosines_by_rare = np.bincount(holders, parts, len(index.weights) * BLOCK)
+    width = index.weights.shape[1]
+    docs = np.repeat(np.arange(len(found)), [len(t) for t, _ in found])
+    terms, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    values = (1 + np.log(counts)) * index.idf[terms]
+    values = values / np.maximum(np.sqrt(np.bincount(docs, values**2, len(found))), 1e-12)[docs]
     often = np.flatnonzero(index.rows[terms] >= 0)
-    rows, common = index.rows[terms[often]], values[often]
-    bounds = cosines_by_rare.reshape(-1, BLOCK).max(axis=1) + weigh(common, index.block_max[rows])
-    columns, cosines = np.empty(0, np.int64), np.empty(0)
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
-            break
-        start = block * BLOCK
-        found = cosines_by_rare[start : start + BLOCK] + weigh(common, index.weights[block][rows])
-        new = np.flatnonzero(found > (cosines[-1] - 1e-12 if len(cosines) == NEIGHBOURS else 0)) + start
-        new = new[new != without]
-        if len(new):
-            columns, cosines = np.append(columns, new), np.append(cosines, found[new - start])
-            order = np.lexsort((columns, -cosines.round(12)))[:NEIGHBOURS]
-            columns, cosines = columns[order], cosines[order]
-    near = np.zeros(len(cosines_by_rare), bool)
-    near[columns] = True
-    added = np.bincount(np.repeat(np.arange(len(terms)), sizes), parts * near[holders], len(terms)).astype(float)  # whole numbers if nothing is listed
-    added[often] = common * index.weights[columns // BLOCK, rows[:, None], columns % BLOCK].sum(axis=1, dtype=np.float64)
-    return columns, cosines, added
-
-
-def share_of_votes(index: Index, columns: np.ndarray, cosines: np.ndarray) -> float:
-    return float(cosines @ index.toxic[columns] / cosines.sum()) if len(columns) else 0.5
+    query = np.zeros((len(found), len(index.weights)), np.float32)
+    query[docs[often], index.rows[terms[often]]] = values[often]
+
+    sizes = index.listed(terms)
+    entries = np.arange(sizes.sum()) + np.repeat(index.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+    holders = index.holders[entries] + np.repeat(docs * width, sizes)
+    parts = index.held[entries] * np.repeat(values, sizes)
+    by_rare = np.bincount(holders, parts, len(found) * width).reshape(len(found), width)
+
+    bounds = by_rare.reshape(len(found), -1, BLOCK).max(axis=2) + query @ index.block_max + 10.0**-DIGITS
+    cosines = np.zeros((len(found), width))
+
+    def finish(block: int, members: np.ndarray) -> None:
+        part = slice(block * BLOCK, (block + 1) * BLOCK)
+        cosines[members, part] = by_rare[members, part] + query[members] @ index.weights[:, part]
+
+    best = bounds.argmax(axis=1)
+    for block in np.unique(best).tolist():
+        finish(block, np.flatnonzero(best == block))
+    # One more than needed, as one may be left out.
+    weakest = np.partition(cosines, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1]
+    for block in range(bounds.shape[1]):
+        members = np.flatnonzero((bounds[:, block] >= weakest) & (best != block))
+        if len(members):
+            finish(block, members)
+
+    cosines = cosines.round(DIGITS)
+    chosen = []
+    for row, left_out in zip(cosines, without or [None] * len(found), strict=True):
+        if left_out is not None:
+            row[: len(index.ids)][index.ids == left_out] = 0
+        columns = np.flatnonzero(row >= max(np.partition(row, -NEIGHBOURS)[-NEIGHBOURS], 10.0**-DIGITS))
+        chosen.append(columns[np.lexsort((index.ids[columns], -row[columns]))][:NEIGHBOURS])
+    near = np.zeros(len(found) * width, bool)
+    near[np.concatenate([c + i * width for i, c in enumerate(chosen)])] = True
+    added = np.bincount(np.repeat(np.arange(len(terms)), sizes), parts * near[holders], len(terms)).astype(float)
+    results, ends = [], np.cumsum([len(t) for t, _ in found]).tolist()
+    for i, (start, end, columns) in enumerate(zip([0, *ends], ends, chosen)):
+        own, rows = added[start:end], index.rows[terms[start:end]]
+        own[rows >= 0] = values[start:end][rows >= 0] * index.weights[rows[rows >= 0][:, None], columns].sum(axis=1)
+        results.append(Nearest(columns, cosines[i, columns], terms[start:end], own))
+    return results
+
+
+def share_of_votes(index: Index, found: Nearest) -> float:
+    return float(found.cosines @ index.toxic[found.columns] / found.cosines.sum()) if len(found.columns) else 0.5
 
 
 def calibrate(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -232,54 +287,103 @@ def distinct_examples(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(first.select("doc_id")), "doc_id").select("doc_id", "label", "text")
 
 
-def score(index: Index, names: list[bytes], found: Counter) -> tuple[float, list[int], list[str]]:
-    """Probability that a text with these terms is toxic, its nearest examples and the names of the terms that it shares with them."""
-    if not found:
-        return (index.base[0] + 0.5) / (index.base[1] + 1), [], []
-    terms, values = vector(pairs(found), index.idf)
-    columns, cosines, added = nearest(index, terms, values)
-    shared = [i for i in np.lexsort((terms, -added.round(12)))[:EVIDENCE].tolist() if added[i] > 0]
-    probability = float(np.interp(share_of_votes(index, columns, cosines), *index.steps))
-    return probability, index.ids[columns].tolist(), [names[terms[i]].decode(errors="replace") for i in shared]
+def search(index: Index, reader: TermReader, rows: Iterable[tuple[int, str]], leave_out: bool = False) -> Iterator[tuple[int, Nearest | None]]:
+    """The nearest examples of each (doc_id, text), None for texts without any term of the index.
+
+    With `leave_out` a text's own example is none of them.
+    """
+    pending, size = [], 0
+
+    def flush() -> Iterator[tuple[int, Nearest | None]]:
+        full = [(doc_id, found) for doc_id, found in pending if len(found[0])]
+        results = iter(nearest(index, [f for _, f in full], [i for i, _ in full] if leave_out else None) if full else [])
+        for doc_id, found in pending:
+            yield doc_id, next(results) if len(found[0]) else None
+
+    for doc_id, text in rows:
+        found = reader(text)
+        pending.append((doc_id, found))
+        size += int(index.listed(found[0]).sum())
+        if len(pending) == BATCH_TEXTS or size > BATCH_LISTED:
+            yield from flush()
+            pending, size = [], 0
+    if pending:
+        yield from flush()
+
+
+def probability(index: Index, found: Nearest | None) -> float:
+    if found is None:
+        return (index.base[0] + 0.5) / (index.base[1] + 1)
+    return float(np.interp(share_of_votes(index, found), *index.steps))
 
 
-def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[dict[int, int], int]:
+def evidence(found: Nearest | None, reader: TermReader) -> list[str]:
+    """Names of the terms that add most to the cosines of the nearest examples."""
+    if found is None:
+        return []
+    most = np.lexsort((found.terms, -found.added.round(DIGITS)))[:EVIDENCE]
+    return [reader.names[int(found.terms[i])].decode(errors="replace") for i in most if found.added[i] > 0]
+
+
+def hashed_examples(examples: DataFrame) -> DataFrame:
+    """EXAMPLES of (doc_id, label, text)."""
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, label, text in rows:
+            found: Counter = Counter()
+            for word, n in Counter(plain_words(text)).items():
+                for term in forms(word):
+                    found[term] += n
+            yield doc_id, label, hashes(list(found)).tobytes(), np.array([*found.values()], np.int64).tobytes()
+
+    return map_rows(examples, run, EXAMPLES)
+
+
+def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """How many of all documents hold each of the index's terms, and the number of documents."""
-    numbers = {t: i for i, t in enumerate(terms)}
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(rows: Iterator[tuple]) -> Iterable[tuple]:
-        found: Counter = Counter()
-        terms_of = TermCounter(numbers)
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        reader, n = TermReader(shared.value), 0
+        held = np.zeros(len(shared.value), np.int64)
         for (text,) in rows:
-            found.update([*terms_of(text), -1])
-        return found.items()
+            held[reader(text)[0]] += 1
+            n += 1
+        yield -1, n
+        terms = np.flatnonzero(held)
+        yield from zip(terms.tolist(), held[terms].tolist(), strict=True)
 
     schema = pa.schema([("term", pa.int64()), ("docs", pa.int64())])
-    counted = map_rows(texts(docs).select("text"), count, schema).groupBy("term").agg(F.sum("docs").alias("docs"))
-    found = counted.toArrow()
-    frequencies = dict(zip(found["term"].to_pylist(), found["docs"].to_pylist(), strict=True))
-    return frequencies, frequencies.pop(-1, 0)
+    counted = map_rows(texts(docs).select("text"), count, schema, batch_rows=20_000)
+    found = counted.groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    frequencies = np.zeros(len(vocabulary) + 1, np.int64)
+    frequencies[found["term"].to_numpy()] = found["docs"].to_numpy()  # the number of documents goes to the end
+    return frequencies[:-1], int(frequencies[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
     """Index a bounded sample of labelled documents under the whole corpus's document frequencies.
 
-    Only the examples' counts of terms reach the driver, never their texts.
+    Only hashes and counts of the examples' terms reach the driver, never their texts.
     """
-    path = new_run_dir(docs.sparkSession, "examples")
-    sample_labelled(docs, labels, "toxic", per_class).write.parquet(path)
-    examples = distinct_examples(docs.sparkSession.read.parquet(path))
-    terms = terms_of_examples(examples)
-    numbers = {t: i for i, t in enumerate(terms)}
-
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        terms_of = TermCounter(numbers)
-        for doc_id, label, text in rows:
-            yield doc_id, label, pairs(terms_of(text)).tobytes()
-
-    rows = map_rows(examples, count, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("counts", pa.binary())])).collect()
-    held = [(r.doc_id, r.label, np.frombuffer(r.counts, np.int64).reshape(-1, 2)) for r in sorted(rows, key=lambda r: r.doc_id)]
-    return build_index(held, terms, *document_frequencies(docs, terms))
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "examples")
+    sample_labelled(docs, labels, "toxic", per_class).write.parquet(f"{path}/sample")
+    distinct_examples(spark.read.parquet(f"{path}/sample")).write.parquet(f"{path}/distinct")
+    examples = spark.read.parquet(f"{path}/distinct")
+    rows = sorted(hashed_examples(examples).collect(), key=lambda r: r.doc_id)
+    hashed = [np.frombuffer(r.terms, np.uint64) for r in rows]
+    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *hashed]))
+    held = [(r.doc_id, r.label, np.searchsorted(vocabulary, h), np.frombuffer(r.counts, np.int64)) for r, h in zip(rows, hashed, strict=True)]
+    index = build_index(held, vocabulary, *document_frequencies(docs, vocabulary))
+    shared = spark.sparkContext.broadcast(index)
+
+    def vote(rows: Iterator[tuple]) -> Iterator[tuple]:
+        found = search(shared.value, TermReader(shared.value.vocabulary), rows, leave_out=True)
+        return ((doc_id, share_of_votes(shared.value, own)) for doc_id, own in found if own)
+
+    own = examples.select("doc_id", "text").repartition(spark.sparkContext.defaultParallelism)
+    votes = dict(map_rows(own, vote, pa.schema([("doc_id", pa.int64()), ("share", pa.float64())])).collect())
+    return replace(index, steps=calibrate(np.array([votes[i] for i in index.ids.tolist()]), index.toxic))
 
 
 def score_documents(docs: DataFrame, index: Index) -> DataFrame:
@@ -287,8 +391,10 @@ def score_documents(docs: DataFrame, index: Index) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        terms_of, names = TermCounter(shared.value.terms), list(shared.value.terms)
-        return ((doc_id, *score(shared.value, names, terms_of(text))) for doc_id, text in rows)
+        reader = TermReader(shared.value.vocabulary)
+        for doc_id, found in search(shared.value, reader, rows):
+            ids = shared.value.ids[found.columns].tolist() if found else []
+            yield doc_id, probability(shared.value, found), ids, evidence(found, reader)
 
     return map_rows(texts(docs), run, SCORES)
 
@@ -312,12 +418,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, with all their columns, whose score stays below `least`; null and empty texts stay."""
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
-    known: list[tuple[TermCounter, list[bytes]]] = []
 
-    def keep(text):
-        if not known:
-            known.append((TermCounter(shared.value.terms), list(shared.value.terms)))
-        terms_of, names = known[0]
-        return not text or score(shared.value, names, terms_of(text))[0] < least
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = TermReader(shared.value.vocabulary)
+        for batch in batches:
+            rows = ((not text.as_py(), text.as_py() or "") for text in batch.column("text"))
+            kept = [empty or probability(shared.value, found) < least for empty, found in search(shared.value, reader, rows)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return docs.where(F.udf(keep, "boolean")("text"))
+    return docs.mapInArrow(keep, docs.schema)

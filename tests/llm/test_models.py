@@ -43,26 +43,38 @@ def test_odd_documents_and_labels(make_docs, odd_texts, spark, operator):
 
 def test_nearest_examples_match_a_full_search():
     rng = np.random.default_rng(4)
-    terms = [b"t%d" % i for i in range(30)]
-    examples = [(i, int(rng.random() < 0.4), toxicity.pairs(toxicity.Counter(np.minimum(rng.geometric(0.1, rng.integers(1, 6)) - 1, 29).tolist()))) for i in range(700)]
-    index = toxicity.build_index(examples, terms, {i: i for i in range(30)}, 700)
-    weights = np.zeros((30, len(index.ids)))
-    for column, doc_id in enumerate(index.ids):
-        found, values = toxicity.vector(examples[doc_id][2], index.idf)
-        weights[found, column] = values
-    assert 0 < len(index.block_max) < 30
-    for _, _, counts in examples[:80]:
-        found, values = toxicity.vector(counts, index.idf)
-        every = np.sort(values @ weights[found])[::-1]
-        _, cosines, added = toxicity.nearest(index, found, values)
-        assert np.allclose(cosines, every[: toxicity.NEIGHBOURS]) and math.isclose(added.sum(), cosines.sum())
+
+    def made_up_text():
+        return np.unique(np.minimum(rng.geometric(0.1, rng.integers(1, 6)) - 1, 29), return_counts=True)
+
+    examples = [(i, int(rng.random() < 0.4), *made_up_text()) for i in range(700)]
+    index = toxicity.build_index(examples, np.arange(30, dtype=np.uint64), np.arange(30), 700)
+    assert 0 < len(index.block_max) < 30 and sorted(index.ids) == list(range(700))
+
+    def vector(terms, counts):
+        whole = np.zeros(30)
+        whole[terms] = (1 + np.log(counts)) * index.idf[terms]
+        return whole / np.linalg.norm(whole)
+
+    every = np.array([vector(*e[2:]) for e in examples])
+    for without in (None, list(range(80))):
+        found = toxicity.nearest(index, [e[2:] for e in examples[:80]], without)
+        for i, own in enumerate(found):
+            cosines = every @ every[i]
+            if without:
+                cosines[i] = 0
+            best = np.lexsort((np.arange(700), -cosines.round(toxicity.DIGITS)))[: toxicity.NEIGHBOURS]
+            best = best[cosines[best] > 0]
+            assert np.allclose(own.cosines, cosines[best], atol=1e-5) and math.isclose(own.added.sum(), cosines[best].sum(), rel_tol=1e-4)
+            assert min(cosines[index.ids[own.columns]], default=1) >= min(cosines[best], default=1) - 2e-6
 
 
 def test_every_term_of_the_examples_is_in_the_index(make_docs, spark):
     docs = make_docs([f"{sentence(i, 30)} same" for i in range(12)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int")
     index = toxicity.train(docs, labels)
-    assert set(index.terms) == {t for r in docs.collect() for w in r.text.encode().split() for t in toxicity.forms(w)}
+    terms = {t for r in docs.collect() for w in r.text.encode().split() for t in toxicity.forms(w)}
+    assert set(index.vocabulary.tolist()) == set(toxicity.hashes(sorted(terms)).tolist())
 
 
 def test_only_copies_are_merged_as_examples(make_docs, spark):
