@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -42,8 +44,8 @@ EVIDENCE = 20
 BEGINNINGS = range(4, 9)
 """Lengths, in bytes, of the beginnings of words that count as terms."""
 KNOWN_WORDS = 200_000
-BATCH_TEXTS = 32
-BATCH_LISTED = 2_000_000
+BATCH_TEXTS = 128
+BATCH_LISTED = 8_000_000
 """Entries of rare terms' lists that the texts searched together have, at most, unless one text has more."""
 DIGITS = 6
 """Decimals to which cosines are compared."""
@@ -71,7 +73,7 @@ class TermReader:
     def __init__(self, vocabulary: np.ndarray) -> None:
         self.vocabulary = vocabulary
         self.known: dict[bytes, np.ndarray] = {}
-        self.names: dict[int, bytes] = {}
+        self.names = np.empty(len(vocabulary), object)
 
     def learn(self, words: list[bytes]) -> None:
         every = [forms(w) for w in words]
@@ -79,60 +81,83 @@ class TermReader:
         hashed = hashes(flat)
         at = np.searchsorted(self.vocabulary, hashed)
         held = self.vocabulary[np.minimum(at, len(self.vocabulary) - 1)] == hashed
-        self.names.update((number, flat[i]) for i, number in zip(np.flatnonzero(held).tolist(), at[held].tolist(), strict=True))
-        start = 0
-        for word, own in zip(words, every, strict=True):
-            part = slice(start, start + len(own))
-            self.known[word] = at[part][held[part]]
-            start += len(own)
-
-    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the text's terms, rising, and how often it has each."""
-        words = Counter(plain_words(text))
-        if not words or not len(self.vocabulary):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
+        numbers = at[held]
+        self.names[numbers] = np.array(flat, object)[held]
+        ends = np.append(0, np.cumsum(held))[np.cumsum([len(e) for e in every])].tolist()
+        self.known.update((word, numbers[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+
+    def repeated(self, words: Counter | set) -> list[np.ndarray]:
+        """The terms of each of these words."""
+        if not len(self.vocabulary):
+            return []
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = list(words)
         if new:
             self.learn(new)
-        found = [self.known[w] for w in words]
-        terms, inverse = np.unique(np.concatenate(found), return_inverse=True)
+        return [self.known[w] for w in words]
+
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's terms, rising, and how often it has each."""
+        words = Counter(plain_words(text))
+        found = self.repeated(words)
+        if not found:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         times = np.repeat([*words.values()], [len(f) for f in found])
-        return terms, np.bincount(inverse, times, len(terms)).astype(np.int64)
+        numbers = np.concatenate(found)
+        order = np.argsort(numbers)
+        numbers = numbers[order]
+        first = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])) if len(numbers) else np.empty(0, np.int64)
+        return numbers[first], np.add.reduceat(times[order], first) if len(first) else first
 
 
 @dataclass(frozen=True)
 class Index:
-    """Labelled examples in blocks; the columns of every array are examples in the same order."""
+    """Labelled examples in blocks of BLOCK columns. Workers get it as lists only and spread the common terms out themselves."""
 
     vocabulary: np.ndarray
     """Sorted hashes of all terms."""
     idf: np.ndarray
     """Inverse document frequency of each term, times its association with the label."""
     starts: np.ndarray
-    """Where each term's list starts in `holders` and `held`; common terms have an empty one."""
+    """Where each term's list starts in `holders` and `held`."""
     holders: np.ndarray
-    """Examples (columns) that have a rare term."""
+    """Examples (columns) that have a term."""
     held: np.ndarray
     """The term's normalized weight in each of them."""
-    rows: np.ndarray
-    """Row of each common term in `weights` and `block_max`, -1 for rare ones."""
-    weights: np.ndarray
-    """Normalized weight of each common term in each example; empty columns fill up the last block."""
-    block_max: np.ndarray
-    """Largest weight of each common term in each block."""
     ids: np.ndarray
     toxic: np.ndarray
     base: tuple[int, int]
     """Toxic and all examples without any term of the index."""
-    steps: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    """Vote shares and the probabilities they stand for."""
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """Row of each common term in `weights` and `block_max`, -1 for rare ones."""
+        common = np.diff(self.starts) > COMMON * len(self.ids)
+        return np.where(common, np.cumsum(common) - 1, -1)
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """For each block, the weight of each common term in each example; empty columns fill up the last block."""
+        terms = np.repeat(self.rows, np.diff(self.starts))
+        often = terms >= 0
+        spread = np.zeros((max(-(-len(self.ids) // BLOCK), 1), self.rows.max(initial=-1) + 1, BLOCK), np.float32)
+        spread[self.holders[often] // BLOCK, terms[often], self.holders[often] % BLOCK] = self.held[often]
+        return spread
+
+    @cached_property
+    def block_max(self) -> np.ndarray:
+        """Largest weight of each common term in each block."""
+        return np.ascontiguousarray(self.weights.max(axis=2).T)
 
     def listed(self, terms: np.ndarray) -> np.ndarray:
-        """How many examples the list of each term names."""
-        return self.starts[terms + 1] - self.starts[terms]
+        """How many examples the list of each rare term names; 0 for common ones."""
+        return np.where(self.rows[terms] < 0, self.starts[terms + 1] - self.starts[terms], 0)
+
+
+Steps = tuple[np.ndarray, np.ndarray]
+"""Vote shares and the probabilities they stand for."""
 
 
 def association(every: np.ndarray, toxic: np.ndarray, n: int, ones: int) -> np.ndarray:
@@ -168,30 +193,22 @@ def build_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], vocabul
     held = [e for e in examples if len(e[2])]
     bare = [label for _, label, terms, _ in examples if not len(terms)]
     labels = np.array([label for _, label, *_ in held], np.float64)
-    owners = np.repeat(np.arange(len(held)), [len(e[2]) for e in held])
-    terms, counts = (np.concatenate([np.empty(0, np.int64), *(e[i] for e in held)]) for i in (2, 3))
+    owners = np.repeat(np.arange(len(held), dtype=np.int32), [len(e[2]) for e in held])
+    terms, counts = (np.concatenate([np.empty(0, np.int32), *(e[i] for e in held)]) for i in (2, 3))
     sizes = np.bincount(terms, minlength=len(vocabulary))
     idf = np.log((n_docs + 1) / (frequencies + 1) + 1)
     idf = idf * association(sizes.astype(np.float64), np.bincount(terms, labels[owners], len(vocabulary)), len(held), labels.sum())
     values = (1 + np.log(counts)) * idf[terms]
     values = values / np.maximum(np.sqrt(np.bincount(owners, values**2, len(held))), 1e-12)[owners]
-    common = sizes > COMMON * len(held)
-    rows = np.where(common, np.cumsum(common) - 1, -1)
-    blocks = max(-(-len(held) // BLOCK), 1)
-    weights = np.zeros((common.sum(), len(held)), np.float32)
-    often = common[terms]
-    weights[rows[terms[often]], owners[often]] = values[often]
-    order = alike_together(weights) if held else np.empty(0, np.int64)
-    columns = np.empty(len(held), np.int64)
-    columns[order] = np.arange(len(held))
-    weights = np.pad(weights[:, order], ((0, 0), (0, blocks * BLOCK - len(held))))
-    rare = np.flatnonzero(~often)
-    rare = rare[np.argsort(terms[rare], kind="stable")]
-    return Index(
-        vocabulary, idf, np.append(0, np.cumsum(np.where(common, 0, sizes))), columns[owners[rare]].astype(np.int32),
-        values[rare].astype(np.float32), rows.astype(np.int32), weights, weights.reshape(len(weights), blocks, BLOCK).max(axis=2),
-        np.array([held[i][0] for i in order], np.int64), labels[order], (sum(bare), len(bare)),
+    starts, by_term = np.append(0, np.cumsum(sizes)), np.argsort(terms, kind="stable")
+    index = Index(
+        vocabulary, idf, starts, owners[by_term].astype(np.uint16), values[by_term].astype(np.float32),
+        np.array([i for i, *_ in held], np.int64), labels, (sum(bare), len(bare)),
     )
+    order = alike_together(np.hstack(index.weights)[:, : len(held)]) if held else np.empty(0, np.int64)
+    columns = np.empty(len(held), np.uint16)
+    columns[order] = np.arange(len(held))
+    return Index(vocabulary, idf, starts, columns[index.holders], index.held, index.ids[order], labels[order], index.base)
 
 
 @dataclass(frozen=True)
@@ -209,27 +226,30 @@ def nearest(index: Index, found: list[tuple[np.ndarray, np.ndarray]], without: l
 
     `without` names the doc_id of an example to leave out for each text.
     """
-    width = index.weights.shape[1]
-    docs = np.repeat(np.arange(len(found)), [len(t) for t, _ in found])
-    terms, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-    values = (1 + np.log(counts)) * index.idf[terms]
-    values = values / np.maximum(np.sqrt(np.bincount(docs, values**2, len(found))), 1e-12)[docs]
-    often = np.flatnonzero(index.rows[terms] >= 0)
-    query = np.zeros((len(found), len(index.weights)), np.float32)
-    query[docs[often], index.rows[terms[often]]] = values[often]
-
-    sizes = index.listed(terms)
-    entries = np.arange(sizes.sum()) + np.repeat(index.starts[terms] - np.cumsum(sizes) + sizes, sizes)
-    holders = index.holders[entries] + np.repeat(docs * width, sizes)
-    parts = index.held[entries] * np.repeat(values, sizes)
-    by_rare = np.bincount(holders, parts, len(found) * width).reshape(len(found), width)
+    width = len(index.weights) * BLOCK
+    query = np.zeros((len(found), index.weights.shape[1]), np.float32)
+    by_rare = np.zeros((len(found), width), np.float32)
+    listed = []
+    for i, (terms, counts) in enumerate(found):
+        values = (1 + np.log(counts)) * index.idf[terms]
+        values = (values / max(np.sqrt(values @ values), 1e-12)).astype(np.float32)
+        rows = index.rows[terms]
+        often = rows >= 0
+        query[i, rows[often]] = values[often]
+        # The lists of the rare terms, one after another.
+        sizes = index.listed(terms)
+        ends = np.cumsum(sizes)
+        entries = np.repeat(index.starts[terms] - ends + sizes, sizes) + np.arange(ends[-1])
+        holders, parts = index.holders.take(entries), index.held.take(entries) * np.repeat(values, sizes)
+        by_rare[i] = np.bincount(holders, parts, width)
+        listed.append((values, rows, ends, holders, parts))
 
     bounds = by_rare.reshape(len(found), -1, BLOCK).max(axis=2) + query @ index.block_max + 10.0**-DIGITS
-    cosines = np.zeros((len(found), width))
+    cosines = np.zeros((len(found), width), np.float32)
 
     def finish(block: int, members: np.ndarray) -> None:
         part = slice(block * BLOCK, (block + 1) * BLOCK)
-        cosines[members, part] = by_rare[members, part] + query[members] @ index.weights[:, part]
+        cosines[members, part] = by_rare[members, part] + query[members] @ index.weights[block]
 
     best = bounds.argmax(axis=1)
     for block in np.unique(best).tolist():
@@ -241,21 +261,23 @@ def nearest(index: Index, found: list[tuple[np.ndarray, np.ndarray]], without: l
         if len(members):
             finish(block, members)
 
-    cosines = cosines.round(DIGITS)
-    chosen = []
-    for row, left_out in zip(cosines, without or [None] * len(found), strict=True):
-        if left_out is not None:
-            row[: len(index.ids)][index.ids == left_out] = 0
-        columns = np.flatnonzero(row >= max(np.partition(row, -NEIGHBOURS)[-NEIGHBOURS], 10.0**-DIGITS))
-        chosen.append(columns[np.lexsort((index.ids[columns], -row[columns]))][:NEIGHBOURS])
-    near = np.zeros(len(found) * width, bool)
-    near[np.concatenate([c + i * width for i, c in enumerate(chosen)])] = True
-    added = np.bincount(np.repeat(np.arange(len(terms)), sizes), parts * near[holders], len(terms)).astype(float)
-    results, ends = [], np.cumsum([len(t) for t, _ in found]).tolist()
-    for i, (start, end, columns) in enumerate(zip([0, *ends], ends, chosen)):
-        own, rows = added[start:end], index.rows[terms[start:end]]
-        own[rows >= 0] = values[start:end][rows >= 0] * index.weights[rows[rows >= 0][:, None], columns].sum(axis=1)
-        results.append(Nearest(columns, cosines[i, columns], terms[start:end], own))
+    results = []
+    for i, (row, (terms, _), (values, rows, ends, holders, parts)) in enumerate(zip(cosines, found, listed, strict=True)):
+        if without:
+            row[: len(index.ids)][index.ids == without[i]] = 0
+        least = max(np.partition(row, -NEIGHBOURS)[-NEIGHBOURS], 10.0**-DIGITS)
+        columns = np.flatnonzero(row >= least - 10.0**-DIGITS / 2)
+        own = row[columns].astype(np.float64).round(DIGITS)
+        order = np.lexsort((index.ids[columns], -own))[:NEIGHBOURS]
+        columns, own = columns[order], own[order]
+        near = np.zeros(width, bool)
+        near[columns] = True
+        hits = np.flatnonzero(near.take(holders))
+        added = np.bincount(np.searchsorted(ends, hits, "right"), parts[hits], len(terms)).astype(np.float64)
+        often = np.flatnonzero(rows >= 0)
+        common = index.weights[columns // BLOCK, rows[often][:, None], columns % BLOCK]
+        added[often] = values[often] * common.sum(axis=1)
+        results.append(Nearest(columns, own, terms, added))
     return results
 
 
@@ -263,7 +285,7 @@ def share_of_votes(index: Index, found: Nearest) -> float:
     return float(found.cosines @ index.toxic[found.columns] / found.cosines.sum()) if len(found.columns) else 0.5
 
 
-def calibrate(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def calibrate(shares: np.ndarray, toxic: np.ndarray) -> Steps:
     """Probabilities that never fall as the share of votes rises (pool adjacent violators)."""
     pools: list[list[float]] = []
     for share, label in sorted(zip(shares, toxic, strict=True)):
@@ -311,10 +333,10 @@ def search(index: Index, reader: TermReader, rows: Iterable[tuple[int, str]], le
         yield from flush()
 
 
-def probability(index: Index, found: Nearest | None) -> float:
+def probability(index: Index, steps: Steps, found: Nearest | None) -> float:
     if found is None:
         return (index.base[0] + 0.5) / (index.base[1] + 1)
-    return float(np.interp(share_of_votes(index, found), *index.steps))
+    return float(np.interp(share_of_votes(index, found), *steps))
 
 
 def evidence(found: Nearest | None, reader: TermReader) -> list[str]:
@@ -322,7 +344,7 @@ def evidence(found: Nearest | None, reader: TermReader) -> list[str]:
     if found is None:
         return []
     most = np.lexsort((found.terms, -found.added.round(DIGITS)))[:EVIDENCE]
-    return [reader.names[int(found.terms[i])].decode(errors="replace") for i in most if found.added[i] > 0]
+    return [reader.names[found.terms[i]].decode(errors="replace") for i in most if found.added[i] > 0]
 
 
 def hashed_examples(examples: DataFrame) -> DataFrame:
@@ -334,7 +356,7 @@ def hashed_examples(examples: DataFrame) -> DataFrame:
             for word, n in Counter(plain_words(text)).items():
                 for term in forms(word):
                     found[term] += n
-            yield doc_id, label, hashes(list(found)).tobytes(), np.array([*found.values()], np.int64).tobytes()
+            yield doc_id, label, hashes(list(found)).tobytes(), np.array([*found.values()], np.int32).tobytes()
 
     return map_rows(examples, run, EXAMPLES)
 
@@ -347,7 +369,9 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
         reader, n = TermReader(shared.value), 0
         held = np.zeros(len(shared.value), np.int64)
         for (text,) in rows:
-            held[reader(text)[0]] += 1
+            found = reader.repeated(set(plain_words(text)))
+            if found:
+                held[np.concatenate(found)] += 1  # adds 1 to each, however often it is named
             n += 1
         yield -1, n
         terms = np.flatnonzero(held)
@@ -361,8 +385,8 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
     return frequencies[:-1], int(frequencies[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
-    """Index a bounded sample of labelled documents under the whole corpus's document frequencies.
+def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> tuple[Broadcast, Steps]:
+    """Index a bounded sample of labelled documents under the whole corpus's document frequencies, and calibrate its votes.
 
     Only hashes and counts of the examples' terms reach the driver, never their texts.
     """
@@ -373,7 +397,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
     rows = sorted(hashed_examples(examples).collect(), key=lambda r: r.doc_id)
     hashed = [np.frombuffer(r.terms, np.uint64) for r in rows]
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *hashed]))
-    held = [(r.doc_id, r.label, np.searchsorted(vocabulary, h), np.frombuffer(r.counts, np.int64)) for r, h in zip(rows, hashed, strict=True)]
+    held = [(r.doc_id, r.label, np.searchsorted(vocabulary, h).astype(np.int32), np.frombuffer(r.counts, np.int32)) for r, h in zip(rows, hashed, strict=True)]
+    del rows, hashed
     index = build_index(held, vocabulary, *document_frequencies(docs, vocabulary))
     shared = spark.sparkContext.broadcast(index)
 
@@ -383,18 +408,17 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Index:
 
     own = examples.select("doc_id", "text").repartition(spark.sparkContext.defaultParallelism)
     votes = dict(map_rows(own, vote, pa.schema([("doc_id", pa.int64()), ("share", pa.float64())])).collect())
-    return replace(index, steps=calibrate(np.array([votes[i] for i in index.ids.tolist()]), index.toxic))
+    return shared, calibrate(np.array([votes[i] for i in index.ids.tolist()]), index.toxic)
 
 
-def score_documents(docs: DataFrame, index: Index) -> DataFrame:
+def score_documents(docs: DataFrame, shared: Broadcast, steps: Steps) -> DataFrame:
     """doc_id, score (0 to 1) and its evidence: the nearest examples' ids and the terms found."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         reader = TermReader(shared.value.vocabulary)
         for doc_id, found in search(shared.value, reader, rows):
             ids = shared.value.ids[found.columns].tolist() if found else []
-            yield doc_id, probability(shared.value, found), ids, evidence(found, reader)
+            yield doc_id, probability(shared.value, steps, found), ids, evidence(found, reader)
 
     return map_rows(texts(docs), run, SCORES)
 
@@ -407,8 +431,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
     gives none. Texts without any term of the examples, null and empty ones among
     them, get the toxic share of such examples. Without labels every score is 0.5.
     """
-    index = train(docs, labels.where(fold("doc_id", folds) != held_out_fold))
-    scored = score_documents(docs, index)
+    scored = score_documents(docs, *train(docs, labels.where(fold("doc_id", folds) != held_out_fold)))
     return scored.select(
         "doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "neighbours", "terms",
@@ -417,13 +440,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, with all their columns, whose score stays below `least`; null and empty texts stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+    shared, steps = train(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TermReader(shared.value.vocabulary)
         for batch in batches:
             rows = ((not text.as_py(), text.as_py() or "") for text in batch.column("text"))
-            kept = [empty or probability(shared.value, found) < least for empty, found in search(shared.value, reader, rows)]
+            kept = [empty or probability(shared.value, steps, found) < least for empty, found in search(shared.value, reader, rows)]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

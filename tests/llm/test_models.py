@@ -72,7 +72,7 @@ def test_nearest_examples_match_a_full_search():
 def test_every_term_of_the_examples_is_in_the_index(make_docs, spark):
     docs = make_docs([f"{sentence(i, 30)} same" for i in range(12)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int")
-    index = toxicity.train(docs, labels)
+    index = toxicity.train(docs, labels)[0].value
     terms = {t for r in docs.collect() for w in r.text.encode().split() for t in toxicity.forms(w)}
     assert set(index.vocabulary.tolist()) == set(toxicity.hashes(sorted(terms)).tolist())
 
