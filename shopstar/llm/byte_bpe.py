@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstar.llm.rows import map_rows
-from shopstar.llm.word_chunks import Chunk, chunk_words, join_back, open_chunk, pack, pack_words, split_words, unpack
+from shopstar.llm.word_chunks import CHUNK_WORDS, Chunk, chunk_words, join_back, open_chunk, pack, pack_words, split_words, unpack
 from shopstar.llm.words import hashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,20 +51,22 @@ def deal(words: list[bytes], parts: int) -> np.ndarray:
     return (hashes(words) % np.uint64(parts)).astype(np.int64)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], words_per_chunk: int = CHUNK_WORDS) -> DataFrame:
     """doc_id and token ids of each document's whole text, without special tokens.
 
     Null and empty texts have no ids. Each row gives one row, repeated ones too;
     columns other than doc_id and text are ignored.
 
     A chunk's distinct words travel in packets, one for each part of all words,
-    so that a word meets its copies from other chunks in one task.
+    so that a word meets its copies from other chunks in one task. Smaller chunks
+    take less memory and more time. `docs` should be a stored table, which gives a
+    repeated task the same rows.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both uses below read the same shuffled chunks.
-    chunks = chunk_words(docs, regex.compile(PATTERN).findall).repartition("chunk")
+    chunks = chunk_words(docs, regex.compile(PATTERN).findall, words_per_chunk).repartition("chunk")
 
     def send(rows: Iterator[tuple]) -> Iterator[tuple]:
         for number, content in rows:

@@ -45,7 +45,7 @@ BEGINNINGS = range(4, 9)
 """Lengths, in bytes, of the beginnings of words that count as terms."""
 KNOWN_WORDS = 200_000
 BATCH_TEXTS = 128
-BATCH_LISTED = 8_000_000
+BATCH_LISTED = 4_000_000
 """Entries of rare terms' lists that the texts searched together have, at most, unless one text has more."""
 DIGITS = 6
 """Decimals to which cosines are compared."""
@@ -176,10 +176,12 @@ def alike_together(weights: np.ndarray) -> np.ndarray:
     def halve(columns: np.ndarray) -> list[np.ndarray]:
         if len(columns) <= BLOCK:
             return [columns]
-        own = weights[:, columns] - weights[:, columns].mean(axis=1, keepdims=True)
-        direction = own[:, 0]
+        own = weights[:, columns]
+        centre = own.mean(axis=1)
+        direction = own[:, 0] - centre
         for _ in range(8):
-            direction = own @ (direction @ own)
+            along = direction @ own - direction @ centre
+            direction = own @ along - centre * along.sum()
             direction = direction / max(np.linalg.norm(direction), 1e-30)
         ordered = columns[np.argsort(direction @ own, kind="stable")]
         middle = -(-len(columns) // BLOCK) // 2 * BLOCK
@@ -200,15 +202,19 @@ def build_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], vocabul
     idf = idf * association(sizes.astype(np.float64), np.bincount(terms, labels[owners], len(vocabulary)), len(held), labels.sum())
     values = (1 + np.log(counts)) * idf[terms]
     values = values / np.maximum(np.sqrt(np.bincount(owners, values**2, len(held))), 1e-12)[owners]
-    starts, by_term = np.append(0, np.cumsum(sizes)), np.argsort(terms, kind="stable")
-    index = Index(
-        vocabulary, idf, starts, owners[by_term].astype(np.uint16), values[by_term].astype(np.float32),
-        np.array([i for i, *_ in held], np.int64), labels, (sum(bare), len(bare)),
-    )
-    order = alike_together(np.hstack(index.weights)[:, : len(held)]) if held else np.empty(0, np.int64)
+    common = sizes > COMMON * len(held)
+    spread = np.zeros((common.sum(), len(held)), np.float32)
+    often = common[terms]
+    spread[(np.cumsum(common) - 1)[terms[often]], owners[often]] = values[often]
+    order = alike_together(spread) if held else np.empty(0, np.int64)
+    del spread
     columns = np.empty(len(held), np.uint16)
     columns[order] = np.arange(len(held))
-    return Index(vocabulary, idf, starts, columns[index.holders], index.held, index.ids[order], labels[order], index.base)
+    by_term = np.argsort(terms, kind="stable")
+    return Index(
+        vocabulary, idf, np.append(0, np.cumsum(sizes)), columns[owners[by_term]], values[by_term].astype(np.float32),
+        np.array([held[i][0] for i in order], np.int64), labels[order], (sum(bare), len(bare)),
+    )
 
 
 @dataclass(frozen=True)

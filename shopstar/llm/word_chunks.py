@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shopstar.llm.rows import map_rows, texts
 
 CHUNK_WORDS = 1_500_000
-"""Words per chunk, unless one document has more."""
+"""Words per chunk if none are given, unless one document has more."""
 
 CHUNKS = pa.schema([("chunk", pa.int64()), ("content", pa.binary())])
 WORDS = pa.schema([("chunk", pa.int64()), ("code", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
@@ -71,8 +71,8 @@ def open_chunk(content: bytes) -> Chunk:
     return Chunk(doc_ids.view(np.int64), lengths, codes, split_words(sizes, joined))
 
 
-def chunk_words(docs: DataFrame, split: Callable[[str], list]) -> DataFrame:
-    """Split every text into words (text or bytes) and return the corpus as CHUNKS.
+def chunk_words(docs: DataFrame, split: Callable[[str], list], most: int = CHUNK_WORDS) -> DataFrame:
+    """Split every text into words (text or bytes) and return the corpus as CHUNKS of about `most` words.
 
     Which words a chunk numbers follows the order of rows, so `docs` should be
     a stored table, which gives a repeated task the same rows.
@@ -96,7 +96,7 @@ def chunk_words(docs: DataFrame, split: Callable[[str], list]) -> DataFrame:
             doc_ids.append(doc_id)
             parts.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.uint32, len(words)))
             size += len(words)
-            if size >= CHUNK_WORDS:
+            if size >= most:
                 yield number, close(numbers, doc_ids, parts)
                 number, numbers, doc_ids, parts, size = number + 1, {}, [], [], 0
         if doc_ids:
