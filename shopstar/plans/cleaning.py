@@ -51,14 +51,15 @@ CLEAN_CART_COLUMNS = [
 ]
 
 
-def tag_users(raw_users: DataFrame) -> DataFrame:
+def tag_users(raw_users: DataFrame, dedupe: bool = True) -> DataFrame:
     """Raw users with flattened address, normalized fields and `_removed_at`."""
     df = cleanse.flatten_address(raw_users)
-    df = quality.flag_first(df, quality.users_required_ok(), quality.USER_IDENTITY, "_first")
+    if dedupe:
+        df = quality.flag_first(df, quality.users_required_ok(), quality.USER_IDENTITY, "_first")
     removed_at = quality.first_failure(
         [
             ("required", quality.users_required_ok()),
-            ("dedupe", F.col("_first")),
+            ("dedupe", F.col("_first") if dedupe else F.lit(True)),
             ("first_name", cleanse.person_name_ok("firstName")),
             ("last_name", cleanse.person_name_ok("lastName")),
             ("maiden_name", cleanse.maiden_name_ok()),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.money import to_money
-from shopstar.operators import reports, star
+from shopstar.operators import history, reports, star
 from shopstar.operators.skew import spread_left_join
 from shopstar.plans import cleaning
 from shopstar.plans.load import LoadReport, load_star
@@ -186,6 +186,24 @@ def ignored_user_changes(clean_users: DataFrame, dim_users: DataFrame) -> DataFr
     ).filter(F.col("changed") != "")
 
 
+def record_user_history(warehouse: Warehouse, raw_users: DataFrame) -> int:
+    """Add the versions of users that these account deliveries start to the table user_versions; return how many.
+
+    Deliveries may come in portions by rising `_seq`; repeated ones add nothing. The
+    table only grows: where a version ends is read off the next one's start.
+    """
+    valid = cleaning.tag_users(raw_users, dedupe=False).where(F.col("_removed_at").isNull())
+    arrived = history.user_deliveries(valid)
+    known = warehouse.read("user_versions").join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+    starts = history.version_starts(known.unionByName(arrived).dropDuplicates(["user_id", "from_seq"]))
+    return warehouse.insert_if_absent("user_versions", starts, ["user_id", "from_seq"])
+
+
+def user_history(warehouse: Warehouse) -> DataFrame:
+    """Every version of every user's attributes, with the deliveries that started and ended it."""
+    return history.numbered_versions(warehouse.read("user_versions"))
+
+
 def resume_interrupted_load(
     spark: SparkSession,
     warehouse: Warehouse,

@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstar.operators.reports import REPORTS
-from shopstar.schemas import REJECTED_DIMENSION_ROWS, REJECTED_LINES, STAR_SCHEMAS
+from shopstar.schemas import REJECTED_DIMENSION_ROWS, REJECTED_LINES, STAR_SCHEMAS, USER_VERSIONS
 from shopstar.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
 STAR_TABLES = ["dim_users", "dim_products", "dim_time", "fact_sales"]
 
-# Tables the load writes besides the star, with their schemas.
+# Tables besides the star, with their schemas.
 SIDE_TABLES: dict[str, StructType] = {
     "rejected_lines": REJECTED_LINES,
     "rejected_dimension_rows": REJECTED_DIMENSION_ROWS,
+    "user_versions": USER_VERSIONS,
 }
 
 # Largest ids given per table, one row per load.

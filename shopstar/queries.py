@@ -15,7 +15,7 @@ from shopstar.functions.dates import calendar_parts as date_parts
 from shopstar.functions.dates import parse_free_form_date
 from shopstar.functions.money import to_money
 from shopstar.operators import carts as cart_ops
-from shopstar.operators import cleanse, customers, quality, reports
+from shopstar.operators import cleanse, customers, history, quality, reports
 from shopstar.operators import star as star_ops
 from shopstar.operators.skew import spread_left_join
 from shopstar.plans import cleaning, jobs
@@ -604,3 +604,14 @@ def reopen_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = loaded_star(spark, folder)
     return jobs.revenue_waterfall(raw_carts(spark, folder), raw_products(spark, folder), wh)
+
+
+def late_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = loaded_star(spark, folder)
+    return history.late_revenue(wh.read("fact_sales"), wh.read("dim_time"), raw_carts(spark, folder))
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse.fresh(spark)
+    jobs.record_user_history(wh, raw_users(spark, folder))
+    return jobs.user_history(wh)

@@ -125,3 +125,6 @@ REJECTED_LINES = T.StructType(
 REJECTED_DIMENSION_ROWS = T.StructType(
     _fields("entity string, source_seq long, id long, column_name string, reason string, load_id string")
 )
+
+# The deliveries that changed a user's attributes, each the start of a version.
+USER_VERSIONS = T.StructType([*DIM_USERS.fields, T.StructField("from_seq", T.LongType())])

@@ -1,10 +1,11 @@
-"""Jobs that correct a loaded star: rows without an id, quarantined lines whose buyer arrives later, live reports."""
+"""Jobs around a loaded star: rejected ids, quarantined lines whose buyer arrives later, live reports, and history."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopstar import queries as q
 from shopstar.operators import reports
-from shopstar.plans import cleaning
+from shopstar.plans import cleaning, jobs
 from shopstar.plans.load import StarLoadViolation, fact_with_dates, load_star
 from shopstar.plans.replay import replay_quarantine
 from shopstar.plans.warehouse import STAR_TABLES, Warehouse
@@ -120,3 +121,42 @@ def test_rows_without_an_id_are_rejected_and_stop_a_strict_load(spark, inputs):
         load_star(spark, Warehouse.fresh(spark), users, products, carts.limit(0), on_violation="fail")
     assert stopped.value.violations == expected - too_long + others
     assert all(wh.exists(t) for t in STAR_TABLES[:3])
+
+
+def test_history_holds_every_change_however_deliveries_are_split(spark, small):
+    raw = raw_users(spark, small)
+    valid = cleaning.tag_users(raw, dedupe=False).where("_removed_at is null").orderBy("_seq").collect()
+    expected, current = [], {}
+    for r in valid:
+        values = (r.firstName, r.lastName, r.age, r.gender, r.city, r.state, r.country)
+        fits = all(len((v or "").rstrip(" ")) <= 20 for v in values if not isinstance(v, int))
+        if r.id is None or r.id >= 2**31 or not fits or (r.id in current and current[r.id][0] == values):
+            continue
+        if r.id in current:
+            expected[current[r.id][1]][-1] = r["_seq"]
+        version = current[r.id][2] + 1 if r.id in current else 1
+        current[r.id] = values, len(expected), version
+        expected.append([r.id, version, *values, r["_seq"], None])
+    want = sorted(map(tuple, expected), key=str)
+    assert max(v[1] for v in want) > 1
+    assert bag(q.user_history(spark, small)) == want
+    wh = Warehouse.fresh(spark)
+    middle = raw.approxQuantile("_seq", [0.6], 0.0)[0]
+    assert jobs.record_user_history(wh, raw.where(F.col("_seq") <= middle)) > 0
+    assert jobs.record_user_history(wh, raw.where(F.col("_seq") > middle)) > 0
+    assert jobs.record_user_history(wh, raw) == 0
+    assert bag(jobs.user_history(wh)) == want
+
+
+def test_late_revenue_adds_up_to_the_fact(spark, small, whole):
+    carts = {r["_seq"]: r["_ingested_at"] for r in raw_carts(spark, small).collect()}
+    days = {r.time_id: r.date for r in whole.read("dim_time").collect()}
+    expected = {}
+    for r in whole.read("fact_sales").collect():
+        key = days[r.time_id].replace(day=1), carts[r.cart_seq].date().replace(day=1)
+        n, revenue = expected.get(key, (0, 0))
+        expected[key] = n + 1, revenue + r.unit_price * r.quantity
+    found = {(r.month, r.arrived): r for r in q.late_revenue(spark, small).collect()}
+    assert {k: (r.sales, r.revenue) for k, r in found.items()} == expected
+    for (month, arrived), r in found.items():
+        assert r.revenue_so_far == sum(v for (m, a), (_, v) in expected.items() if m == month and a <= arrived)
