@@ -6,6 +6,8 @@ in a folder for each day; days are then committed in order by moving their
 files, and each is recorded once its sales are in place. So a run that stops
 keeps every day it has recorded, and the next one goes on with the day after.
 
+The days' small files are merged at the end.
+
 Carts are numbered by arrival, and each record keeps its day's highest `_seq`.
 Only carts beyond the highest one recorded are read, so carts that arrive late
 on a recorded day are loaded as well.
@@ -73,4 +75,7 @@ def load_carts_incrementally(
         cleaning.clean_carts(pending, raw_products).withColumn("arrival_day", arrival_day()),
         batches=Batches("arrival_day", list(last_of), record),
     )
+    # Each day came as files of its own.
+    warehouse.compact("fact_sales", ["time_id", "user_id"])
+    warehouse.compact("rejected_lines", ["cart_seq"])
     return list(last_of)

@@ -310,10 +310,10 @@ def load_star(
         # Recorded before the commit: a crash in between leaves a gap in the
         # ids, never a repeat.
         warehouse.record_id_mark("fact_sales", "sale_id", warehouse.max_id("fact_sales", "sale_id") + counts["sales_inserted"])
+    files = {name: warehouse.staged_files(paths[name]) for name in ("fact_sales", "rejected_lines")}
     for value in batches.order if batches else [None]:
-        folder = f"/{batches.column}={value}" if batches else ""
-        for name in ("fact_sales", "rejected_lines"):
-            warehouse.commit_staged(name, paths[name] + folder)
+        for name, listed in files.items():
+            warehouse.commit_staged(name, paths[name], listed, f"{batches.column}={value}" if batches else "")
         if batches:
             batches.record(value)
     report.committed += ["fact_sales", "rejected_lines"]

@@ -15,6 +15,7 @@ import hashlib
 import json
 import logging
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +45,23 @@ CHANGES = "_changes"
 # Files that exchanges took out of the tables, by run. Nothing reads them again.
 RETIRED = "_retired"
 
+SMALL_FILE = 32 * 2**20
+"""Bytes below which `compact` merges files."""
+FEW_FILES = 16
+"""Small files that are left as they are."""
+
 # Column order the tables are stored in.
 TABLE_SCHEMAS: dict[str, StructType] = {**STAR_SCHEMAS, **SIDE_TABLES}
 
 
+@cache
+def _path_class(jvm):
+    """Hadoop's Path; each dot in its name asks the JVM, which takes long when thousands of files are moved."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _path_class(spark.sparkContext._jvm)(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -91,31 +102,53 @@ class Warehouse:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         df.write.mode("append").parquet(self.table_path(name))
 
-    def commit_staged(self, name: str, staged_path: str) -> int:
-        """Append a staged dataset to a table by moving its data files in.
+    def staged_files(self, staged_path: str) -> dict[str, list[str]]:
+        """Names of a staged dataset's data files, by partition folder ('' without partitions)."""
+        fs, _ = _fs(self.spark, staged_path)
+        found: dict[str, list[str]] = {}
+        for pattern in ("part-*", "*=*/part-*"):
+            for status in fs.globStatus(_path_class(self.spark.sparkContext._jvm)(f"{staged_path}/{pattern}")) or []:
+                folder, name = status.getPath().toString().rsplit("/", 2)[1:]
+                found.setdefault(folder if "=" in pattern else "", []).append(name)
+        return found
+
+    def commit_staged(self, name: str, staged_path: str, files: dict[str, list[str]] | None = None, folder: str = "") -> int:
+        """Append a staged dataset, or one partition `folder` of it, to a table by moving its data files in.
 
         The staged files already have the table's columns; moving them is a
         metadata operation, so committing costs no second write of the data.
         Part file names carry their write job's unique id and the partition they
-        come from, so they never collide with stored files. Returns the number of files moved.
+        come from, so they never collide with stored files. `files` takes the
+        listing of `staged_files` if it is known. Returns the number of files moved.
         """
-        fs, src = _fs(self.spark, staged_path)
-        _, dst = _fs(self.spark, self.table_path(name))
-        if not fs.exists(src):
+        names = (self.staged_files(staged_path) if files is None else files).get(folder, [])
+        if not names:
             return 0
-        fs.mkdirs(dst)
+        fs, target = _fs(self.spark, self.table_path(name))
+        fs.mkdirs(target)
+        path = _path_class(self.spark.sparkContext._jvm)
         # A job names its files alike in every partition folder.
-        prefix = f"{src.getName().replace('=', '-')}-" if "=" in src.getName() else ""
-        moved = 0
-        for status in fs.listStatus(src):
-            file_name = status.getPath().getName()
-            if file_name.startswith("_") or file_name.startswith("."):
-                continue
-            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, prefix + file_name)
-            if not fs.rename(status.getPath(), target):
-                raise RuntimeError(f"could not move {status.getPath()} into {dst}")
-            moved += 1
-        return moved
+        source, prefix = (f"{staged_path}/{folder}", f"{folder.replace('=', '-')}-") if folder else (staged_path, "")
+        for file in names:
+            if not fs.rename(path(f"{source}/{file}"), path(f"{self.table_path(name)}/{prefix}{file}")):
+                raise RuntimeError(f"could not move {source}/{file} into {name}")
+        return len(names)
+
+    def compact(self, name: str, order: list[str]) -> int:
+        """Rewrite a table's small files as few large ones, sorted by `order`; return how many were replaced."""
+        fs, folder = _fs(self.spark, self.table_path(name))
+        if not fs.exists(folder):
+            return 0
+        sizes = [(s.getPath().getName(), s.getLen()) for s in fs.listStatus(folder)]
+        small = {name: size for name, size in sizes if name[0] not in "_." and size < SMALL_FILE}
+        parts = 1 + sum(small.values()) // (4 * SMALL_FILE)
+        if len(small) <= 2 * parts + FEW_FILES:
+            return 0
+        stage = self.new_staging_dir()
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*(f"{self.table_path(name)}/{f}" for f in small))
+        rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(f"{stage}/{name}")
+        self.exchange(stage.rsplit("/", 1)[-1], {name: f"{stage}/{name}"}, {name: list(small)})
+        return len(small)
 
     def exchange(self, run: str, added: dict[str, str], retired: dict[str, list[str]]) -> None:
         """Move staged datasets into tables and other files out of them, all or nothing.
@@ -131,6 +164,8 @@ class Warehouse:
         for name, staged in added.items():
             files = [s.getPath().getName() for s in fs.listStatus(_fs(self.spark, staged)[1])]
             moves += [(f"{staged}/{f}", f"{self.table_path(name)}/{f}") for f in files if f[0] not in "_."]
+        for folder in ("open", "done"):
+            fs.mkdirs(_fs(self.spark, f"{self.path}/{CHANGES}/{folder}")[1])
         self.write_note(f"{CHANGES}/drafts", run, json.dumps(moves))
         # The rename makes the whole note appear at once.
         self._move(f"{self.path}/{CHANGES}/drafts/{run}", f"{self.path}/{CHANGES}/open/{run}")
@@ -148,17 +183,18 @@ class Warehouse:
             stream = fs.open(status.getPath())
             moves = json.loads(bytes(stream.readAllBytes()))
             stream.close()
+            path = _path_class(self.spark.sparkContext._jvm)
+            for target in {t.rpartition("/")[0] for _, t in moves}:
+                fs.mkdirs(path(target))
             for source, target in moves:
-                if path_exists(self.spark, source):
+                if fs.exists(path(source)):
                     self._move(source, target)
             self._move(f"{self.path}/{CHANGES}/open/{run}", f"{self.path}/{CHANGES}/done/{run}")
         self.refresh()
 
     def _move(self, source: str, target: str) -> None:
         fs, src = _fs(self.spark, source)
-        _, dst = _fs(self.spark, target)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
+        if not fs.rename(src, _path_class(self.spark.sparkContext._jvm)(target)):
             raise RuntimeError(f"could not move {source} to {target}")
 
     def insert_if_absent(self, name: str, batch: DataFrame, keys: list[str], order: str | None = None) -> int:
