@@ -1,10 +1,11 @@
-"""Log-probabilities of texts under a smoothed word n-gram model, run as an automaton.
+"""Log-probabilities of texts under a smoothed word n-gram model, run as a backoff automaton.
 
 A state is the run of up to ORDER - 1 tokens that a text has just come through.
 It has an arc for every token that the corpus has after this run, and a failure
-arc, which weighs the less the more frequent the run is, to the run without its
-first token. The empty run, the last state, has an arc for every known word and
-one for all unknown words. A token's probability is the sum over its arcs.
+arc to the run without its first token. The empty run, the last state, has an arc
+for every known word and one for all unknown words. The failure arc's weight is
+the share of chance that the state leaves to shorter runs. The arc that a text
+takes leads to its next state, and the text's score is the sum over its arcs.
 
 The model has every n-gram of the corpus, however rare, and grows with it. No
 task holds it whole: n-grams are dealt out by their hash, counted there, and each
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -26,13 +28,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstar.llm.rows import fold, map_rows
 from shopstar.llm.word_chunks import Chunk, chunk_words, join_back, open_chunk, pack, unpack
-from shopstar.llm.words import hashes, runs, spaced_words
+from shopstar.llm.words import FACTOR, hashes, mix, spaced_words
 from shopstar.session import new_run_dir
 
 ORDER = 3
 """Tokens of an n-gram, the predicted one included; at most 3, as two bits of a key tell its size."""
-PRIOR = 100.0
-"""Weight of a state's failure arc, as a number of occurrences beside those of the state."""
+FAILURE_WEIGHT, FAILURE_POWER = 3.0, 0.9
+"""A state seen n times fails as often as if it had been left so on FAILURE_WEIGHT * n ** FAILURE_POWER more occasions.
+
+Frequent runs have more different successors, but fewer for each occurrence.
+"""
 WORD_DISCOUNT = 0.5
 """Taken off every word's count and left for unknown words."""
 END = hashes([b"\n"])
@@ -55,41 +60,88 @@ SCORES = pa.schema(
 )
 
 
-def find_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chunk's distinct n-grams as sorted keys, where its documents have them, and where documents start.
+class Arcs(NamedTuple):
+    """The arcs of n-grams of one size that a chunk's texts pass through, each once."""
+
+    keys: np.ndarray
+    """Hash of the n-gram, with its size in the lowest two bits."""
+    states: np.ndarray
+    """The state that the arc leaves, named by the arc of the size below that leads to it."""
+    failures: np.ndarray
+    """The arc of the size below for the same token, taken when the state fails."""
+    path: np.ndarray
+    """The arc at each token of the texts; -1 where the n-gram would start before its document."""
+
+
+def ascending(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Places of the keys, which have `bits` bits, in ascending order.
+
+    Sorting numbers that hold key and place is much faster than sorting places by keys. Where both
+    don't fit into 64 bits, the lowest bits of the key don't count.
+    """
+    width = len(keys).bit_length()
+    lost = max(bits + width - 64, 0)
+    packed = np.sort(keys >> np.uint64(lost) << np.uint64(width) | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64(2**width - 1)).astype(np.int64)
+
+
+def number(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each key the place of its like among them."""
+    order = ascending(keys, bits) if bits + len(keys).bit_length() <= 64 else np.argsort(keys)
+    ordered = keys[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(first) - 1
+    return ordered[first], numbers
+
+
+def find_arcs(chunk: Chunk) -> tuple[list[Arcs], np.ndarray]:
+    """The arcs of each size that the chunk's documents pass through, and where documents start.
 
     Documents stand one after another, each with an end before and after its words.
-    The second array has a row for each size and a column for each token: the number of the
-    n-gram that ends there, or -1 if it would start before the document.
     """
     lengths = chunk.lengths.astype(np.int64)
     ends = np.cumsum(lengths)
-    tokens = np.append(hashes(chunk.words), END)[np.insert(chunk.codes.astype(np.int64), np.append(ends - lengths, ends), len(chunk.words))]
+    tokens = np.insert(chunk.codes.astype(np.int64), np.append(ends - lengths, ends), len(chunk.words))
     starts = np.cumsum(lengths + 2) - lengths - 2
-    before = np.arange(len(tokens)) - np.repeat(starts, lengths + 2)
-    there = before >= np.arange(ORDER)[:, None]
-    keys = np.zeros(there.shape, np.uint64)
-    for size in range(1, ORDER + 1):
-        keys[size - 1, size - 1 :] = runs(tokens, size) & ~np.uint64(3) | np.uint64(size)
-    places = np.full(there.shape, -1)
-    distinct, places[there] = np.unique(keys[there], return_inverse=True)
-    return distinct, places, starts
+    words = np.append(hashes(chunk.words), END)
+    none = np.zeros(len(words), np.int64)
+    arcs = [Arcs(words & ~np.uint64(3) | np.uint64(1), none, none, tokens)]
+    for size in range(2, ORDER + 1):
+        shorter = arcs[-1]
+        before = np.append(-1, shorter.path[:-1])
+        before[starts] = -1
+        there = np.flatnonzero(before >= 0)
+        n = len(words)
+        steps, numbers = number((before[there] * n + tokens[there]).astype(np.uint64), (len(shorter.keys) * n).bit_length())
+        states, last = np.divmod(steps.astype(np.int64), n)
+        failures = np.empty(len(steps), np.int64)
+        failures[numbers] = shorter.path[there]
+        path = np.full(len(tokens), -1)
+        path[there] = numbers
+        keys = mix(shorter.keys[states] * FACTOR + words[last]) & ~np.uint64(3) | np.uint64(size)
+        arcs.append(Arcs(keys, states, failures, path))
+    return arcs, starts
 
 
 def deal_grams(chunks: DataFrame, parts: int, counted: Callable[[int], bool]) -> DataFrame:
     """GRAMS: the n-grams of each chunk by parts, and how often the documents to be counted have them."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        bounds = np.array([2**64 * part // parts for part in range(1, parts)], np.uint64)
-        for number, content in rows:
+        # Parts are told by the highest 32 bits, by which `ascending` always sorts.
+        bounds = np.array([2**32 * part // parts for part in range(1, parts)], np.uint64)
+        for chunk_number, content in rows:
             chunk = open_chunk(content)
-            keys, places, starts = find_grams(chunk)
+            arcs, starts = find_arcs(chunk)
             own = np.repeat([counted(doc_id) for doc_id in chunk.doc_ids.tolist()], chunk.lengths.astype(np.int64) + 2)
             own[starts] = False
-            n = np.bincount(places[own & (places >= 0)], minlength=len(keys)).astype(np.uint32)
-            for part, (a, b) in enumerate(pairwise([0, *np.searchsorted(keys, bounds).tolist(), len(keys)])):
+            n = np.concatenate([np.bincount(a.path[own & (a.path >= 0)], minlength=len(a.keys)) for a in arcs]).astype(np.uint32)
+            keys = np.concatenate([a.keys for a in arcs])
+            order = ascending(keys, 64)
+            keys, n = keys[order], n[order]
+            for part, (a, b) in enumerate(pairwise([0, *np.searchsorted(keys >> np.uint64(32), bounds).tolist(), len(keys)])):
                 if a < b:
-                    yield part, number, pack([np.diff(keys[a:b], prepend=np.uint64(0)), n[a:b]])
+                    yield part, chunk_number, pack([np.diff(keys[a:b], prepend=np.uint64(0)), n[a:b]])
 
     return map_rows(chunks, run, GRAMS, batch_rows=16)
 
@@ -97,27 +149,43 @@ def deal_grams(chunks: DataFrame, parts: int, counted: Callable[[int], bool]) ->
 def add_up(grams: pa.Table) -> pa.Table:
     """TOTALS of one part's GRAMS."""
     deltas, n = zip(*(unpack(packed, [np.uint64, np.uint32]) for packed in grams["grams"].to_pylist()), strict=True)
-    keys, places = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d in deltas]), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(n), len(keys)).astype(np.uint64)
-    words = totals[(keys & np.uint64(3) == 1) & (totals > 0)]
+    keys = np.concatenate([np.cumsum(d, dtype=np.uint64) for d in deltas])
+    order = np.argsort(keys, kind="stable")  # which merges the chunks' sorted runs
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sums = np.add.reduceat(np.concatenate(n)[order], first, dtype=np.uint64)
+    words = sums[(keys[first] & np.uint64(3) == 1) & (sums > 0)]
+    totals = np.empty(len(keys), np.uint64)
+    totals[order] = np.repeat(sums, np.diff(first, append=len(keys)))
     rest = [0] * (len(n) - 1)
-    packed = [pack([x]) for x in np.split(totals[places], np.cumsum([len(x) for x in n])[:-1])]
+    packed = [pack([x]) for x in np.split(totals, np.cumsum([len(x) for x in n])[:-1])]
     columns = [grams["chunk"], grams["part"], packed, [len(words), *rest], [int(words.sum()), *rest]]
     return pa.table(dict(zip(TOTALS.names, columns, strict=True)), schema=TOTALS)
 
 
-def chances(counts: np.ndarray, train_tokens: int, distinct: int) -> np.ndarray:
-    """Probability of each token after those before it.
+def failure_weight(n: np.ndarray | float) -> np.ndarray | float:
+    """Weight of the failure arc of a state seen n times, as a number of occurrences beside those."""
+    return FAILURE_WEIGHT * np.maximum(n, 1.0) ** FAILURE_POWER
 
-    `counts` has a row for each size: how often the corpus has the n-gram that
-    ends at each token, 0 if it would start before the text.
-    """
+
+def weigh_arcs(arcs: list[Arcs], counts: list[np.ndarray], train_tokens: int, distinct: int) -> list[np.ndarray]:
+    """Chance of each arc's token in the arc's state, for all sizes. `counts` has how often the corpus has each n-gram."""
     unknown = WORD_DISCOUNT * distinct / train_tokens if train_tokens else 1.0
-    chance = np.where(counts[0] > 0, (counts[0] - WORD_DISCOUNT) / max(train_tokens, 1), unknown)
-    for shorter, longer in pairwise(counts):
-        state = np.append(0, shorter[:-1])
-        chance = (longer + PRIOR * chance) / (state + PRIOR)
-    return chance
+    chances = [np.where(counts[0] > 0, (counts[0] - WORD_DISCOUNT) / max(train_tokens, 1), unknown)]
+    for size in range(1, len(arcs)):
+        state = counts[size - 1][arcs[size].states]
+        failing = failure_weight(state)
+        chances.append((counts[size] + failing * chances[-1][arcs[size].failures]) / (state + failing))
+    return chances
+
+
+def follow(arcs: list[Arcs], weights: list[np.ndarray]) -> np.ndarray:
+    """Weight of the arc that the texts take at each token: that of the longest n-gram within the document."""
+    taken = weights[0][arcs[0].path]
+    for longer, weight in zip(arcs[1:], weights[1:], strict=True):
+        there = longer.path >= 0
+        taken[there] = weight[longer.path[there]]
+    return taken
 
 
 def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
@@ -142,10 +210,14 @@ def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> Dat
     distinct, train_tokens = (n or 0 for n in totals.agg(F.sum("words"), F.sum("tokens")).first())
 
     def assemble(chunk: Chunk, found: pa.Table) -> pa.Table:
-        _, places, starts = find_grams(chunk)
+        arcs, starts = find_arcs(chunk)
         known = np.concatenate([next(unpack(packed, [np.uint64])) for packed in found["totals"].to_pylist()])
-        counts = np.append(known, np.uint64(0))[places].astype(np.float64)
-        values = np.stack([counts[0] > 0, np.log10(counts[0] + 1), np.log10(chances(counts, train_tokens, distinct))])
+        counts = np.empty(len(known))
+        counts[ascending(np.concatenate([a.keys for a in arcs]), 64)] = known
+        counts = np.split(counts, np.cumsum([len(a.keys) for a in arcs])[:-1])
+        chances = weigh_arcs(arcs, counts, train_tokens, distinct)
+        words = arcs[0].path
+        values = np.stack([(counts[0] > 0)[words], np.log10(counts[0] + 1)[words], follow(arcs, [np.log10(c) for c in chances])])
         values[:, starts] = 0
         sums = np.add.reduceat(values, starts, axis=1)
         lengths = chunk.lengths.astype(np.int64) + 1

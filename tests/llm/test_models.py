@@ -116,7 +116,8 @@ def ngram_chance(counts, token, before, known, total):
         found = counts[(token,)]
         return (found - ngram_model.WORD_DISCOUNT) / total if found else ngram_model.WORD_DISCOUNT * known / total
     shorter = ngram_chance(counts, token, before[1:], known, total)
-    return (counts[(*before, token)] + ngram_model.PRIOR * shorter) / (counts[before] + ngram_model.PRIOR)
+    failing = ngram_model.failure_weight(counts[before])
+    return (counts[(*before, token)] + failing * shorter) / (counts[before] + failing)
 
 
 def test_every_ngram_of_the_corpus_counts(make_docs):
@@ -139,6 +140,15 @@ def test_every_ngram_of_the_corpus_counts(make_docs):
         assert math.isclose(sum(chance(w, before) for w in [*words, "an unknown word"]), 1, rel_tol=1e-9)
 
 
+def test_numbers_of_equal_keys_are_equal():
+    rng = np.random.default_rng(3)
+    for bits in (5, 30, 64):
+        keys = rng.integers(0, 2**bits, 500, np.uint64, endpoint=False)
+        keys = np.append(keys, keys[::3])
+        distinct, numbers = ngram_model.number(keys, bits)
+        assert (distinct == np.unique(keys)).all() and (distinct[numbers] == keys).all()
+
+
 def test_language_model_on_odd_documents(make_docs, odd_texts):
     rows = ngram_model.score_corpus(make_docs(odd_texts)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(odd_texts)))
