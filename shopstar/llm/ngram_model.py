@@ -42,6 +42,8 @@ WORD_DISCOUNT = 0.5
 """Taken off every word's count and left for unknown words."""
 END = hashes([b"\n"])
 """Ends each text and stands before its first word; words never contain it."""
+CHUNK_WORDS = 1_300_000
+"""Words per chunk, unless one document has more; counting a chunk takes about 70 bytes of memory for each."""
 CHUNKS_PER_PART = 2
 """The n-grams are dealt out into one part for so many chunks, so that parts stay about as large whatever the corpus."""
 
@@ -81,8 +83,12 @@ def ascending(keys: np.ndarray, bits: int) -> np.ndarray:
     """
     width = len(keys).bit_length()
     lost = max(bits + width - 64, 0)
-    packed = np.sort(keys >> np.uint64(lost) << np.uint64(width) | np.arange(len(keys), dtype=np.uint64))
-    return (packed & np.uint64(2**width - 1)).astype(np.int64)
+    packed = keys >> np.uint64(lost)
+    packed <<= np.uint64(width)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64(2**width - 1)
+    return packed.view(np.int64)
 
 
 def number(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +96,8 @@ def number(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     order = ascending(keys, bits) if bits + len(keys).bit_length() <= 64 else np.argsort(keys)
     ordered = keys[order]
     first = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(first) - 1
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(first, dtype=np.int32) - 1
     return ordered[first], numbers
 
 
@@ -102,28 +108,42 @@ def find_arcs(chunk: Chunk) -> tuple[list[Arcs], np.ndarray]:
     """
     lengths = chunk.lengths.astype(np.int64)
     ends = np.cumsum(lengths)
-    tokens = np.insert(chunk.codes.astype(np.int64), np.append(ends - lengths, ends), len(chunk.words))
+    tokens = np.insert(chunk.codes.astype(np.int32), np.append(ends - lengths, ends), len(chunk.words))
     starts = np.cumsum(lengths + 2) - lengths - 2
     words = np.append(hashes(chunk.words), END)
-    none = np.zeros(len(words), np.int64)
+    none = np.zeros(len(words), np.int32)
     arcs = [Arcs(words & ~np.uint64(3) | np.uint64(1), none, none, tokens)]
     for size in range(2, ORDER + 1):
         shorter = arcs[-1]
-        before = np.append(-1, shorter.path[:-1])
-        before[starts] = -1
-        there = np.flatnonzero(before >= 0)
-        n = len(words)
-        steps, numbers = number((before[there] * n + tokens[there]).astype(np.uint64), (len(shorter.keys) * n).bit_length())
-        states, last = np.divmod(steps.astype(np.int64), n)
-        failures = np.empty(len(steps), np.int64)
+        there = np.append(False, shorter.path[:-1] >= 0)
+        there[starts] = False
+        n = np.uint64(len(words))
+        steps = shorter.path[:-1][there[1:]].astype(np.uint64)
+        steps *= n
+        steps += tokens[there].astype(np.uint64)
+        steps, numbers = number(steps, (len(shorter.keys) * len(words)).bit_length())
+        states = (steps // n).astype(np.int32)
+        keys = mix(shorter.keys[states] * FACTOR + words[steps % n]) & ~np.uint64(3) | np.uint64(size)
+        failures = np.empty(len(steps), np.int32)
         failures[numbers] = shorter.path[there]
-        path = np.full(len(tokens), -1)
+        path = np.full(len(tokens), -1, np.int32)
         path[there] = numbers
-        keys = mix(shorter.keys[states] * FACTOR + words[last]) & ~np.uint64(3) | np.uint64(size)
         arcs.append(Arcs(keys, states, failures, path))
     return arcs, starts
 
 
+def count_grams(chunk: Chunk, counted: Callable[[int], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """The chunk's n-grams in ascending order, and how often the documents to be counted have each."""
+    arcs, starts = find_arcs(chunk)
+    own = np.repeat([counted(doc_id) for doc_id in chunk.doc_ids.tolist()], chunk.lengths.astype(np.int64) + 2)
+    own[starts] = False
+    n = np.concatenate([np.bincount(a.path[own & (a.path >= 0)], minlength=len(a.keys)).astype(np.uint32) for a in arcs])
+    keys = np.concatenate([a.keys for a in arcs])
+    del arcs
+    order = ascending(keys, 64)
+    return keys[order], n[order]
+
+
 def deal_grams(chunks: DataFrame, parts: int, counted: Callable[[int], bool]) -> DataFrame:
     """GRAMS: the n-grams of each chunk by parts, and how often the documents to be counted have them."""
 
@@ -131,14 +151,7 @@ def deal_grams(chunks: DataFrame, parts: int, counted: Callable[[int], bool]) ->
         # Parts are told by the highest 32 bits, by which `ascending` always sorts.
         bounds = np.array([2**32 * part // parts for part in range(1, parts)], np.uint64)
         for chunk_number, content in rows:
-            chunk = open_chunk(content)
-            arcs, starts = find_arcs(chunk)
-            own = np.repeat([counted(doc_id) for doc_id in chunk.doc_ids.tolist()], chunk.lengths.astype(np.int64) + 2)
-            own[starts] = False
-            n = np.concatenate([np.bincount(a.path[own & (a.path >= 0)], minlength=len(a.keys)) for a in arcs]).astype(np.uint32)
-            keys = np.concatenate([a.keys for a in arcs])
-            order = ascending(keys, 64)
-            keys, n = keys[order], n[order]
+            keys, n = count_grams(open_chunk(content), counted)
             for part, (a, b) in enumerate(pairwise([0, *np.searchsorted(keys >> np.uint64(32), bounds).tolist(), len(keys)])):
                 if a < b:
                     yield part, chunk_number, pack([np.diff(keys[a:b], prepend=np.uint64(0)), n[a:b]])
@@ -201,7 +214,7 @@ def score_corpus(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> Dat
     are ignored.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "words")
-    chunk_words(docs, spaced_words).write.parquet(f"{path}/chunks", compression="none")
+    chunk_words(docs, spaced_words, CHUNK_WORDS).write.parquet(f"{path}/chunks", compression="none")
     chunks = spark.read.parquet(f"{path}/chunks")
     parts = -(-chunks.count() // CHUNKS_PER_PART)
     grams = deal_grams(chunks, parts, lambda doc_id: crc32(str(doc_id).encode()) % folds != held_out_fold)
