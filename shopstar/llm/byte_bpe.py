@@ -9,8 +9,8 @@ id's bytes in the vocabulary, whose size is fixed.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 DECODED = pa.schema([*ENCODED, ("decoded", pa.binary())])
 PACKETS = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("packet", pa.binary())])
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 """Words whose ids a task remembers at a time."""
 
 
@@ -80,7 +80,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], words_per_chunk: int = CHUN
 
     def encode_packets(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}  # ids as 32-bit numbers, which take a fraction of the memory of lists
         for number, part, packet in rows:
             found = []
             for word in split_words(*unpack(packet, [np.uint32, bytes])):
@@ -88,10 +88,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], words_per_chunk: int = CHUN
                 if ids is None:
                     if len(known) == KNOWN_WORDS:
                         known.clear()
-                    ids = known[word] = encoding.encode_ordinary(word.decode())
+                    ids = known[word] = array("I", encoding.encode_ordinary(word.decode())).tobytes()
                 found.append(ids)
-            sizes = np.fromiter(map(len, found), np.uint32, len(found))
-            yield number, part, pack([sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+            sizes = np.fromiter(map(len, found), np.uint32, len(found)) // 4
+            yield number, part, pack([sizes, np.frombuffer(b"".join(found), np.uint32)])
 
     def assemble(chunk: Chunk, packets: pa.Table) -> pa.Table:
         opened = [tuple(unpack(p, [np.uint32, np.uint32])) for p in packets["packet"].to_pylist()]
