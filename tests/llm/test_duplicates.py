@@ -6,7 +6,8 @@ import pytest
 
 from shopstar.llm.membership import without
 from shopstar.llm.near_dedup import likely, near_duplicates, registers
-from shopstar.llm.passages import LEAST, PASSAGE, SHINGLE, repeated_passages, without_passages
+from shopstar.llm.passages import LEAST, PASSAGE, SHINGLE, candidates, cluster, cut, repeated_passages, without_passages
+from shopstar.llm.rows import texts as texts_of
 from shopstar.operators.components import components
 
 from .conftest import sentence
@@ -104,6 +105,27 @@ def test_shared_passages_are_found_anywhere_and_cut(make_docs, odd_texts):
             assert left[i].text.split() == words[:start] + words[end + 1 :]
 
 
+def test_similar_paragraphs_match_brute_force(make_docs):
+    rng = random.Random(8)
+    base = sentence(40, 300).split()
+    texts = [edited(base, rng, 12) for _ in range(40)] + ["so " * 30, "so " * 40, ""]
+    docs = texts_of(make_docs(texts))
+    everything = np.full(2**20, 2**64 - 1, np.uint64)
+    found = {r.content: r.kept_in for r in cluster(candidates(docs, everything)).collect()}
+
+    places = defaultdict(set)
+    for i, text in enumerate(texts):
+        parts = cut(text)
+        for start, end in zip(parts.starts, parts.starts[1:]):
+            places[frozenset(parts.shingles[start:end].tolist())].add(i)
+    sets, low = list(places), [min(docs) for docs in places.values()]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    assert len(links) > 30 and Counter(found.values()) == Counter(low)
+
+
 @pytest.mark.parametrize("removed", [[], [3], [0, 1, 4]])
 def test_without_keeps_all_other_rows(make_docs, spark, removed):
     docs = make_docs(["a", None, "c", "d", "e"])
