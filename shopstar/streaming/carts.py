@@ -104,7 +104,8 @@ def start_daily_revenue(
     )
 
     def snapshot(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.parquet(f"{output}/epoch={epoch_id:012d}/{uuid.uuid4().hex}")
+        # A shuffle, not coalesce: one task would hold the aggregation memory of every state partition.
+        batch.repartition(1).write.parquet(f"{output}/epoch={epoch_id:012d}/{uuid.uuid4().hex}")
 
     writer = (
         per_day.writeStream.outputMode("complete")

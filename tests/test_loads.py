@@ -248,3 +248,13 @@ def test_daily_revenue_survives_a_repeated_micro_batch(spark, small):
         os.remove(f"{commits}/{name}")
     cart_stream.start_daily_revenue(spark, wh, output, checkpoint).awaitTermination()
     assert bag(cart_stream.latest_daily_revenue(spark, wh, output)) == first != []
+
+
+def test_daily_revenue_aggregates_in_many_tasks(spark, small):
+    wh, _ = q.loaded_star(spark, small)
+    query = cart_stream.start_daily_revenue(spark, wh, f"{wh.path}/daily_in_tasks", f"{wh.path}/_checkpoints/daily_in_tasks")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
