@@ -1,7 +1,10 @@
 """Properties of the star load over the given tables: reruns, restarts,
 streams and repartitioning change nothing."""
 
+import contextlib
+import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstar import queries as q
 from shopstar.plans import cleaning, jobs
 from shopstar.plans.incremental import committed_days, load_carts_incrementally
-from shopstar.plans.load import StarLoadViolation, fact_with_dates, load_star
+from shopstar.plans.load import CART_INPUT, StarLoadViolation, fact_with_dates, load_star
 from shopstar.plans.warehouse import STAR_TABLES, Warehouse
 from shopstar.sources.collections import raw_carts, raw_products, raw_users
 from shopstar.streaming import carts as cart_stream
@@ -258,3 +261,17 @@ def test_daily_revenue_aggregates_in_many_tasks(spark, small):
     stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
     tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+
+
+def test_loads_shuffle_only_the_cart_columns_they_keep(spark, small):
+    carts = clean_inputs(spark, small)[2].select(*CART_INPUT)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            carts.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    assert any("products#" in columns for columns in shuffled)
+    assert not any("otal" in columns for columns in shuffled)
