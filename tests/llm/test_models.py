@@ -165,3 +165,13 @@ def test_an_ngram_seen_once_counts_in_a_large_corpus(make_docs):
     scores = {r.doc_id: r.score for r in ngram_model.score_corpus(docs, held_out_fold=parts[unseen]).collect()}
     without = {r.doc_id: r.score for r in ngram_model.score_corpus(docs, held_out_fold=parts[1]).collect()}
     assert scores[1] > without[1] + 1
+
+
+def test_terms_of_texts_read_together_match_their_words(odd_texts):
+    texts = [*odd_texts, "Toxicity toxic TOXIC tox toxically, abcdefgh abcdefghi abcd", *(sentence(i, 40) for i in range(9))]
+    counted = [toxicity.Counter(f for w in toxicity.plain_words(text or "") for f in toxicity.forms(w)) for text in texts]
+    vocabulary = np.unique(toxicity.hashes([*{f for own in counted[::2] for f in own}]))
+    for own, found in zip(counted, toxicity.TermReader(vocabulary)([text or "" for text in texts]), strict=True):
+        names = [found.name(i) for i in range(len(found.terms))]
+        assert dict(zip(names, found.counts.tolist())) == {f: n for f, n in own.items() if toxicity.hashes([f])[0] in vocabulary}
+        assert (vocabulary[found.terms] == toxicity.hashes(names)).all() and (np.diff(found.terms) > 0).all()
